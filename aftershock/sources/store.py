@@ -1,0 +1,82 @@
+"""A keyed table kept as immutable snapshots with a commit log.
+
+Each applied batch writes a complete new snapshot folder and then one small
+commit marker naming it. Readers take the snapshot of the highest committed
+batch, so a stop before the marker leaves the previous state untouched, and
+applying an already committed batch again changes nothing. This is how the
+upsert jobs survive restarts without losing or doubling a batch.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from aftershock.sources import files
+
+_COMMITS = "_commits"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType,
+                 quarantine_schema: StructType | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.quarantine_schema = quarantine_schema
+
+    def _markers(self) -> dict[int, dict]:
+        out = {}
+        for name in files.list_names(self.spark, f"{self.root}/{_COMMITS}"):
+            if name.isdigit():
+                text = files.read_text(self.spark, f"{self.root}/{_COMMITS}/{name}")
+                out[int(name)] = json.loads(text)
+        return out
+
+    def committed_batches(self) -> list[int]:
+        return sorted(self._markers())
+
+    def is_committed(self, batch_id: int) -> bool:
+        return files.exists(self.spark, self._marker_path(batch_id))
+
+    def current(self) -> DataFrame:
+        """The latest committed snapshot (empty before the first batch)."""
+        markers = self._markers()
+        if not markers:
+            return self.spark.createDataFrame([], self.schema)
+        latest = markers[max(markers)]["version"]
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{latest}")
+
+    def quarantine(self) -> DataFrame:
+        """Every quarantined row of every committed batch."""
+        folders = [m["quarantine"] for m in self._markers().values() if m.get("quarantine")]
+        if not folders:
+            return self.spark.createDataFrame([], self.quarantine_schema)
+        parts = [self.spark.read.schema(self.quarantine_schema).parquet(f"{self.root}/{f}")
+                 for f in folders]
+        return reduce(DataFrame.unionByName, parts)
+
+    def commit(self, snapshot: DataFrame, batch_id: int,
+               quarantined: DataFrame | None = None) -> bool:
+        """Store ``snapshot`` as the state after ``batch_id``.
+
+        Returns False (and writes nothing) when that batch is already
+        committed. Batch ids must grow.
+        """
+        if self.is_committed(batch_id):
+            return False
+        tag = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        marker = {"version": f"v-{tag}"}
+        snapshot.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/v-{tag}")
+        if quarantined is not None:
+            quarantined.write.parquet(f"{self.root}/q-{tag}")
+            marker["quarantine"] = f"q-{tag}"
+        files.write_text(self.spark, self._marker_path(batch_id), json.dumps(marker))
+        return True
+
+    def _marker_path(self, batch_id: int) -> str:
+        return f"{self.root}/{_COMMITS}/{batch_id:012d}"

@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``<query>.sql`` file here reads the raw extracts as views named after
+them and computes the query's expected rows independently of the Spark
+code; the tests compare the two.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> SQL text, for every ``.sql`` file in this package."""
+    out = {}
+    for item in resources.files(__name__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text()
+    return dict(sorted(out.items()))

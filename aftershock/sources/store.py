@@ -1,9 +1,10 @@
 """A keyed table kept as immutable snapshots with a commit log.
 
 Each applied batch writes a complete new snapshot folder and then one small
-commit marker naming it. Readers take the snapshot of the highest committed
-batch, so a stop before the marker leaves the previous state untouched, and
-applying an already committed batch again changes nothing. This is how the
+commit marker naming it, numbered in commit order. Readers take the snapshot
+of the latest commit, so a stop before the marker leaves the previous state
+untouched, and applying an already committed batch again changes nothing.
+Batch ids identify batches; they may arrive in any order. This is how the
 upsert jobs survive restarts without losing or doubling a batch.
 """
 
@@ -48,7 +49,7 @@ class VersionedTable:
         markers = self._markers()
         if not markers:
             return self.spark.createDataFrame([], self.schema)
-        latest = markers[max(markers)]["version"]
+        latest = max(markers.values(), key=lambda m: m["seq"])["version"]
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{latest}")
 
     def quarantine(self) -> DataFrame:
@@ -65,12 +66,13 @@ class VersionedTable:
         """Store ``snapshot`` as the state after ``batch_id``.
 
         Returns False (and writes nothing) when that batch is already
-        committed. Batch ids must grow.
+        committed. One writer at a time per table.
         """
         if self.is_committed(batch_id):
             return False
         tag = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        marker = {"version": f"v-{tag}"}
+        seq = max((m["seq"] for m in self._markers().values()), default=0) + 1
+        marker = {"version": f"v-{tag}", "seq": seq}
         snapshot.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/v-{tag}")
         if quarantined is not None:
             quarantined.write.parquet(f"{self.root}/q-{tag}")

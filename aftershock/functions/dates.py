@@ -44,16 +44,27 @@ def pattern_regex(pattern: str) -> tuple[str, dict[str, int]]:
 
 def parse_date(col: Column | str, pattern: str) -> Column:
     """Text to a date with ``pattern`` (e.g. 'MM/dd/yyyy'); NULL when the text
-    does not have that shape or is not a real calendar day. A two-digit year
-    is taken as 20yy."""
-    regex, groups = pattern_regex(pattern)
+    does not have that shape or is not a real calendar day.
+
+    ``try_to_date`` parses, then the date is formatted back with the same
+    pattern and must give the text again (after dropping leading zeros of
+    fields when the pattern does not pad them). The round trip rejects other
+    spellings and any day a lenient parser would roll over (30 February),
+    so the result depends on neither ANSI mode nor the parser policy. For
+    padded patterns no regular expression is needed at all.
+    """
+    regex, _ = pattern_regex(pattern)
     text = F.col(col) if isinstance(col, str) else col
-    year = F.regexp_extract(text, regex, groups["y"]).try_cast("int")
-    if len(re.search(r"y+", pattern).group()) < 3:
-        year = year + F.lit(2000)
-    month = F.regexp_extract(text, regex, groups["M"]).try_cast("int")
-    day = F.regexp_extract(text, regex, groups["d"]).try_cast("int")
-    return _checked_date(text.rlike(regex), year, month, day)
+    parsed = F.try_to_date(text, pattern)
+    shown = F.date_format(parsed, pattern)
+    if _is_padded(pattern):
+        return F.when((F.length(text) == len(pattern)) & (shown == text), parsed)
+    same = shown == F.regexp_replace(text, r"(^|[^0-9])0+([0-9])", "$1$2")
+    return F.when(text.rlike(regex) & same, parsed)
+
+
+def _is_padded(pattern: str) -> bool:
+    return all(len(m.group()) >= 2 for m in _FIELD.finditer(pattern))
 
 
 def date_from_parts(year: Column | str, month: Column | str) -> Column:
@@ -74,10 +85,3 @@ def is_month_end(col: Column | str) -> Column:
     """True on the last calendar day of a month."""
     d = F.col(col) if isinstance(col, str) else col
     return d == F.last_day(d)
-
-
-def _checked_date(shape_ok: Column, year: Column, month: Column, day: Column) -> Column:
-    ok = shape_ok & year.between(1, 9999) & month.between(1, 12) & (day >= 1)
-    first = F.when(ok, F.make_date(year, month, F.lit(1)))
-    ok = ok & (day <= F.dayofmonth(F.last_day(first)))
-    return F.when(ok, F.make_date(year, month, day))

@@ -31,10 +31,12 @@ def monthly_distinct(df: DataFrame, keys: Sequence[str], date: str, id_col: str,
     """Exact number of distinct ``id_col`` per key and month.
 
     Spark plans this as a partial aggregate on (keys, month, id) and then a
-    count, so a hot key is spread over its ids in the first shuffle.
+    count, so a hot key is spread over its ids in the first shuffle. Rows
+    without a date are dropped after the aggregate, so the date expression is
+    evaluated once per row.
     """
-    return df.where(F.col(date).isNotNull()).groupBy(*keys, month_start(date).alias(month_col)).agg(
-        F.count_distinct(id_col).alias(out))
+    counts = df.groupBy(*keys, month_start(date).alias(month_col)).agg(F.count_distinct(id_col).alias(out))
+    return counts.where(F.col(month_col).isNotNull())
 
 
 def approx_monthly_distinct(df: DataFrame, keys: Sequence[str], date: str, id_col: str,
@@ -45,8 +47,9 @@ def approx_monthly_distinct(df: DataFrame, keys: Sequence[str], date: str, id_co
     Each group keeps a fixed-size sketch (about 16 KB at ``rsd=0.01``), merged
     map-side, so no id ever travels through the shuffle.
     """
-    return df.where(F.col(date).isNotNull()).groupBy(*keys, month_start(date).alias(month_col)).agg(
+    counts = df.groupBy(*keys, month_start(date).alias(month_col)).agg(
         F.approx_count_distinct(id_col, rsd).alias(out))
+    return counts.where(F.col(month_col).isNotNull())
 
 
 def sum_by_date(df: DataFrame, keys: Sequence[str], date: str, cols: dict[str, Column | str]) -> DataFrame:

@@ -182,6 +182,24 @@ def run_offense_excess_monthly(spark: SparkSession, source: str) -> DataFrame:
                                F.upper(strip_space("OFNS_DESC")))
 
 
+def run_arrest_excess_by_law_category(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly distinct arrests per jurisdiction and law category (felony,
+    misdemeanour, violation, infraction) with the percent excess over the
+    category's trailing 49-month mean."""
+    return keyed_arrest_excess(_ex(spark, source).table("arrests"), "law_category", F.col("LAW_CAT_CD"))
+
+
+def run_shooting_excess_by_district(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly distinct shooting incidents per jurisdiction and district with
+    the percent excess over the district's trailing 49-month mean."""
+    raw = shooting_rows(_ex(spark, source).table("shootings")).withColumn("district", F.upper(strip_space("BORO")))
+    monthly = monthly_distinct(raw.where(F.col("district").isNotNull()), ["jurisdiction", "district"], "date",
+                               "INCIDENT_KEY", out="incidents")
+    scored = trailing_pscore(monthly, ["jurisdiction", "district"], "month", {"incidents": "pscore"})
+    return filter_period(scored, "month", "2019-09-01", "2020-11-01").select(
+        "jurisdiction", "district", "month", "incidents", "pscore")
+
+
 def run_distinct_union_extracts(spark: SparkSession, source: str) -> DataFrame:
     from aftershock.operators.periods import union_extracts
     raw = _ex(spark, source).table("shootings")

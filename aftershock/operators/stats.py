@@ -120,27 +120,31 @@ def simple_moments(df: DataFrame, keys: Sequence[str], x: str, ys: Sequence[str]
     return agg.select(*keys, "rows", F.explode(F.array(*cells)).alias("m")).select(*keys, "rows", "m.*")
 
 
-def simple_fit(moments: DataFrame) -> DataFrame:
+def simple_fit(moments: DataFrame, line_needs_residual_df: bool = True) -> DataFrame:
     """Least-squares line per moments row, with standard errors and tests.
 
     Adds slope, intercept, sse, df_resid, s2, slope_se, intercept_se, t, p,
     r2, r and tcrit (the 97.5% t quantile). NULL when n - 2 <= 0, the
-    predictor is constant or the response is absent.
+    predictor is constant or the response is absent. With
+    ``line_needs_residual_df=False`` the slope and intercept alone are kept
+    whenever the predictor varies (two rows suffice for a line).
     """
     n, sxx, sxy, syy = (F.col(c) for c in ("n", "sxx", "sxy", "syy"))
     ok = (n - 2 > 0) & (sxx > 0)
-    slope = F.when(ok, sxy / sxx)
+    line_ok = ok if line_needs_residual_df else (n >= 2) & (sxx > 0)
+    slope = F.when(line_ok, sxy / sxx)
     out = moments.withColumns({
         "slope": slope,
-        "intercept": F.when(ok, F.col("ybar") - slope * F.col("xbar")),
+        "intercept": F.when(line_ok, F.col("ybar") - slope * F.col("xbar")),
         "df_resid": F.when(ok, n - 2),
     })
     out = out.withColumn("sse", F.when(ok, F.greatest(syy - F.col("slope") * sxy, F.lit(0.0))))
+    out = out.withColumn("r_ok", ok)
     out = out.withColumn("s2", F.col("sse") / F.col("df_resid"))
     out = out.withColumns({
         "slope_se": F.sqrt(F.col("s2") / sxx),
         "intercept_se": F.sqrt(F.col("s2") * (F.lit(1.0) / n + F.col("xbar") * F.col("xbar") / sxx)),
-        "r": F.when(ok & (syy > 0), F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))),
+        "r": F.when(F.col("r_ok") & (syy > 0), F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))),
     })
     out = out.withColumns({
         "t": F.try_divide(F.col("slope"), F.col("slope_se")),
@@ -149,7 +153,7 @@ def simple_fit(moments: DataFrame) -> DataFrame:
     return out.withColumns({
         "p": t_two_sided_p_udf(F.col("t"), F.col("df_resid").cast("double")),
         "tcrit": t_quantile_udf(F.lit(0.975), F.col("df_resid").cast("double")),
-    })
+    }).drop("r_ok")
 
 
 def simple_coefficients(fit: DataFrame, keys: Sequence[str], predictor: str) -> DataFrame:
@@ -206,8 +210,9 @@ def residual_diagnostics(resid: DataFrame, design: DataFrame, keys: Sequence[str
     det = F.col("nx") * F.col("sxx_raw") - F.col("sx") * F.col("sx")
     lam_max = (tr + F.sqrt(F.greatest(tr * tr - 4 * det, F.lit(0.0)))) / 2
     xtx = xtx.select(*keys, F.when(det > 0, F.sqrt(lam_max * lam_max / det)).alias("cond_no"))
-    return stats.join(xtx, list(keys), "left").select(
-        *keys, "durbin_watson", "skew", "kurtosis", "jarque_bera", "jb_p", "cond_no")
+    out = stats.join(xtx, list(keys), "left")
+    out = out.withColumn("cond_no", F.when(F.col("n") > 0, F.col("cond_no")))
+    return out.select(*keys, "durbin_watson", "skew", "kurtosis", "jarque_bera", "jb_p", "cond_no")
 
 
 def regression_band(fit: DataFrame, keys: Sequence[str], points: int = 100) -> DataFrame:

@@ -111,7 +111,7 @@ def run_employment_excess_wide(spark: SparkSession, source: str) -> DataFrame:
 def run_pivot_mean(spark: SparkSession, source: str) -> DataFrame:
     raw = Extracts(spark, source).table("employment_monthly")
     shown = ["Total Nonfarm", "Total Private", "Leisure and Hospitality", "Retail Trade", "Information"]
-    rows = raw.where(F.col("INDUSTRY").isin(shown)).select(
+    rows = raw.select(
         "jurisdiction", date_from_parts("REFERENCE_YEAR", "REFERENCE_MONTH").alias("month"),
         identifier_label("INDUSTRY").alias("industry"),
         F.coalesce(F.col("EMPLOYMENT").cast("double"), F.lit(0.0)).alias("employment")).where(F.col("month").isNotNull())

@@ -185,7 +185,7 @@ def run_fill_mean(spark: SparkSession, source: str) -> DataFrame:
 def run_multi_response_slopes(spark: SparkSession, source: str) -> DataFrame:
     responses = ["chip_enrollees", "medicaid_enrollees", "arrest_count", "shooting_count"]
     rows = prepared(kept_panel(spark, source), responses)
-    fit = stats.simple_fit(stats.simple_moments(rows, KEYS, "cases", responses))
+    fit = stats.simple_fit(stats.simple_moments(rows, KEYS, "cases", responses), line_needs_residual_df=False)
     return fit.select("jurisdiction", "response", "slope", "intercept")
 
 
@@ -202,7 +202,7 @@ def run_fitted_values(spark: SparkSession, source: str) -> DataFrame:
 def run_residual_diagnostics(spark: SparkSession, source: str) -> DataFrame:
     rows, fit = arrests_on_cases(kept_panel(spark, source))
     resid = stats.fitted_values(rows, fit, KEYS, "cases", "arrest_count", "date")
-    return stats.residual_diagnostics(resid.where(F.col("residual").isNotNull()), rows, KEYS, "date", "cases")
+    return stats.residual_diagnostics(resid, rows, KEYS, "date", "cases")
 
 
 def run_regression_band(spark: SparkSession, source: str) -> DataFrame:

@@ -97,7 +97,7 @@ def employment_excess_wide(excess: DataFrame) -> DataFrame:
 
 def _load(spark, source):
     ex = Extracts(spark, source)
-    return ex.table("employment_monthly"), epidemic_daily_clean(ex.table("epidemic_daily"))
+    return ex.table("employment_monthly"), epidemic_daily_clean(ex.table("epidemic_daily"), districts=False)
 
 
 def run_employment_excess(spark: SparkSession, source: str) -> DataFrame:

@@ -41,18 +41,21 @@ DISTRICT_PREFIXES = {
 DISTRICTS = list(DISTRICT_PREFIXES)
 DISTRICT_MEASURES = ("CASE_COUNT", "HOSPITALIZED_COUNT", "DEATH_COUNT")
 DISTRICT_COLUMNS = [f"{p.lower()}_{m.lower()}" for p in DISTRICT_PREFIXES.values() for m in DISTRICT_MEASURES]
-CLEAN_COLUMNS = ["jurisdiction", "date", "case_count", "hosp_count", "death_count", "death_count_prob",
-                 "cum_case_count", "cum_hosp_count", "cum_death_count", "cum_death_count_prob",
-                 *DISTRICT_COLUMNS]
+CITYWIDE_COLUMNS = ["jurisdiction", "date", "case_count", "hosp_count", "death_count", "death_count_prob",
+                    "cum_case_count", "cum_hosp_count", "cum_death_count", "cum_death_count_prob"]
+CLEAN_COLUMNS = [*CITYWIDE_COLUMNS, *DISTRICT_COLUMNS]
 
 
-def epidemic_versions(raw: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
+def epidemic_versions(raw: DataFrame, pattern: str = DATE_PATTERN, districts: bool = True) -> DataFrame:
     """Typed feed rows: jurisdiction, date (NULL when unparsed), published_at
-    and every count as a whole number (blank or junk text gives NULL)."""
+    and every count as a whole number (blank or junk text gives NULL).
+    ``districts=False`` keeps only the citywide counts, so the scan reads
+    only their columns."""
     cols = [F.col("jurisdiction"), parse_date("DATE_OF_INTEREST", pattern).alias("date"), F.col("published_at")]
     cols += [whole_number(src).alias(out) for out, src in CITYWIDE.items()]
-    cols += [whole_number(f"{p}_{m}").alias(f"{p.lower()}_{m.lower()}")
-             for p in DISTRICT_PREFIXES.values() for m in DISTRICT_MEASURES]
+    if districts:
+        cols += [whole_number(f"{p}_{m}").alias(f"{p.lower()}_{m.lower()}")
+                 for p in DISTRICT_PREFIXES.values() for m in DISTRICT_MEASURES]
     return raw.select(*cols)
 
 
@@ -72,11 +75,11 @@ def unparsed_date_rows(raw: DataFrame, pattern: str = DATE_PATTERN) -> int:
     return raw.where(parse_date("DATE_OF_INTEREST", pattern).isNull()).count()
 
 
-def epidemic_daily_clean(raw: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
+def epidemic_daily_clean(raw: DataFrame, pattern: str = DATE_PATTERN, districts: bool = True) -> DataFrame:
     """One row per jurisdiction and day: latest version, citywide counts with
     NULL as 0, running totals (deaths include probable deaths), and the 15
-    district counts as published."""
-    latest = latest_versions(epidemic_versions(raw, pattern).where(F.col("date").isNotNull()))
+    district counts as published (left out with ``districts=False``)."""
+    latest = latest_versions(epidemic_versions(raw, pattern, districts).where(F.col("date").isNotNull()))
     return with_running_totals(latest)
 
 
@@ -90,7 +93,7 @@ def with_running_totals(latest: DataFrame) -> DataFrame:
         "cum_death_count": F.col("death_count") + F.col("death_count_prob"),
         "cum_death_count_prob": F.col("death_count_prob"),
     })
-    return totals.select(*CLEAN_COLUMNS)
+    return totals.select(*[c for c in CLEAN_COLUMNS if c in totals.columns])
 
 
 def monthly_counts(clean: DataFrame, date_col: str = "month") -> DataFrame:
@@ -128,15 +131,15 @@ def run_epidemic_daily_clean(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_monthly_sum(spark: SparkSession, source: str) -> DataFrame:
-    clean = epidemic_daily_clean(Extracts(spark, source).table("epidemic_daily"))
+    clean = epidemic_daily_clean(Extracts(spark, source).table("epidemic_daily"), districts=False)
     return monthly_counts(clean).select("jurisdiction", "month", "cases", "hospitalizations", "deaths")
 
 
 def run_month_end_rows(spark: SparkSession, source: str) -> DataFrame:
-    return month_end_rows(epidemic_daily_clean(Extracts(spark, source).table("epidemic_daily")))
+    return month_end_rows(epidemic_daily_clean(Extracts(spark, source).table("epidemic_daily"), districts=False))
 
 
 def run_preview_rows(spark: SparkSession, source: str) -> DataFrame:
-    clean = epidemic_daily_clean(Extracts(spark, source).table("epidemic_daily"))
+    clean = epidemic_daily_clean(Extracts(spark, source).table("epidemic_daily"), districts=False)
     return preview(clean.select("date", "jurisdiction", "case_count", "cum_case_count"), 10,
                    ["date", "jurisdiction"])

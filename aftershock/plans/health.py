@@ -128,7 +128,7 @@ def _ex(spark, source):
 def run_enrollment_excess(spark: SparkSession, source: str) -> DataFrame:
     ex = _ex(spark, source)
     return enrollment_excess(ex.table("child_plan_enrollment"), ex.table("medicaid_enrollment"),
-                             epidemic_daily_clean(ex.table("epidemic_daily")))
+                             epidemic_daily_clean(ex.table("epidemic_daily"), districts=False))
 
 
 def run_enrollment_excess_by_region(spark: SparkSession, source: str) -> DataFrame:
@@ -150,7 +150,7 @@ def run_clean_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def run_bed_availability_excess(spark: SparkSession, source: str) -> DataFrame:
     ex = _ex(spark, source)
-    return bed_availability_excess(ex.table("bed_census"), epidemic_daily_clean(ex.table("epidemic_daily")))
+    return bed_availability_excess(ex.table("bed_census"), epidemic_daily_clean(ex.table("epidemic_daily"), districts=False))
 
 
 def run_monthly_mean(spark: SparkSession, source: str) -> DataFrame:
@@ -160,7 +160,7 @@ def run_monthly_mean(spark: SparkSession, source: str) -> DataFrame:
 def run_per_exposure(spark: SparkSession, source: str) -> DataFrame:
     ex = _ex(spark, source)
     beds = bed_monthly(ex.table("bed_census")).select("jurisdiction", "month", "nursing_mean")
-    hosp = monthly_hosp(epidemic_daily_clean(ex.table("epidemic_daily"))).withColumnRenamed("date", "month")
+    hosp = monthly_hosp(epidemic_daily_clean(ex.table("epidemic_daily"), districts=False)).withColumnRenamed("date", "month")
     out = beds.join(hosp, ["jurisdiction", "month"], "left")
     return out.select("jurisdiction", "month", "nursing_mean", "hosp",
                       per_exposure("nursing_mean", "hosp").alias("nursing_per_hosp"))

@@ -56,7 +56,7 @@ def anxiety_series(survey: DataFrame) -> DataFrame:
 
 def indicator_panel(ex: Extracts, start: str = "2019-01-01", end: str = "2020-11-30") -> DataFrame:
     """The panel over the extracts of ``ex`` (see the module docstring)."""
-    clean = epidemic_daily_clean(ex.table("epidemic_daily"))
+    clean = epidemic_daily_clean(ex.table("epidemic_daily"), districts=False)
     base = filter_period(chip_totals(ex.table("child_plan_enrollment")), "date", start, end)
     safety = public_safety_scores(ex.table("shootings"), ex.table("arrests"), clean, scale=1.0).select(
         "jurisdiction", "date", "shooting_count", "arrest_count", "shooting_pscore", "arrest_pscore")

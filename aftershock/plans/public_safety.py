@@ -139,7 +139,7 @@ def _ex(spark, source):
 def run_public_safety_excess(spark: SparkSession, source: str) -> DataFrame:
     ex = _ex(spark, source)
     return public_safety_excess(ex.table("shootings"), ex.table("arrests"),
-                                epidemic_daily_clean(ex.table("epidemic_daily")))
+                                epidemic_daily_clean(ex.table("epidemic_daily"), districts=False))
 
 
 def run_monthly_distinct(spark: SparkSession, source: str) -> DataFrame:

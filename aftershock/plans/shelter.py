@@ -179,7 +179,7 @@ def _tables(spark: SparkSession, source: str, *names: str):
 
 def run_shelter_excess_daily(spark: SparkSession, source: str) -> DataFrame:
     shelter, epi = _tables(spark, source, "shelter_daily", "epidemic_daily")
-    return shelter_excess_daily(shelter, epidemic_daily_clean(epi))
+    return shelter_excess_daily(shelter, epidemic_daily_clean(epi, districts=False))
 
 
 def run_shelter_excess_by_area(spark: SparkSession, source: str) -> DataFrame:

@@ -232,11 +232,11 @@ def run_variance_inflation(spark: SparkSession, source: str) -> DataFrame:
 
 def run_sector_employment_study(spark: SparkSession, source: str) -> DataFrame:
     ex = Extracts(spark, source)
-    clean = epidemic_daily_clean(ex.table("epidemic_daily"))
+    clean = epidemic_daily_clean(ex.table("epidemic_daily"), districts=False)
     return sector_employment_study(ex.table("employment_monthly"), clean)["correlations"]
 
 
 def run_shelter_study(spark: SparkSession, source: str) -> DataFrame:
     ex = Extracts(spark, source)
-    clean = epidemic_daily_clean(ex.table("epidemic_daily"))
+    clean = epidemic_daily_clean(ex.table("epidemic_daily"), districts=False)
     return shelter_study(ex.table("shelter_daily"), clean)["correlations"]

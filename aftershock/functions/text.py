@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space, as a regular expression (spaces, tabs, line ends).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White-space characters removed around text: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+_SPACE_CHARS = " \t\n\u000b\f\r"
 
 
 def strip_space(col: Column | str) -> Column:
     """Remove surrounding white space (not only blanks) from text."""
-    return F.regexp_replace(_col(col), _EDGE_SPACE, "")
+    return F.trim(_col(col), F.lit(_SPACE_CHARS))
 
 
 def whole_number(col: Column | str) -> Column:
@@ -22,7 +23,7 @@ def whole_number(col: Column | str) -> Column:
     'N/A' or any other non-numeric text gives NULL. Numeric input is
     truncated the same way. Independent of ANSI mode: only ``try_cast``.
     """
-    text = strip_space(F.regexp_replace(_col(col).cast("string"), ",", ""))
+    text = strip_space(F.replace(_col(col).cast("string"), F.lit(","), F.lit("")))
     return text.try_cast("decimal(38,10)").try_cast("bigint")
 
 

@@ -144,14 +144,16 @@ def shelter_excess_by_area(area: DataFrame, clean: DataFrame, start: str = "2020
     counts with running totals, the same-day baseline of the base years, the
     population filled with the mean of all earlier days, and its p-score."""
     keys = ["jurisdiction", "district"]
-    series = district_calendar(area)
+    pops = district_population(area)
+    spine = calendar_spine(pops.select(*keys), AREA_START, AREA_END)
+    series = align_to_calendar(spine, pops, [*keys, "date"])
     epi = district_daily(clean)
     series = series.join(epi, [*keys, "date"], "left").withColumns(
         {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("case_count", "hosp_count", "death_count")})
     series = running_total(series, keys, "date", {"cum_case_count": "case_count", "cum_hosp_count": "hosp_count",
                                                  "cum_death_count": "death_count"})
     series = fill_expanding_mean(series, keys, "date", {"population": "value"})
-    base = seasonal_baseline(series, keys, "date", {"population": "baseline"}, *base_years)
+    base = seasonal_baseline(pops, keys, "date", {"population": "baseline"}, *base_years)
     ends = filter_period(series.where(is_month_end("date")), "date", start, end)
     out = attach_seasonal_baseline(ends, base, keys, "date")
     return out.select(*keys, "date", "case_count", "cum_case_count", "hosp_count", "cum_hosp_count",

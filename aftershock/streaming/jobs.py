@@ -14,6 +14,31 @@ from aftershock.session import work_dir
 from aftershock.sources.store import VersionedTable
 from aftershock.streaming.sources import extract_stream
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _run(spark: SparkSession, writer, state_store: str | None):
+    """Start a stream and wait until it has drained its input.
+
+    ``state_store`` (default RocksDB) keeps deduplication and aggregation
+    state on local disk of the executors, spilling instead of holding every
+    key in memory; the session's own setting is restored afterwards.
+    """
+    before = spark.conf.get(_PROVIDER, None)
+    if state_store:
+        spark.conf.set(_PROVIDER, state_store)
+    try:
+        query = writer.start()
+    finally:
+        if state_store:
+            if before is None:
+                spark.conf.unset(_PROVIDER)
+            else:
+                spark.conf.set(_PROVIDER, before)
+    query.awaitTermination()
+
+
 MONTHLY = StructType([StructField("jurisdiction", StringType()), StructField("month", DateType()),
                       StructField("arrests", LongType())])
 EPIDEMIC_CLEAN = StructType([StructField("jurisdiction", StringType()), StructField("date", DateType()),
@@ -43,16 +68,16 @@ def replace_keys(store: VersionedTable, updates: DataFrame, batch_id: int, keys:
 
 
 def arrest_stream_monthly(spark: SparkSession, source: str, state_root: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, state_store: str | None = ROCKSDB) -> DataFrame:
     """Run the monthly arrest stream over ``<source>/arrests.parquet`` until
     caught up; state and results live under ``state_root``."""
     store = VersionedTable(spark, f"{state_root}/results", MONTHLY)
     updates = monthly_arrest_updates(extract_stream(spark, source, "arrests", max_files_per_trigger))
-    query = (updates.writeStream.outputMode("update")
-             .foreachBatch(lambda df, batch_id: replace_keys(store, df, batch_id, ["jurisdiction", "month"]))
-             .option("checkpointLocation", f"{state_root}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (updates.writeStream.outputMode("update")
+              .foreachBatch(lambda df, batch_id: replace_keys(store, df, batch_id, ["jurisdiction", "month"]))
+              .option("checkpointLocation", f"{state_root}/checkpoint")
+              .trigger(availableNow=True))
+    _run(spark, writer, state_store)
     return store.current()
 
 
@@ -78,10 +103,10 @@ def epidemic_stream_upsert(spark: SparkSession, source: str, state_root: str,
         if not clean.is_committed(batch_id):
             clean.commit(clean_from_latest(keyed.current()), batch_id)
 
-    query = (extract_stream(spark, source, "epidemic_daily", max_files_per_trigger).writeStream
-             .foreachBatch(apply).option("checkpointLocation", f"{state_root}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (extract_stream(spark, source, "epidemic_daily", max_files_per_trigger).writeStream
+              .foreachBatch(apply).option("checkpointLocation", f"{state_root}/checkpoint")
+              .trigger(availableNow=True))
+    _run(spark, writer, None)
     return clean.current()
 
 
@@ -95,15 +120,15 @@ def victim_rows(stream: DataFrame) -> DataFrame:
 
 
 def incident_stream_dedup(spark: SparkSession, source: str, state_root: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, state_store: str | None = ROCKSDB) -> DataFrame:
     """Append distinct victim rows to a Parquet table. The file sink's commit
     log and the deduplication state make restarts exactly-once."""
     table = f"{state_root}/victims"
-    query = (victim_rows(extract_stream(spark, source, "shootings", max_files_per_trigger)).writeStream
-             .format("parquet").outputMode("append").option("path", table)
-             .option("checkpointLocation", f"{state_root}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (victim_rows(extract_stream(spark, source, "shootings", max_files_per_trigger)).writeStream
+              .format("parquet").outputMode("append").option("path", table)
+              .option("checkpointLocation", f"{state_root}/checkpoint")
+              .trigger(availableNow=True))
+    _run(spark, writer, state_store)
     return spark.read.parquet(table)
 
 

@@ -9,6 +9,8 @@ day. Running totals then run per jurisdiction over at most one row per day.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from aftershock.sources.calendar import calendar_spine
 from aftershock.sources.extracts import Extracts
 
 DATE_PATTERN = "MM/dd/yyyy"
+log = logging.getLogger(__name__)
 
 # Citywide counts: output name -> source column.
 CITYWIDE = {
@@ -123,11 +126,21 @@ def month_end_rows(clean: DataFrame, start: str = "2020-02-01", end: str = "2020
                           ["cum_case_count", "cum_hosp_count", "cum_death_count"])
 
 
+def clean_epidemic_feed(raw: DataFrame, purpose: str = "epidemic_daily_clean") -> tuple[DataFrame, int]:
+    """Write the cleaned daily series as a table in the shared folder and
+    return it (read back) with the number of feed rows dropped because their
+    date did not parse."""
+    table = persist_table(epidemic_daily_clean(raw), purpose)
+    dropped = unparsed_date_rows(raw)
+    log.info("epidemic feed: %d rows dropped for unparsed dates", dropped)
+    return table, dropped
+
+
 def run_epidemic_daily_clean(spark: SparkSession, source: str) -> DataFrame:
     """Clean the feed and keep it as a written table (the returned frame
-    reads that table). The count of dropped rows is in ``unparsed_date_rows``."""
-    return persist_table(epidemic_daily_clean(Extracts(spark, source).table("epidemic_daily")),
-                         "epidemic_daily_clean")
+    reads that table); the dropped-row count is logged."""
+    table, _ = clean_epidemic_feed(Extracts(spark, source).table("epidemic_daily"))
+    return table
 
 
 def run_monthly_sum(spark: SparkSession, source: str) -> DataFrame:

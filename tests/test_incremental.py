@@ -70,8 +70,7 @@ def test_arrest_stream_resumes_without_double_counting(spark, sf001):
     folder = tempfile.mkdtemp(prefix="stream-src-")
     raw = split_into_files(spark, sf001, "arrests", 5, ["ARREST_KEY", "extract"], folder)
     state = tempfile.mkdtemp(prefix="stream-state-")
-    staged = tempfile.mkdtemp(prefix="stream-staged-")
-    os.rmdir(staged)
+    staged = f"{tempfile.mkdtemp(prefix='stream-staged-')}/extracts"
     os.makedirs(f"{staged}/arrests.parquet")
     parts = sorted(os.listdir(f"{folder}/arrests.parquet"))
     for p in parts[:2]:
@@ -114,3 +113,13 @@ def test_batch_run_is_rerunnable(spark, sf0001):
     with pytest.raises(FileExistsError):
         other = dict(inputs, epidemic_daily=f"{sf0001}/../sf0.01/epidemic_daily.parquet")
         excess_batch_run(spark, other, out)
+
+
+def test_clean_feed_is_written_and_counts_dropped_rows(spark, sf001):
+    from aftershock.plans.epidemic import clean_epidemic_feed
+    raw = spark.read.parquet(f"{sf001}/epidemic_daily.parquet")
+    table, dropped = clean_epidemic_feed(raw)
+    assert dropped == raw.where(~F.col("DATE_OF_INTEREST").rlike(r"^\d{2}/\d{2}/\d{4}$")
+                                | F.col("DATE_OF_INTEREST").isNull()).count()
+    assert dropped > 0 and table.count() == epidemic_daily_clean(raw).count()
+    assert "InMemoryFileIndex" in table._jdf.queryExecution().executedPlan().toString()

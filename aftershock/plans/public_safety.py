@@ -113,8 +113,9 @@ def same_month_arrest_pscore(raw: DataFrame, start: str = "2020-01-01", end: str
     return rows.select("jurisdiction", "month", "value", "baseline", pscore("value", "baseline").alias("pscore"))
 
 
-def merged_arrests(raw: DataFrame, historic: str = "historic", current: str = "year_to_date") -> DataFrame:
-    """One row per ARREST_KEY: the year-to-date copy replaces the historic one.
+def merged_arrests(raw: DataFrame, current: str = "year_to_date") -> DataFrame:
+    """One row per ARREST_KEY: the copy from the ``current`` extract replaces
+    any other (the historic one).
 
     A grouped ``max`` over (extract rank, row) picks the winner per key with
     map-side combining; applying the same extract again picks the same rows.

@@ -83,7 +83,7 @@ def merge_extract(store: VersionedTable, extract_rows: DataFrame, batch_id: int,
         F.lit("stored").alias("extract"))
     incoming = extract_rows.select(*[c for c in as_raw.columns if c != "extract"],
                                    F.lit(current_extract).alias("extract"))
-    return store.commit(merged_arrests(as_raw.unionByName(incoming), historic="stored", current=current_extract),
+    return store.commit(merged_arrests(as_raw.unionByName(incoming), current=current_extract),
                         batch_id)
 
 

@@ -30,31 +30,37 @@ class VersionedTable:
         self.schema = schema
         self.quarantine_schema = quarantine_schema
 
-    def _markers(self) -> dict[int, dict]:
-        out = {}
+    def _names(self) -> list[tuple[int, int, str]]:
+        """(sequence, batch id, file name) of every commit marker, by name
+        only: one listing, no file reads."""
+        out = []
         for name in files.list_names(self.spark, f"{self.root}/{_COMMITS}"):
-            if name.isdigit():
-                text = files.read_text(self.spark, f"{self.root}/{_COMMITS}/{name}")
-                out[int(name)] = json.loads(text)
-        return out
+            seq, _, batch = name.partition("_")
+            if seq.isdigit() and batch.isdigit():
+                out.append((int(seq), int(batch), name))
+        return sorted(out)
+
+    def _marker(self, name: str) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.root}/{_COMMITS}/{name}"))
 
     def committed_batches(self) -> list[int]:
-        return sorted(self._markers())
+        return sorted(batch for _, batch, _ in self._names())
 
     def is_committed(self, batch_id: int) -> bool:
-        return files.exists(self.spark, self._marker_path(batch_id))
+        return any(batch == batch_id for _, batch, _ in self._names())
 
     def current(self) -> DataFrame:
         """The latest committed snapshot (empty before the first batch)."""
-        markers = self._markers()
-        if not markers:
+        names = self._names()
+        if not names:
             return self.spark.createDataFrame([], self.schema)
-        latest = max(markers.values(), key=lambda m: m["seq"])["version"]
+        latest = self._marker(names[-1][2])["version"]
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{latest}")
 
     def quarantine(self) -> DataFrame:
         """Every quarantined row of every committed batch."""
-        folders = [m["quarantine"] for m in self._markers().values() if m.get("quarantine")]
+        markers = [self._marker(name) for _, _, name in self._names()]
+        folders = [m["quarantine"] for m in markers if m.get("quarantine")]
         if not folders:
             return self.spark.createDataFrame([], self.quarantine_schema)
         parts = [self.spark.read.schema(self.quarantine_schema).parquet(f"{self.root}/{f}")
@@ -68,17 +74,15 @@ class VersionedTable:
         Returns False (and writes nothing) when that batch is already
         committed. One writer at a time per table.
         """
-        if self.is_committed(batch_id):
+        names = self._names()
+        if any(batch == batch_id for _, batch, _ in names):
             return False
         tag = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        seq = max((m["seq"] for m in self._markers().values()), default=0) + 1
-        marker = {"version": f"v-{tag}", "seq": seq}
+        seq = (names[-1][0] if names else 0) + 1
+        marker = {"version": f"v-{tag}", "batch": batch_id}
         snapshot.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/v-{tag}")
         if quarantined is not None:
             quarantined.write.parquet(f"{self.root}/q-{tag}")
             marker["quarantine"] = f"q-{tag}"
-        files.write_text(self.spark, self._marker_path(batch_id), json.dumps(marker))
+        files.write_text(self.spark, f"{self.root}/{_COMMITS}/{seq:012d}_{batch_id:012d}", json.dumps(marker))
         return True
-
-    def _marker_path(self, batch_id: int) -> str:
-        return f"{self.root}/{_COMMITS}/{batch_id:012d}"

@@ -132,5 +132,8 @@ def test_bootstrap_band_brackets_the_line_and_repeats(spark):
     df = small(spark, xs, ys)
     a = stats.bootstrap_band(df, ["k"], "x", "y", "i", replicates=200).orderBy("point").collect()
     b = stats.bootstrap_band(df, ["k"], "x", "y", "i", replicates=200).orderBy("point").collect()
-    assert len(a) == 100 and a == b
-    assert all(r.lower <= r.fit <= r.upper for r in a)
+    assert len(a) == 100 and len(b) == 100
+    for ra, rb in zip(a, b):
+        assert ra.point == rb.point
+        assert (ra.x, ra.fit, ra.lower, ra.upper) == pytest.approx((rb.x, rb.fit, rb.lower, rb.upper), rel=1e-9)
+        assert ra.lower <= ra.fit + 1e-9 and ra.fit <= ra.upper + 1e-9

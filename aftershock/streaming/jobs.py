@@ -60,11 +60,17 @@ def monthly_arrest_updates(stream: DataFrame) -> DataFrame:
 
 
 def replace_keys(store: VersionedTable, updates: DataFrame, batch_id: int, keys: list[str]) -> bool:
-    """Commit ``updates`` over the stored rows of the same keys."""
+    """Commit ``updates`` over the stored rows of the same keys. The micro-batch
+    is read twice (its keys, then its rows), so it is persisted for the commit;
+    if an executor is lost Spark recomputes it from the replayable source."""
     if store.is_committed(batch_id):
         return False
-    kept = store.current().join(updates.select(*keys), keys, "left_anti")
-    return store.commit(kept.unionByName(updates.select(*store.schema.fieldNames())), batch_id)
+    updates = updates.persist()
+    try:
+        kept = store.current().join(updates.select(*keys), keys, "left_anti")
+        return store.commit(kept.unionByName(updates.select(*store.schema.fieldNames())), batch_id)
+    finally:
+        updates.unpersist()
 
 
 def arrest_stream_monthly(spark: SparkSession, source: str, state_root: str,

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from aftershock.llm.exact_dedup import exact_duplicates
 from aftershock.llm.labelled import held_out
+from aftershock.llm.language import page_languages
 from aftershock.llm.mixing import mix_sources
 from aftershock.llm.packing import pack_documents, read_tokenizer
+from aftershock.llm.quality import quality_scores
 from aftershock.llm.toxicity import toxicity_scores
 
 
@@ -40,3 +42,15 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity_scores(docs, _table(spark, folder, "labels"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "rejected")
+
+
+def run_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document, with the test fold marked."""
+    scored = quality_scores(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels"))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages")
+
+
+def run_page_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each web page, words learned from the documents."""
+    return page_languages(_table(spark, folder, "pages"), _table(spark, folder, "documents"))

@@ -6,10 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aftershock.llm.embedding_dedup import near_vectors
 from aftershock.llm.exact_dedup import exact_duplicates
 from aftershock.llm.labelled import held_out
 from aftershock.llm.language import page_languages
+from aftershock.llm.line_dedup import drop_repeated_lines
 from aftershock.llm.mixing import mix_sources
+from aftershock.llm.near_dedup import near_duplicates
 from aftershock.llm.packing import pack_documents, read_tokenizer
 from aftershock.llm.quality import quality_scores
 from aftershock.llm.toxicity import toxicity_scores
@@ -54,3 +57,18 @@ def run_quality(spark: SparkSession, folder: str) -> DataFrame:
 def run_page_language(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each web page, words learned from the documents."""
     return page_languages(_table(spark, folder, "pages"), _table(spark, folder, "documents"))
+
+
+def run_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that are nearly the same."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
+def run_embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of vectors that point nearly the same way."""
+    return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without lines that nearly repeat an earlier line."""
+    return drop_repeated_lines(_table(spark, folder, "documents"))

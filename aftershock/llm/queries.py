@@ -15,6 +15,7 @@ from aftershock.llm.mixing import mix_sources
 from aftershock.llm.near_dedup import near_duplicates
 from aftershock.llm.packing import pack_documents, read_tokenizer
 from aftershock.llm.quality import quality_scores
+from aftershock.llm.substring_dedup import remove_repeats
 from aftershock.llm.toxicity import toxicity_scores
 
 
@@ -72,3 +73,8 @@ def run_embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without lines that nearly repeat an earlier line."""
     return drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def run_substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier."""
+    return remove_repeats(_table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")

@@ -28,8 +28,9 @@ def whole_number(col: Column | str) -> Column:
 
 
 def number(col: Column | str) -> Column:
-    """Text used as a number (double); non-numeric text gives NULL."""
-    return strip_space(_col(col).cast("string")).try_cast("double")
+    """Text used as a number (double); other text, also ``NaN`` or ``12d``, gives NULL."""
+    text = strip_space(_col(col).cast("string"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def null_sentinel(col: Column | str, token: str = "null") -> Column:

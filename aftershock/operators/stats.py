@@ -50,7 +50,7 @@ def correlation_matrix(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
         if a == b:
             r = F.when(r.isNotNull(), F.lit(1.0))
         else:
-            r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+            r = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
         if digits is not None:
             r = F.bround(r, digits)
         cells.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), n.alias("n"), r.alias("corr")))
@@ -78,12 +78,15 @@ def minmax_scale(df: DataFrame, keys: Sequence[str], cols: dict[str, str]) -> Da
 def mean_fill(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
               zero: Sequence[str] = (), filled_suffix: str | None = None) -> DataFrame:
     """Replace NULLs of ``zero`` columns by 0 and of ``cols`` by the key's mean
-    (over ``df``), as doubles. Filled rows then count as observations.
+    (over ``df``), as doubles. Filled rows then count as observations. Where all
+    values are equal the fill is that very value, so the column stays constant.
     ``filled_suffix`` adds a boolean per column marking replaced values."""
     w = Window.partitionBy(*keys)
     out = {z: F.coalesce(F.col(z).cast("double"), F.lit(0.0)) for z in zero}
     for c in cols:
-        out[c] = F.coalesce(F.col(c).cast("double"), F.avg(c).over(w))
+        low = F.min(c).over(w)
+        mean = F.when(low == F.max(c).over(w), low.cast("double")).otherwise(F.avg(c).over(w))
+        out[c] = F.coalesce(F.col(c).cast("double"), mean)
         if filled_suffix:
             out[c + filled_suffix] = F.col(c).isNull() & F.avg(c).over(w).isNotNull()
     return df.withColumns(out)
@@ -270,8 +273,9 @@ def bootstrap_band(df: DataFrame, keys: Sequence[str], x: str, y: str, order: st
 
 
 def centred_moments(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Per key: n complete rows, the means and every centred cross-product
-    sum of ``cols`` (two passes, so large counts keep their precision)."""
+    """Per key: all ``rows``, n complete rows, the means and every centred
+    cross-product sum of ``cols`` (two passes, so large counts keep their
+    precision). Sums with a column that is constant over those rows are exactly 0."""
     complete = df.where(_all_not_null(cols))
     w = Window.partitionBy(*keys)
     centred = complete.select(*keys, *[(F.col(c).cast("double") - F.avg(c).over(w)).alias(f"c{i}")
@@ -279,9 +283,10 @@ def centred_moments(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) ->
                               *[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(f"v{i}").alias(f"mean{i}") for i in range(len(cols))]
-    aggs += [F.sum(F.col(f"c{i}") * F.col(f"c{j}")).alias(f"s{i}_{j}")
+    constant = [F.min(f"v{i}") == F.max(f"v{i}") for i in range(len(cols))]
+    aggs += [F.when(constant[i] | constant[j], 0.0).otherwise(F.sum(F.col(f"c{i}") * F.col(f"c{j}"))).alias(f"s{i}_{j}")
              for i, j in combinations_with_replacement(range(len(cols)), 2)]
-    moments = df.select(*keys).distinct().join(centred.groupBy(*keys).agg(*aggs), list(keys), "left")
+    moments = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).join(centred.groupBy(*keys).agg(*aggs), list(keys), "left")
     return moments.withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
 
 
@@ -381,7 +386,7 @@ def fit_statistics(df: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str
             out = []
             for row in pdf.to_dict("records"):
                 key = [row[c] for c in keys]
-                n_rows = int(row["n"])
+                n_rows = int(row["rows"])
                 res = _solve(row, k)
                 if res is None:
                     out.append(key + [n_rows, n_rows - k - 1] + [None] * 7)

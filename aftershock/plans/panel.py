@@ -20,7 +20,6 @@ from aftershock.plans.health import bed_scores, chip_totals, medicaid_monthly, m
 from aftershock.plans.public_safety import public_safety_scores
 from aftershock.plans.shelter import shelter_census
 from aftershock.session import persist_table
-from aftershock.sources import files
 from aftershock.sources.calendar import calendar_spine
 from aftershock.sources.extracts import Extracts
 
@@ -71,28 +70,21 @@ def indicator_panel(ex: Extracts, start: str = "2019-01-01", end: str = "2020-11
     return assemble_panel(base, frames, ["jurisdiction", "date"]).select(*PANEL_COLUMNS)
 
 
-PANEL_INPUTS = ("epidemic_daily", "shelter_daily", "employment_monthly", "child_plan_enrollment",
-                "medicaid_enrollment", "bed_census", "shootings", "arrests", "anxiety_survey")
-_KEPT: dict[tuple[str, str], tuple[str, DataFrame]] = {}
+_KEPT: dict[tuple[str, str], DataFrame] = {}
 
 
 def kept_panel(spark: SparkSession, source: str) -> DataFrame:
-    """The panel written once as a table, so every study of the session reads
-    the same rows without rebuilding it from the nine extracts. It is built
-    again when any input file changed (sizes and modification times)."""
-    ex = Extracts(spark, source)
-    stamp = files.fingerprint(spark, [ex.path(n) for n in PANEL_INPUTS])
-    key = (spark.sparkContext.applicationId, source)
-    kept = _KEPT.get(key)
-    if kept is not None and kept[0] == stamp:
-        return kept[1]
-    panel = persist_table(indicator_panel(ex), "indicator_panel")
-    _KEPT[key] = (stamp, panel)
-    return panel
+    """The panel table that the studies of a session share, built when there is
+    none yet. `run_indicator_panel` builds it again, after new extracts arrive."""
+    kept = _KEPT.get((spark.sparkContext.applicationId, source))
+    return run_indicator_panel(spark, source) if kept is None else kept
 
 
 def run_indicator_panel(spark: SparkSession, source: str) -> DataFrame:
-    return kept_panel(spark, source)
+    """Build the panel from the extracts and keep it as the studies' table."""
+    panel = persist_table(indicator_panel(Extracts(spark, source)), "indicator_panel")
+    _KEPT[(spark.sparkContext.applicationId, source)] = panel
+    return panel
 
 
 def run_hardship_series(spark: SparkSession, source: str) -> DataFrame:

@@ -19,14 +19,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move ``src`` to ``dst``; the parent of ``dst`` is created first."""
-    fs, s = _fs(spark, src)
-    d = spark._jvm.org.apache.hadoop.fs.Path(dst)
-    fs.mkdirs(d.getParent())
-    return bool(fs.rename(s, d))
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (markers, manifests), replacing none."""
     fs, p = _fs(spark, path)
@@ -60,23 +52,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
-
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Sizes and modification times of all files under ``paths``, as text.
-
-    Two runs over unchanged inputs get the same fingerprint.
-    """
-    parts = []
-    for path in paths:
-        fs, p = _fs(spark, path)
-        if not fs.exists(p):
-            parts.append(f"{path}:absent")
-            continue
-        it = fs.listFiles(p, True)
-        files = []
-        while it.hasNext():
-            st = it.next()
-            files.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-        parts.append(path + "=" + ",".join(sorted(files)))
-    return "\n".join(parts)

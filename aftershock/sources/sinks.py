@@ -1,10 +1,9 @@
 """Report sinks that never expose a partial result.
 
-A report is written into a staging folder of this run and moved into place
-with one rename once Spark has committed every part file. A stop at any
-point therefore leaves either no report or one complete copy; a rerun writes
-a fresh staging copy and publishes it. Leftover staging folders of stopped
-runs stay under ``_staging`` (hidden from Spark readers) and are never read.
+Every attempt writes into a folder of its own. A marker that names the finished
+attempt is written last and makes the report complete. Nothing is renamed, so
+this holds on object stores too. A stop at any point leaves a report without a
+marker; the next run writes another attempt and ignores the unfinished one.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from aftershock.sources import files
 
-MANIFEST = "_MANIFEST"
+MARKER = "_COMPLETE"
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
@@ -23,28 +22,18 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errori
     df.write.mode(mode).option("header", header).csv(path)
 
 
-def publish_csv_report(df: DataFrame, out_dir: str, name: str, manifest: str = "") -> str:
-    """Write ``df`` as ``<out_dir>/<name>`` (CSV with header), atomically.
-
-    ``manifest`` describes the inputs. When ``<out_dir>/<name>`` already holds
-    a complete report with the same manifest, it is kept as it is, so a rerun
-    on the same inputs leaves the same folder. A complete report built from
-    other inputs is never overwritten: that raises, and the caller picks a
-    new output location. Returns the report folder.
-    """
+def publish_csv_report(df: DataFrame, out_dir: str, name: str) -> str:
+    """Write ``df`` as the report ``name`` under ``out_dir`` (CSV with header)
+    unless it is complete there already. Returns the folder with its rows."""
     spark = df.sparkSession
-    final = f"{out_dir.rstrip('/')}/{name}"
-    if files.exists(spark, final):
-        stored = files.read_text(spark, f"{final}/{MANIFEST}")
-        if stored == manifest:
-            return final
-        raise FileExistsError(f"{final} holds a report built from other inputs")
-    staging = f"{out_dir.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-    write_csv(df, staging, header=True)
-    files.write_text(spark, f"{staging}/{MANIFEST}", manifest)
-    if not files.rename(spark, staging, final) and not files.exists(spark, final):
-        raise OSError(f"could not publish {staging} as {final}")
-    return final
+    report = f"{out_dir.rstrip('/')}/{name}"
+    marker = f"{report}/{MARKER}"
+    done = files.read_text(spark, marker)
+    if done is None:
+        done = f"attempt-{uuid.uuid4().hex[:12]}"
+        write_csv(df, f"{report}/{done}", header=True)
+        files.write_text(spark, marker, done)
+    return f"{report}/{done}"
 
 
 def read_csv_report(spark, path: str, schema) -> DataFrame:

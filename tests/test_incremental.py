@@ -4,7 +4,6 @@ restarts give the same result as one pass over the whole table."""
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -98,21 +97,23 @@ def test_victim_stream_keeps_each_row_once(spark, sf001):
     assert got.count() == got.distinct().count()
 
 
-def test_batch_run_is_rerunnable(spark, sf0001):
+def test_batch_run_completes_a_stopped_run_once(spark, sf0001):
     inputs = {n: f"{sf0001}/{n}.parquet" for n in
               ("epidemic_daily", "shelter_daily", "shelter_by_area", "employment_monthly")}
     out = tempfile.mkdtemp(prefix="reports-")
-    first = {r.report: r.rows for r in excess_batch_run(spark, inputs, out).collect()}
-    listing = {n: sorted(os.listdir(f"{out}/{n}")) for n in first}
-    second = {r.report: r.rows for r in excess_batch_run(spark, inputs, out).collect()}
-    assert first == second and set(first) == {"shelter_excess_daily", "shelter_excess_by_area", "employment_excess"}
-    assert listing == {n: sorted(os.listdir(f"{out}/{n}")) for n in first}
-    header = open(f"{out}/employment_excess/" + next(f for f in listing["employment_excess"]
-                                                     if f.startswith("part-"))).readline()
+    # Made up for the test: what an attempt leaves that was stopped before its marker.
+    os.makedirs(f"{out}/june/employment_excess/attempt-stopped")
+    with open(f"{out}/june/employment_excess/attempt-stopped/part-00000.csv", "w") as part:
+        part.write("jurisdiction\nJ1\n")
+    first = {r.report: r.rows for r in excess_batch_run(spark, inputs, out, "june").collect()}
+    listing = {n: sorted(os.listdir(f"{out}/june/{n}")) for n in first}
+    assert set(first) == {"shelter_excess_daily", "shelter_excess_by_area", "employment_excess"}
+    assert first["employment_excess"] > 1
+    assert first == {r.report: r.rows for r in excess_batch_run(spark, inputs, out, "june").collect()}
+    assert listing == {n: sorted(os.listdir(f"{out}/june/{n}")) for n in first}
+    done = f"{out}/june/employment_excess/" + open(f"{out}/june/employment_excess/_COMPLETE").read()
+    header = open(f"{done}/" + next(f for f in sorted(os.listdir(done)) if f.startswith("part-"))).readline()
     assert header.startswith("jurisdiction,industry,date")
-    with pytest.raises(FileExistsError):
-        other = dict(inputs, epidemic_daily=f"{sf0001}/../sf0.01/epidemic_daily.parquet")
-        excess_batch_run(spark, other, out)
 
 
 def test_clean_feed_is_written_and_counts_dropped_rows(spark, sf001):

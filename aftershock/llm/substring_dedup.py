@@ -70,7 +70,7 @@ def repeated_windows(passages: list[list[str]], window: int = WINDOW) -> list[np
     leaves the search once its words occur only in one place.
     """
     lengths = np.array([len(p) for p in passages])
-    flat, codes = np.unique(np.array([w for p in passages for w in (*p, "")], object), return_inverse=True)
+    codes = pd.factorize(np.array([w for p in passages for w in (*p, "")], object))[0]
     index = FMIndex(codes.astype(np.int64))
     begins = np.cumsum(lengths + 1) - lengths - 1
     windows = np.maximum(0, lengths - window + 1)

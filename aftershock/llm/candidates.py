@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aftershock.llm.components import connected_components
 from aftershock.session import persist_table
 
 CENTRES = 16
@@ -18,12 +20,14 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return members.join(shared, "bucket")
 
 
-def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links ``a, b`` between rows that share a bucket and pass ``verify``.
+def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """The classes of rows that are connected by similar pairs within buckets:
+    ``node, component``, as `connected_components` returns them.
 
     ``members`` has distinct rows (bucket, id, spare) of `shared_buckets`;
-    ``verify`` takes distinct pairs (a, b) with a < b and returns those that are
-    similar. ``spare`` holds four further 16-bit minima of the row's signature.
+    ``compare`` takes distinct pairs (a, b) with a < b and returns them with
+    their Jaccard ``similarity``; it may leave out those under `worth_knowing`.
+    ``spare`` holds four further 16-bit minima of the row's signature.
 
     The first round compares every member of a bucket with the smallest one.
     Later rounds go on where a member was similar to no centre so far, with up to
@@ -32,27 +36,56 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -
     that met over a shared passage are split after each of the first rounds by
     one more minimum, on which similar rows mostly agree; rows that agree on all
     of them are compared until none is left.
+
+    Two similar rows that were each similar to another centre have not met by
+    then. Jaccard distance obeys the triangle inequality, so one of them was at
+    least `worth_knowing` similar to the other's centre. Those pairs are compared
+    at the end where no other path connects them.
     """
     open_rows = persist_table(members.select("bucket", "id", "spare", F.lit(False).alias("linked")), "members")
-    found, turn = None, 0
+    rounds, turn = [], 0
     while not open_rows.isEmpty():
         slot = F.pmod(F.xxhash64("id", "bucket"), F.lit(CENTRES if turn else 1))
         centres = open_rows.filter("not linked").groupBy("bucket", slot.alias("_slot")).agg(F.min("id").alias("_to"))
-        ends = (F.least("id", "_to").alias("a"), F.greatest("id", "_to").alias("b"))
         pairs = persist_table(open_rows.join(centres.select("bucket", "_to"), "bucket")
-                              .select("*", *ends).filter("id <> _to"), "pairs")
-        links = persist_table(verify(pairs.select("a", "b").distinct()).select("a", "b"), "links")
-        found = links if found is None else found.unionByName(links)
+                              .select("*", *_ends("id", "_to")).filter("id <> _to"), "pairs")
+        scored = persist_table(compare(pairs.select("a", "b").distinct()).select("a", "b", "similarity"), "links")
+        rounds.append((pairs, scored))
         part = F.shiftrightunsigned("spare", 16 * turn).bitwiseAND(F.lit(0xFFFF))
         split = F.xxhash64("bucket", part) if turn < 4 else F.col("bucket")
-        marked = (pairs.join(links.withColumn("_similar", F.lit(True)), ["a", "b"], "left")
-                  .groupBy("bucket", "id", "spare").agg(F.max(F.col("linked") | F.coalesce("_similar", F.lit(False))).alias("linked"))
+        similar = F.coalesce(F.col("similarity") >= similarity, F.lit(False))
+        marked = (pairs.join(scored, ["a", "b"], "left")
+                  .groupBy("bucket", "id", "spare").agg(F.max(F.col("linked") | similar).alias("linked"))
                   .join(centres.select("bucket", F.col("_to").alias("id")), ["bucket", "id"], "left_anti")
                   .select(split.alias("bucket"), "id", "spare", "linked"))
         unlinked = (marked.groupBy("bucket").agg(F.count("*").alias("_n"), F.min("linked").alias("_all"))
                     .filter("_n > 1 and not _all").select("bucket"))
         open_rows = persist_table(marked.join(unlinked, "bucket"), "members")
         turn += 1
-    if found is None:
-        found = members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    return found.distinct()
+    if not rounds:
+        return members.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
+    links = reduce(DataFrame.unionByName, [scored.filter(F.col("similarity") >= similarity) for _, scored in rounds])
+    classes = persist_table(connected_components(links.select("a", "b")), "classes")
+
+    def missed(pairs: DataFrame, scored: DataFrame) -> DataFrame:
+        """Pairs of a row and the rows similar to a centre of another class that is not far from it."""
+        outside = (pairs.join(scored.filter(F.col("similarity") < similarity), ["a", "b"]).select("bucket", "_to", F.col("id").alias("_row"))
+                   .join(classes.select(F.col("node").alias("_row"), F.col("component").alias("_class")), "_row")
+                   .join(classes.select(F.col("node").alias("_to"), "component"), "_to").filter("_class <> component"))
+        around = pairs.join(scored.filter(F.col("similarity") >= similarity), ["a", "b"]).select("bucket", "_to", "id")
+        return outside.join(around, ["bucket", "_to"]).select(*_ends("id", "_row"))
+
+    rest = persist_table(reduce(DataFrame.unionByName, [missed(*r) for r in rounds]).distinct(), "pairs")
+    if rest.isEmpty():
+        return classes
+    bridges = compare(rest).filter(F.col("similarity") >= similarity).select("a", "b")
+    return connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(bridges))
+
+
+def worth_knowing(similarity: float) -> float:
+    """The least similarity of two sets that are both this similar to a third."""
+    return 2 * similarity - 1 - 1e-9
+
+
+def _ends(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")

@@ -13,8 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftershock.llm.candidates import link_buckets, shared_buckets
-from aftershock.llm.components import connected_components
+from aftershock.llm.candidates import link_buckets, shared_buckets, worth_knowing
 from aftershock.session import persist_table
 
 SHINGLE_CHARS = 12
@@ -66,9 +65,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
         both = F.size(F.array_intersect("_left", "_right"))
         return (pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("_left")), "a")
                 .join(sets.select(F.col("key").alias("b"), F.col("set").alias("_right")), "b")
-                .filter(both >= (F.size("_left") + F.size("_right") - both) * F.lit(similarity)).select("a", "b"))
+                .select("a", "b", (both / (F.size("_left") + F.size("_right") - both)).alias("similarity"))
+                .filter(F.col("similarity") >= worth_knowing(similarity)))
 
-    classes = connected_components(link_buckets(members, verify)).select(F.col("node").alias("key"), F.col("component").alias("class"))
+    classes = link_buckets(members, verify, similarity).select(F.col("node").alias("key"), F.col("component").alias("class"))
     merged = (places.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
               .join(classes, "key", "left").withColumn("class", F.coalesce("class", "key")))
     stays = (merged.groupBy("class").agg(F.min("first").alias("stay"), F.sum("copies").alias("all")).filter("all > 1"))

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftershock.llm.candidates import link_buckets, shared_buckets
-from aftershock.llm.components import connected_components
+from aftershock.llm.candidates import link_buckets, shared_buckets, worth_knowing
 from aftershock.llm.exact_dedup import single_spaced
 from aftershock.llm.words import hash_runs, hash_words, mix, split_words, text_blocks
 from aftershock.session import persist_table
@@ -142,15 +141,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
         for batch in batches:
             for low, high, left in text_blocks(batch.column("_left")):
                 right = batch.column("_right").slice(low, high - low).cast(pa.large_string()).fill_null("")
-                passed = pa.array(weighted_jaccard(left, right) >= similarity)
-                yield batch.select(["a", "b"]).slice(low, high - low).filter(passed)
+                found = weighted_jaccard(left, right)
+                ends = [batch.column(c).slice(low, high - low) for c in ("a", "b")]
+                yield pa.RecordBatch.from_arrays([*ends, pa.array(found)], names=["a", "b", "similarity"]).filter(
+                    pa.array(found >= worth_knowing(similarity)))
 
     def verify(pairs: DataFrame) -> DataFrame:
         left = known.select(F.col("doc_id").alias("a"), F.col("text").alias("_left"))
         right = known.select(F.col("doc_id").alias("b"), F.col("text").alias("_right"))
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "_left", "_right").mapInArrow(compare, "a long, b long")
+        return pairs.join(left, "a").join(right, "b").select("a", "b", "_left", "_right").mapInArrow(
+            compare, "a long, b long, similarity double")
 
-    classes = connected_components(link_buckets(members, verify))
+    classes = link_buckets(members, verify, similarity)
     texts = texts.join(classes, F.col("id") == F.col("node"), "left").select(
         "words", "copies", F.coalesce("component", "id").alias("class_id"))
     return signed.select("doc_id", "words").join(texts, "words").select(

@@ -8,7 +8,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from aftershock.llm.candidates import link_buckets
 from aftershock.llm.components import connected_components
 from aftershock.llm.embedding_dedup import near_vectors
 from aftershock.llm.exact_dedup import exact_duplicates
@@ -50,6 +52,26 @@ def test_components_match_union_find(spark):
     assert got == {n: r for n, r in root.items() if any(n in e and e[0] != e[1] for e in edges)}
 
 
+def test_bucket_classes_match_all_pairs(spark, monkeypatch):
+    """Intervals of 100 points, each similar to those at most 11 away: chains in which most rows meet no common centre."""
+    monkeypatch.setattr("aftershock.llm.candidates.CENTRES", 4)
+    rng = random.Random(9)
+    at = [rng.randrange(700) for _ in range(60)]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(at)], "id long, at long")
+
+    def compare(pairs):
+        both = F.greatest(F.lit(0), 100 - F.abs(F.col("p") - F.col("q")))
+        return (pairs.join(rows.toDF("a", "p"), "a").join(rows.toDF("b", "q"), "b")
+                .select("a", "b", (both / (200 - both)).alias("similarity")))
+
+    found = link_buckets(rows.select(F.lit(1).cast("long").alias("bucket"), "id", F.lit(0).cast("long").alias("spare")), compare, 0.8)
+    got = {r.node: r.component for r in found.collect()}
+    label = list(range(60))
+    for _ in at:
+        label = [min(label[j] for j in range(60) if abs(at[i] - at[j]) <= 11) for i in range(60)]
+    assert [got.get(i, i) for i in range(60)] == label and len(set(label)) > 2
+
+
 def test_near_copies(spark):
     base, other = words(1, 300), words(2, 300)
     edited = base[:100] + ["new"] + base[101:]

@@ -31,11 +31,14 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
 
     The first round compares every member of a bucket with the smallest one.
     Later rounds go on where a member was similar to no centre so far, with up to
-    ``CENTRES`` new centres for each bucket. Centres leave after their round. So
+    ``CENTRES`` new centres for each bucket, then twice as many each round, so
+    rounds grow with the logarithm of a bucket. Centres leave after their round. So
     a bucket of n copies takes about n comparisons, not n squared. Dissimilar rows
     that met over a shared passage are split after each of the first rounds by
     one more minimum, on which similar rows mostly agree; rows that agree on all
-    of them are compared until none is left.
+    of them are compared until none is left. After the second, fourth, eighth
+    round and so on, buckets whose rows are all connected already, over whatever
+    buckets, are closed.
 
     Two similar rows that were each similar to another centre have not met by
     then. Jaccard distance obeys the triangle inequality, so one of them was at
@@ -43,9 +46,18 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
     at the end where no other path connects them.
     """
     open_rows = persist_table(members.select("bucket", "id", "spare", F.lit(False).alias("linked")), "members")
-    rounds, turn = [], 0
+    rounds, joined, classes = [], 0, None
+
+    def connect() -> DataFrame:
+        """The classes so far, joined by the links of the rounds since."""
+        edges = [scored.filter(F.col("similarity") >= similarity).select("a", "b") for _, scored in rounds[joined:]]
+        if classes is not None:
+            edges.append(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        return persist_table(connected_components(reduce(DataFrame.unionByName, edges)), "classes")
+
     while not open_rows.isEmpty():
-        slot = F.pmod(F.xxhash64("id", "bucket"), F.lit(CENTRES if turn else 1))
+        turn = len(rounds)
+        slot = F.pmod(F.xxhash64("id", "bucket"), F.lit(CENTRES << min(turn - 1, 20) if turn else 1))
         centres = open_rows.filter("not linked").groupBy("bucket", slot.alias("_slot")).agg(F.min("id").alias("_to"))
         pairs = persist_table(open_rows.join(centres.select("bucket", "_to"), "bucket")
                               .select("*", *_ends("id", "_to")).filter("id <> _to"), "pairs")
@@ -61,11 +73,16 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
         unlinked = (marked.groupBy("bucket").agg(F.count("*").alias("_n"), F.min("linked").alias("_all"))
                     .filter("_n > 1 and not _all").select("bucket"))
         open_rows = persist_table(marked.join(unlinked, "bucket"), "members")
-        turn += 1
+        if turn and turn & (turn + 1) == 0 and not open_rows.isEmpty():
+            classes, joined = connect(), len(rounds)
+            component = F.coalesce("component", "id")
+            apart = (open_rows.join(classes, F.col("id") == F.col("node"), "left").groupBy("bucket")
+                     .agg(F.min(component).alias("_low"), F.max(component).alias("_high")).filter("_low <> _high").select("bucket"))
+            open_rows = persist_table(open_rows.join(apart, "bucket"), "members")
     if not rounds:
         return members.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
-    links = reduce(DataFrame.unionByName, [scored.filter(F.col("similarity") >= similarity) for _, scored in rounds])
-    classes = persist_table(connected_components(links.select("a", "b")), "classes")
+    if joined < len(rounds):
+        classes = connect()
 
     def missed(pairs: DataFrame, scored: DataFrame) -> DataFrame:
         """Pairs of a row and the rows similar to a centre of another class that is not far from it."""

@@ -93,14 +93,15 @@ def _band_keys(signatures: np.ndarray, bands: int, rows: int) -> tuple[np.ndarra
     return keys.view(np.int64), spare.view(np.int64)
 
 
-def weighted_jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Weighted Jaccard similarity of the texts of each row, 0 without words."""
-    (a, ends_a), (b, ends_b) = weighted_shingles(left), weighted_shingles(right)
+def weighted_jaccard(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """Weighted Jaccard similarity of each row's two sets of `weighted_shingles`."""
+    (a, ends_a), (b, ends_b) = ((x.values.to_numpy(), x.offsets.to_numpy()) for x in (left, right))
     out = np.zeros(len(left))
     for i in range(len(out)):
-        x, y = a[ends_a[i]:ends_a[i + 1]], b[ends_b[i]:ends_b[i + 1]]
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        out[i] = both / max(1, len(x) + len(y) - both)
+        both = np.concatenate([a[ends_a[i]:ends_a[i + 1]], b[ends_b[i]:ends_b[i + 1]]])
+        both.sort()
+        shared = np.count_nonzero(both[1:] == both[:-1])
+        out[i] = shared / max(1, len(both) - shared)
     return out
 
 
@@ -134,21 +135,27 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
     members = persist_table(shared_buckets(
         firsts.dropDuplicates(["doc_id"]).select(F.explode(F.arrays_zip("bands", "spares")).alias("band"), F.col("doc_id").alias("id"))
         .select(F.col("band.bands").alias("bucket"), "id", F.col("band.spares").alias("spare"))), "buckets")
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, texts in text_blocks(batch.column("text")):
+                runs, first = weighted_shingles(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(low, high - low),
+                     pa.ListArray.from_arrays(first.astype(np.int32), pa.array(runs.view(np.int64)))], names=["doc_id", "runs"])
+
     known = persist_table(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                          .dropDuplicates(["doc_id"]), "candidate-texts")
+                          .mapInArrow(gather, "doc_id long, runs array<long>").dropDuplicates(["doc_id"]), "candidate-shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, left in text_blocks(batch.column("_left")):
-                right = batch.column("_right").slice(low, high - low).cast(pa.large_string()).fill_null("")
-                found = weighted_jaccard(left, right)
-                ends = [batch.column(c).slice(low, high - low) for c in ("a", "b")]
-                yield pa.RecordBatch.from_arrays([*ends, pa.array(found)], names=["a", "b", "similarity"]).filter(
-                    pa.array(found >= worth_knowing(similarity)))
+            found = weighted_jaccard(batch.column("_left"), batch.column("_right"))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found)], names=["a", "b", "similarity"]).filter(
+                pa.array(found >= worth_knowing(similarity)))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        left = known.select(F.col("doc_id").alias("a"), F.col("text").alias("_left"))
-        right = known.select(F.col("doc_id").alias("b"), F.col("text").alias("_right"))
+        left = known.select(F.col("doc_id").alias("a"), F.col("runs").alias("_left"))
+        right = known.select(F.col("doc_id").alias("b"), F.col("runs").alias("_right"))
         return pairs.join(left, "a").join(right, "b").select("a", "b", "_left", "_right").mapInArrow(
             compare, "a long, b long, similarity double")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftershock.llm.components import connected_components
@@ -25,8 +25,10 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
     ``node, component``, as `connected_components` returns them.
 
     ``members`` has distinct rows (bucket, id, spare) of `shared_buckets`;
-    ``compare`` takes distinct pairs (a, b) with a < b and returns them with
-    their Jaccard ``similarity``; it may leave out those under `worth_knowing`.
+    ``compare`` takes distinct pairs (id, centre) and returns them with their
+    Jaccard ``similarity``; it may leave out those under `worth_knowing`. Many
+    pairs share a centre, so it should join the centre's data first: rows sorted
+    by centre compress well on their way to the next join.
     ``spare`` holds four further 16-bit minima of the row's signature.
 
     The first round compares every member of a bucket with the smallest one.
@@ -50,7 +52,7 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
 
     def connect() -> DataFrame:
         """The classes so far, joined by the links of the rounds since."""
-        edges = [scored.filter(F.col("similarity") >= similarity).select("a", "b") for _, scored in rounds[joined:]]
+        edges = [scored.filter(F.col("similarity") >= similarity).select(F.col("id").alias("a"), F.col("centre").alias("b")) for _, scored in rounds[joined:]]
         if classes is not None:
             edges.append(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
         return persist_table(connected_components(reduce(DataFrame.unionByName, edges)), "classes")
@@ -58,17 +60,16 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
     while not open_rows.isEmpty():
         turn = len(rounds)
         slot = F.pmod(F.xxhash64("id", "bucket"), F.lit(CENTRES << min(turn - 1, 20) if turn else 1))
-        centres = open_rows.filter("not linked").groupBy("bucket", slot.alias("_slot")).agg(F.min("id").alias("_to"))
-        pairs = persist_table(open_rows.join(centres.select("bucket", "_to"), "bucket")
-                              .select("*", *_ends("id", "_to")).filter("id <> _to"), "pairs")
-        scored = persist_table(compare(pairs.select("a", "b").distinct()).select("a", "b", "similarity"), "links")
+        centres = open_rows.filter("not linked").groupBy("bucket", slot.alias("_slot")).agg(F.min("id").alias("centre"))
+        pairs = persist_table(open_rows.join(centres.select("bucket", "centre"), "bucket").filter("id <> centre"), "pairs")
+        scored = persist_table(compare(pairs.select("id", "centre").distinct()).select("id", "centre", "similarity"), "links")
         rounds.append((pairs, scored))
         part = F.shiftrightunsigned("spare", 16 * turn).bitwiseAND(F.lit(0xFFFF))
         split = F.xxhash64("bucket", part) if turn < 4 else F.col("bucket")
         similar = F.coalesce(F.col("similarity") >= similarity, F.lit(False))
-        marked = (pairs.join(scored, ["a", "b"], "left")
+        marked = (pairs.join(scored, ["id", "centre"], "left")
                   .groupBy("bucket", "id", "spare").agg(F.max(F.col("linked") | similar).alias("linked"))
-                  .join(centres.select("bucket", F.col("_to").alias("id")), ["bucket", "id"], "left_anti")
+                  .join(centres.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti")
                   .select(split.alias("bucket"), "id", "spare", "linked"))
         unlinked = (marked.groupBy("bucket").agg(F.count("*").alias("_n"), F.min("linked").alias("_all"))
                     .filter("_n > 1 and not _all").select("bucket"))
@@ -86,23 +87,19 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
 
     def missed(pairs: DataFrame, scored: DataFrame) -> DataFrame:
         """Pairs of a row and the rows similar to a centre of another class that is not far from it."""
-        outside = (pairs.join(scored.filter(F.col("similarity") < similarity), ["a", "b"]).select("bucket", "_to", F.col("id").alias("_row"))
+        outside = (pairs.join(scored.filter(F.col("similarity") < similarity), ["id", "centre"]).select("bucket", "centre", F.col("id").alias("_row"))
                    .join(classes.select(F.col("node").alias("_row"), F.col("component").alias("_class")), "_row")
-                   .join(classes.select(F.col("node").alias("_to"), "component"), "_to").filter("_class <> component"))
-        around = pairs.join(scored.filter(F.col("similarity") >= similarity), ["a", "b"]).select("bucket", "_to", "id")
-        return outside.join(around, ["bucket", "_to"]).select(*_ends("id", "_row"))
+                   .join(classes.select(F.col("node").alias("centre"), "component"), "centre").filter("_class <> component"))
+        around = pairs.join(scored.filter(F.col("similarity") >= similarity), ["id", "centre"]).select("bucket", "centre", "id")
+        return outside.join(around, ["bucket", "centre"]).select(F.least("id", "_row").alias("id"), F.greatest("id", "_row").alias("centre"))
 
     rest = persist_table(reduce(DataFrame.unionByName, [missed(*r) for r in rounds]).distinct(), "pairs")
     if rest.isEmpty():
         return classes
-    bridges = compare(rest).filter(F.col("similarity") >= similarity).select("a", "b")
+    bridges = compare(rest).filter(F.col("similarity") >= similarity).select(F.col("id").alias("a"), F.col("centre").alias("b"))
     return connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(bridges))
 
 
 def worth_knowing(similarity: float) -> float:
     """The least similarity of two sets that are both this similar to a third."""
     return 2 * similarity - 1 - 1e-9
-
-
-def _ends(one: str, other: str) -> tuple[Column, Column]:
-    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")

@@ -63,9 +63,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = F.size(F.array_intersect("_left", "_right"))
-        return (pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("_left")), "a")
-                .join(sets.select(F.col("key").alias("b"), F.col("set").alias("_right")), "b")
-                .select("a", "b", (both / (F.size("_left") + F.size("_right") - both)).alias("similarity"))
+        return (pairs.join(sets.select(F.col("key").alias("centre"), F.col("set").alias("_left")), "centre")
+                .join(sets.select(F.col("key").alias("id"), F.col("set").alias("_right")), "id")
+                .select("id", "centre", (both / (F.size("_left") + F.size("_right") - both)).alias("similarity"))
                 .filter(F.col("similarity") >= worth_knowing(similarity)))
 
     classes = link_buckets(members, verify, similarity).select(F.col("node").alias("key"), F.col("component").alias("class"))

@@ -113,7 +113,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
     texts of at least ``similarity``; ``copies`` counts the rows with the same
     words. Texts with equal words are merged first and count as one in the
     search. Candidates share a band of the signature and are confirmed by their
-    exact similarity over whole texts. Texts without words (null, empty, white
+    similarity over whole texts, counted on 32-bit hashes of their runs. Texts without words (null, empty, white
     space) are copies of each other. An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -142,22 +142,22 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
                 runs, first = weighted_shingles(texts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(low, high - low),
-                     pa.ListArray.from_arrays(first.astype(np.int32), pa.array(runs.view(np.int64)))], names=["doc_id", "runs"])
+                     pa.ListArray.from_arrays(first.astype(np.int32), pa.array((runs >> np.uint64(32)).astype(np.uint32).view(np.int32)))], names=["doc_id", "runs"])
 
     known = persist_table(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                          .mapInArrow(gather, "doc_id long, runs array<long>").dropDuplicates(["doc_id"]), "candidate-shingles")
+                          .mapInArrow(gather, "doc_id long, runs array<int>").dropDuplicates(["doc_id"]), "candidate-shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = weighted_jaccard(batch.column("_left"), batch.column("_right"))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found)], names=["a", "b", "similarity"]).filter(
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("centre"), pa.array(found)], names=["id", "centre", "similarity"]).filter(
                 pa.array(found >= worth_knowing(similarity)))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        left = known.select(F.col("doc_id").alias("a"), F.col("runs").alias("_left"))
-        right = known.select(F.col("doc_id").alias("b"), F.col("runs").alias("_right"))
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "_left", "_right").mapInArrow(
-            compare, "a long, b long, similarity double")
+        left = known.select(F.col("doc_id").alias("centre"), F.col("runs").alias("_left"))
+        right = known.select(F.col("doc_id").alias("id"), F.col("runs").alias("_right"))
+        return pairs.join(left, "centre").join(right, "id").select("id", "centre", "_left", "_right").mapInArrow(
+            compare, "id long, centre long, similarity double")
 
     classes = link_buckets(members, verify, similarity)
     texts = texts.join(classes, F.col("id") == F.col("node"), "left").select(

@@ -61,8 +61,8 @@ def test_bucket_classes_match_all_pairs(spark, monkeypatch):
 
     def compare(pairs):
         both = F.greatest(F.lit(0), 100 - F.abs(F.col("p") - F.col("q")))
-        return (pairs.join(rows.toDF("a", "p"), "a").join(rows.toDF("b", "q"), "b")
-                .select("a", "b", (both / (200 - both)).alias("similarity")))
+        return (pairs.join(rows.toDF("id", "p"), "id").join(rows.toDF("centre", "q"), "centre")
+                .select("id", "centre", (both / (200 - both)).alias("similarity")))
 
     found = link_buckets(rows.select(F.lit(1).cast("long").alias("bucket"), "id", F.lit(0).cast("long").alias("spare")), compare, 0.8)
     got = {r.node: r.component for r in found.collect()}

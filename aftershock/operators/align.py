@@ -41,3 +41,22 @@ def join_month_end(monthly: DataFrame, daily: DataFrame, keys: Sequence[str],
 def assemble_panel(base: DataFrame, frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     """Fold left joins onto ``base``; each frame has one row per ``on`` key."""
     return reduce(lambda acc, f: acc.join(f, list(on), "left"), frames, base)
+
+
+def complete_series(rows: DataFrame, keys: Sequence[str], date: str, start: str, end: str,
+                    step: str = "day") -> DataFrame:
+    """The distinct rows of every series, and a row of NULLs for each day (or
+    month) from ``start`` to ``end`` on which a series has none.
+
+    Rows without a date only name a series. Each series is gathered once, so
+    the input is read and shuffled once, and windows over ``keys`` need no
+    further shuffle. Use it on series whose length the calendar bounds.
+    """
+    values = [f for f in rows.schema.fields if f.name not in (*keys, date)]
+    found = rows.groupBy(*keys).agg(F.collect_set(F.struct(date, *[f.name for f in values])).alias("_rows"))
+    dated = F.filter("_rows", lambda row: row[date].isNotNull())
+    calendar = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"), F.expr(f"interval 1 {step}"))
+    missing = F.array_except(calendar, F.transform(dated, lambda row: row[date]))
+    blank = F.transform(missing, lambda day: F.struct(
+        day.alias(date), *[F.lit(None).cast(f.dataType).alias(f.name) for f in values]))
+    return found.select(*keys, F.inline(F.concat(dated, blank)))

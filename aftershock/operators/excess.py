@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftershock.functions.arithmetic import pscore
@@ -37,6 +37,15 @@ def seasonal_baseline(df: DataFrame, keys: Sequence[str], date: str, cols: dict[
     return hist.groupBy(*keys, *slots).agg(*[F.avg(src).cast("double").alias(out) for src, out in cols.items()])
 
 
+def same_slot_mean(value: str, keys: Sequence[str], date: str, first_year: int, stop_year: int,
+                   slot: str = "day") -> Column:
+    """The same mean as `seasonal_baseline`, as a column of the series itself:
+    no second read and no join. NULL without history."""
+    slots = [F.month(date)] + ([F.dayofmonth(date)] if slot == "day" else [])
+    past = F.when((F.year(date) >= first_year) & (F.year(date) < stop_year), F.col(value))
+    return F.avg(past).over(Window.partitionBy(*keys, *slots)).cast("double")
+
+
 def attach_seasonal_baseline(df: DataFrame, baseline: DataFrame, keys: Sequence[str], date: str,
                              slot: str = "day", how: str = "left") -> DataFrame:
     """Join a seasonal baseline onto rows by key and calendar slot.

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aftershock.functions.dates import parse_date
+from aftershock.functions.dates import month_start, parse_date
 from aftershock.functions.text import whole_number
 from aftershock.operators.align import join_month_end
 from aftershock.operators.periods import monthly_sum, preview
@@ -126,6 +126,33 @@ def month_end_rows(clean: DataFrame, start: str = "2020-02-01", end: str = "2020
                           ["cum_case_count", "cum_hosp_count", "cum_death_count"])
 
 
+def reporting_triangle(raw: DataFrame) -> DataFrame:
+    """Each month's days and counts as they were known at every later month end
+    (``as_of``), up to the last publication of the feed.
+
+    Each version adds its difference from the version before it, in the month it
+    was published. Those differences are summed by month and publication month, and
+    their running totals are what was known.
+    """
+    counts = {"case_count": "cases", "hosp_count": "hospitalizations", "death_count": "deaths"}
+    versions = epidemic_versions(raw, districts=False).where("date is not null and published_at is not null")
+    versions = latest_versions(versions.withColumn("as_of", F.last_day("published_at")), ("jurisdiction", "date", "as_of"))
+    earlier = Window.partitionBy("jurisdiction", "date").orderBy("as_of")
+    changes = versions.select("jurisdiction", month_start("date").alias("month"), "as_of",
+                              F.when(F.row_number().over(earlier) == 1, 1).otherwise(0).alias("days"),
+                              *[(F.coalesce(c, F.lit(0)) - F.coalesce(F.lag(c).over(earlier), F.lit(0))).alias(out)
+                                for c, out in counts.items()])
+    totals = ["days", *counts.values()]
+    changes = persist_table(changes.groupBy("jurisdiction", "month", "as_of").agg(*[F.sum(c).alias(c) for c in totals]),
+                            "reporting-changes")
+    last = changes.agg(F.max("as_of")).scalar()
+    known = Window.partitionBy("jurisdiction", "month").orderBy("as_of")
+    until = F.coalesce(F.lead("as_of").over(known), F.add_months(last, 1))
+    spans = changes.select("jurisdiction", "month", "as_of", until.alias("_until"), *[F.sum(c).over(known).alias(c) for c in totals])
+    months = F.sequence(F.trunc("as_of", "month"), F.add_months(F.trunc("_until", "month"), -1), F.expr("interval 1 month"))
+    return spans.withColumn("as_of", F.explode(months)).select("jurisdiction", "month", F.last_day("as_of").alias("as_of"), *totals)
+
+
 def clean_epidemic_feed(raw: DataFrame, purpose: str = "epidemic_daily_clean") -> tuple[DataFrame, int]:
     """Write the cleaned daily series as a table in the shared folder and
     return it (read back) with the number of feed rows dropped because their
@@ -152,6 +179,10 @@ def run_month_end_rows(spark: SparkSession, source: str) -> DataFrame:
     return month_end_rows(epidemic_daily_clean(Extracts(spark, source).table("epidemic_daily"), districts=False))
 
 
+def run_epidemic_reporting_triangle(spark: SparkSession, source: str) -> DataFrame:
+    return reporting_triangle(Extracts(spark, source).table("epidemic_daily"))
+
+
 def run_preview_rows(spark: SparkSession, source: str) -> DataFrame:
     clean = epidemic_daily_clean(Extracts(spark, source).table("epidemic_daily"), districts=False)
     return preview(clean.select("date", "jurisdiction", "case_count", "cum_case_count"), 10,

@@ -12,6 +12,7 @@ from aftershock.functions.text import whole_number
 from aftershock.operators.excess import trailing_pscore
 from aftershock.operators.periods import filter_period, monthly_sum
 from aftershock.plans.epidemic import epidemic_daily_clean
+from aftershock.session import persist_table
 from aftershock.sources.extracts import Extracts, normalize_headers
 
 CHILD_PLAN_PATTERN = "yyyy/M/d"
@@ -107,6 +108,24 @@ def bed_scores(raw: DataFrame, clean: DataFrame, scale: float = 100.0) -> DataFr
     }, scale=scale)
 
 
+def bed_facility_gaps(raw: DataFrame) -> DataFrame:
+    """Per facility and month: weekly reports ``expected``, ``reported`` and
+    ``missing``, from the facility's first report to the last week in which any
+    facility reported. A week counts for the month of its Friday; blank counts
+    are a report, and resubmissions count once."""
+    rows = normalize_headers(raw).select("jurisdiction", F.col("Facility_ID").cast("bigint").alias("facility_id"),
+                                         parse_date("CENSUS_DATE", MONTH_PATTERN).alias("date"))
+    friday = F.date_add(F.trunc("date", "week"), 4)
+    found = persist_table(rows.where(F.col("date").isNotNull()).groupBy("jurisdiction", "facility_id")
+                          .agg(F.collect_set(friday).alias("weeks")), "facility-weeks")
+    last = found.agg(F.max(F.array_max("weeks"))).scalar()
+    weeks = found.select("jurisdiction", "facility_id", "weeks", F.explode(
+        F.sequence(F.array_min("weeks"), last, F.expr("interval 7 days"))).alias("week"))
+    return weeks.groupBy("jurisdiction", "facility_id", month_start("week").alias("month")).agg(
+        F.count("*").alias("expected"), F.count_if(F.array_contains("weeks", F.col("week"))).alias("reported")).withColumn(
+        "missing", F.col("expected") - F.col("reported"))
+
+
 BED_REPORT_COLUMNS = ["nursing_pscore", "adult_day_pscore", "nursing_hosp_pscore", "adult_day_hosp_pscore",
                       "pediatric_hosp_pscore", "tbi_hosp_pscore", "ventilator_hosp_pscore",
                       "pediatric_per_hosp", "tbi_per_hosp", "nursing_per_hosp"]
@@ -153,6 +172,10 @@ def run_bed_availability_excess(spark: SparkSession, source: str) -> DataFrame:
     return bed_availability_excess(ex.table("bed_census"), epidemic_daily_clean(ex.table("epidemic_daily"), districts=False))
 
 
+def run_bed_facility_gaps(spark: SparkSession, source: str) -> DataFrame:
+    return bed_facility_gaps(_ex(spark, source).table("bed_census"))
+
+
 def run_monthly_mean(spark: SparkSession, source: str) -> DataFrame:
     return bed_monthly(_ex(spark, source).table("bed_census"))
 

@@ -8,22 +8,23 @@ jurisdiction is spread over its ids before anything is counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aftershock.functions.arithmetic import pscore
-from aftershock.functions.dates import parse_date
+from aftershock.functions.dates import month_start, parse_date
 from aftershock.functions.text import strip_space
-from aftershock.operators.excess import attach_seasonal_baseline, seasonal_baseline, trailing_pscore
+from aftershock.operators.align import complete_series
+from aftershock.operators.excess import same_slot_mean, trailing_pscore
 from aftershock.operators.periods import (approx_monthly_distinct, filter_cutoff, filter_period,
                                           monthly_distinct)
 from aftershock.operators.windows import running_total, trailing_mean
 from aftershock.plans.epidemic import epidemic_daily_clean
 from aftershock.plans.health import monthly_cases
-from aftershock.sources.calendar import calendar_spine
 from aftershock.sources.extracts import Extracts
 
 DATE_PATTERN = "MM/dd/yyyy"
+AGE_GROUPS = ["<18", "18-24", "25-44", "45-64", "65+"]
 ARREST_COLUMNS = ["ARREST_KEY", "jurisdiction", "ARREST_BORO", "ARREST_PRECINCT", "OFNS_DESC", "LAW_CAT_CD",
                   "AGE_GROUP", "PERP_SEX", "X_COORD_CD", "Y_COORD_CD"]
 
@@ -84,6 +85,19 @@ def keyed_arrest_excess(raw: DataFrame, key: str, key_expr, start: str = "2019-0
     return filter_period(scored, "month", start, end).select("jurisdiction", key, "month", "arrests", "pscore")
 
 
+def arrest_age_mix_excess(raw: DataFrame, start: str = "2019-09-01", end: str = "2020-11-01") -> DataFrame:
+    """Monthly distinct arrests per jurisdiction and age group, their share of
+    the jurisdiction's arrests and the percent excess over the group's trailing
+    49-month mean. Ages other than `AGE_GROUPS` count as UNKNOWN."""
+    age = strip_space("AGE_GROUP")
+    rows = raw.withColumn("age_group", F.when(age.isin(AGE_GROUPS), age).otherwise("UNKNOWN"))
+    scored = trailing_pscore(monthly_arrests(rows, keys=("jurisdiction", "age_group")), ["jurisdiction", "age_group"],
+                             "month", {"arrests": "pscore"})
+    everyone = F.sum("arrests").over(Window.partitionBy("jurisdiction", "month"))
+    return filter_period(scored, "month", start, end).select(
+        "jurisdiction", "age_group", "month", "arrests", (F.col("arrests") / everyone).alias("share"), "pscore")
+
+
 def arrest_trailing_pscore(raw: DataFrame) -> DataFrame:
     """Monthly distinct arrests per jurisdiction with the percent excess over
     the trailing 49-row mean, whole history."""
@@ -105,12 +119,11 @@ def same_month_arrest_pscore(raw: DataFrame, start: str = "2020-01-01", end: str
                              base_years=(2010, 2020)) -> DataFrame:
     """Each month's distinct arrests against the mean count of the same
     calendar month in the base years (months without arrests absent)."""
-    monthly = monthly_arrests(raw)
-    base = seasonal_baseline(monthly, ["jurisdiction"], "month", {"arrests": "baseline"}, *base_years, slot="month")
-    months = calendar_spine(raw.select("jurisdiction"), start, end, step="month", date_col="month")
-    rows = months.join(monthly.withColumnRenamed("arrests", "value"), ["jurisdiction", "month"], "left")
-    rows = attach_seasonal_baseline(rows, base, ["jurisdiction"], "month", slot="month")
-    return rows.select("jurisdiction", "month", "value", "baseline", pscore("value", "baseline").alias("pscore"))
+    counts = arrest_rows(raw).groupBy("jurisdiction", month_start("date").alias("month")).agg(
+        F.count_distinct("ARREST_KEY").alias("value"))
+    rows = complete_series(counts, ["jurisdiction"], "month", start, end, step="month")
+    rows = rows.withColumn("baseline", same_slot_mean("value", ["jurisdiction"], "month", *base_years, slot="month"))
+    return filter_period(rows, "month", start, end).select("jurisdiction", "month", "value", "baseline", pscore("value", "baseline").alias("pscore"))
 
 
 def merged_arrests(raw: DataFrame, current: str = "year_to_date") -> DataFrame:
@@ -183,6 +196,10 @@ def run_offense_excess_monthly(spark: SparkSession, source: str) -> DataFrame:
                                F.upper(strip_space("OFNS_DESC")))
 
 
+def run_arrest_age_mix_excess(spark: SparkSession, source: str) -> DataFrame:
+    return arrest_age_mix_excess(_ex(spark, source).table("arrests"))
+
+
 def run_arrest_excess_by_law_category(spark: SparkSession, source: str) -> DataFrame:
     """Monthly distinct arrests per jurisdiction and law category (felony,
     misdemeanour, violation, infraction) with the percent excess over the

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from aftershock.functions.arithmetic import pscore, row_total
 from aftershock.functions.dates import is_month_end, month_start, parse_date
 from aftershock.functions.text import canonical_label, null_sentinel, whole_number
-from aftershock.operators.align import align_to_calendar
-from aftershock.operators.excess import attach_seasonal_baseline, seasonal_baseline
+from aftershock.operators.align import align_to_calendar, complete_series
+from aftershock.operators.excess import same_slot_mean, seasonal_baseline
 from aftershock.operators.periods import filter_period, filter_study_months
 from aftershock.operators.windows import (expanding_mean, fill_expanding_mean, fill_lagged_mean,
                                           lagged_mean, running_total)
@@ -35,6 +35,13 @@ CENSUS = {
     "children": "Total_Children_in_Shelter",
     "total": "Total_Individuals_in_Shelter",
 }
+# Household types of the daily census.
+HOUSEHOLDS = [
+    "Single_Adult_Men_in_Shelter",
+    "Single_Adult_Women_in_Shelter",
+    "Families_with_Children_in_Shelter",
+    "Adult_Families_in_Shelter",
+]
 # The seven shelter types of the by-district census.
 SHELTER_TYPES = [
     "Adult_Family_Commercial_Hotel",
@@ -50,9 +57,13 @@ SHELTER_TYPES = [
 def shelter_census(raw: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
     """(jurisdiction, date, adults, children, total): distinct census rows with
     whole-number counts ('null', blank or junk give NULL); unparsed dates dropped."""
-    rows = raw.select("jurisdiction", parse_date("Date_of_Census", pattern).alias("date"),
+    return census_rows(raw, pattern).where(F.col("date").isNotNull()).distinct()
+
+
+def census_rows(raw: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
+    """The typed census as stored: repeats kept, an unparsed date NULL."""
+    return raw.select("jurisdiction", parse_date("Date_of_Census", pattern).alias("date"),
                       *[whole_number(src).alias(out) for out, src in CENSUS.items()])
-    return rows.where(F.col("date").isNotNull()).distinct()
 
 
 def census_calendar(raw: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
@@ -72,15 +83,13 @@ def shelter_excess_daily(shelter: DataFrame, clean: DataFrame, start: str = "202
     adults, children and total the same-day baseline (``*_avg``), the value
     filled from the ``lag`` days before (``*_cvd``) and their p-score.
 
-    Only the days the fill can reach are put on the calendar; the baseline
-    comes from the unfilled census rows of the base years.
+    Only the days the fill can reach are completed; the baseline comes from
+    the unfilled census rows of the base years.
     """
-    census = shelter_census(shelter)
-    spine = calendar_spine(shelter.select("jurisdiction"), _minus_days(start, lag), end)
-    series = align_to_calendar(spine, census, ["jurisdiction", "date"])
+    series = complete_series(census_rows(shelter), ["jurisdiction"], "date", _minus_days(start, lag), end)
     filled = fill_lagged_mean(series, ["jurisdiction"], "date", {m: f"{m}_cvd" for m in CENSUS}, n=lag)
-    base = seasonal_baseline(census, ["jurisdiction"], "date", {m: f"{m}_avg" for m in CENSUS}, *base_years)
-    scored = attach_seasonal_baseline(filter_period(filled, "date", start, end), base, ["jurisdiction"], "date")
+    based = filled.withColumns({f"{m}_avg": same_slot_mean(m, ["jurisdiction"], "date", *base_years) for m in CENSUS})
+    scored = filter_period(based, "date", start, end)
     scored = scored.withColumns({f"{m}_pscore": pscore(f"{m}_cvd", f"{m}_avg") for m in CENSUS})
     epi = clean.select("jurisdiction", "date", "case_count", "cum_case_count", "hosp_count", "cum_hosp_count",
                        "death_count", "death_count_prob", "cum_death_count")
@@ -94,8 +103,7 @@ def shelter_excess_daily(shelter: DataFrame, clean: DataFrame, start: str = "202
 def fill_report(shelter: DataFrame, start: str = "2020-02-01", end: str = "2020-11-22", lag: int = 8) -> DataFrame:
     """Per jurisdiction and measure: days observed, filled and still missing
     in [start, end] under the ``lag``-day fill."""
-    spine = calendar_spine(shelter.select("jurisdiction"), _minus_days(start, lag), end)
-    series = align_to_calendar(spine, shelter_census(shelter), ["jurisdiction", "date"])
+    series = complete_series(census_rows(shelter), ["jurisdiction"], "date", _minus_days(start, lag), end)
     filled = filter_period(fill_lagged_mean(series, ["jurisdiction"], "date", {m: f"{m}_cvd" for m in CENSUS},
                                             n=lag), "date", start, end)
     cells = [F.struct(F.lit(m).alias("measure"), F.col(m).isNotNull().alias("obs"),
@@ -111,12 +119,10 @@ def same_day_pscore(shelter: DataFrame, start: str = "2020-01-01", end: str = "2
                     base_years=(2014, 2020), lag: int = 8, measure: str = "total") -> DataFrame:
     """Each day's filled value against the mean of the same calendar day in the
     base years; days without history keep a NULL baseline."""
-    census = shelter_census(shelter)
-    spine = calendar_spine(shelter.select("jurisdiction"), _minus_days(start, lag), end)
-    series = align_to_calendar(spine, census, ["jurisdiction", "date"])
+    series = complete_series(census_rows(shelter), ["jurisdiction"], "date", _minus_days(start, lag), end)
     filled = fill_lagged_mean(series, ["jurisdiction"], "date", {measure: "filled"}, n=lag)
-    base = seasonal_baseline(census, ["jurisdiction"], "date", {measure: "baseline"}, *base_years)
-    out = attach_seasonal_baseline(filter_period(filled, "date", start, end), base, ["jurisdiction"], "date")
+    based = filled.withColumn("baseline", same_slot_mean(measure, ["jurisdiction"], "date", *base_years))
+    out = filter_period(based, "date", start, end)
     return out.select("jurisdiction", "date", "filled", "baseline", pscore("filled", "baseline").alias("pscore"))
 
 
@@ -144,22 +150,33 @@ def shelter_excess_by_area(area: DataFrame, clean: DataFrame, start: str = "2020
     counts with running totals, the same-day baseline of the base years, the
     population filled with the mean of all earlier days, and its p-score."""
     keys = ["jurisdiction", "district"]
-    pops = district_population(area)
-    spine = calendar_spine(pops.select(*keys), AREA_START, AREA_END)
-    series = align_to_calendar(spine, pops, [*keys, "date"])
+    series = complete_series(district_population(area), keys, "date", AREA_START, AREA_END)
+    series = series.withColumn("baseline", same_slot_mean("population", keys, "date", *base_years))
     epi = district_daily(clean)
     series = series.join(epi, [*keys, "date"], "left").withColumns(
         {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("case_count", "hosp_count", "death_count")})
     series = running_total(series, keys, "date", {"cum_case_count": "case_count", "cum_hosp_count": "hosp_count",
                                                  "cum_death_count": "death_count"})
     series = fill_expanding_mean(series, keys, "date", {"population": "value"})
-    base = seasonal_baseline(pops, keys, "date", {"population": "baseline"}, *base_years)
-    ends = filter_period(series.where(is_month_end("date")), "date", start, end)
-    out = attach_seasonal_baseline(ends, base, keys, "date")
+    out = filter_period(series.where(is_month_end("date")), "date", start, end)
     return out.select(*keys, "date", "case_count", "cum_case_count", "hosp_count", "cum_hosp_count",
                       "death_count", "cum_death_count", "baseline", "value", pscore("value", "baseline").alias("pscore"))
 
 
+def shelter_family_mix(shelter: DataFrame) -> DataFrame:
+    """Per jurisdiction and month: the mean number of families with children and
+    of all sheltered households over the ``days`` that report every household
+    type, and the families' share. A single adult is a household. Months whose
+    days all lack a type keep their row, with 0 days."""
+    types = {c: whole_number(c).alias(c) for c in HOUSEHOLDS}
+    days = shelter.select("jurisdiction", parse_date("Date_of_Census", DATE_PATTERN).alias("date"), *types.values())
+    days = days.where(F.col("date").isNotNull()).distinct().withColumn("households", row_total(HOUSEHOLDS))
+    families = F.when(F.col("households").isNotNull(), F.col("Families_with_Children_in_Shelter"))
+    monthly = days.groupBy("jurisdiction", month_start("date").alias("month")).agg(
+        F.count("households").alias("days"), F.avg(families).alias("families"), F.avg("households").alias("households"))
+    return monthly.withColumn("share", F.try_divide("families", "households"))
+
+
 def gap_report(shelter: DataFrame, area: DataFrame) -> DataFrame:
     """Runs of missing days inside each series' own span: one row per run
     with first and last missing day and its length."""
@@ -236,6 +253,11 @@ def run_fill_lagged_mean(spark: SparkSession, source: str) -> DataFrame:
         .select("jurisdiction", "date", "adults", "filled")
 
 
+def run_shelter_family_mix(spark: SparkSession, source: str) -> DataFrame:
+    (shelter,) = _tables(spark, source, "shelter_daily")
+    return shelter_family_mix(shelter)
+
+
 def run_fill_report(spark: SparkSession, source: str) -> DataFrame:
     (shelter,) = _tables(spark, source, "shelter_daily")
     return fill_report(shelter)

@@ -46,3 +46,11 @@ def test_citywide_reports_do_not_read_district_counts(spark, sf0001):
 def scans(plan: str) -> list[list[str]]:
     """Column names read by each Parquet scan of a plan."""
     return [[c.split("#")[0] for c in cols.split(",")] for cols in re.findall(r"FileScan parquet \[([^\]]*)\]", plan)]
+
+
+@pytest.mark.parametrize("run, column", [
+    (shelter.run_shelter_excess_daily, "Date_of_Census"), (shelter.run_same_day_pscore, "Date_of_Census"),
+    (shelter.run_fill_report, "Date_of_Census"), (shelter.run_shelter_excess_by_area, "Report_Date"),
+    (public_safety.run_same_month_pscore, "ARREST_DATE")])
+def test_reports_read_their_extract_once(spark, sf0001, run, column):
+    assert len([cols for cols in scans(plan_text(run(spark, sf0001))) if column in cols]) == 1

@@ -31,7 +31,7 @@ def runner(name: str):
 
 def duck_rows(sql: str, source: str) -> list[tuple]:
     con = duckdb.connect()
-    for table in EXTRACTS:
+    for table in (*EXTRACTS, "household_survey"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{source}/{table}.parquet')")
     return con.execute(sql).fetchall()
 

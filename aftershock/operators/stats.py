@@ -220,12 +220,13 @@ def residual_diagnostics(resid: DataFrame, design: DataFrame, keys: Sequence[str
 
 def regression_band(fit: DataFrame, keys: Sequence[str], points: int = 100) -> DataFrame:
     """Fitted line and 95% confidence band on an evenly spaced grid of
-    ``points`` x values from the minimum to the maximum of the predictor."""
+    ``points`` x values from the minimum to the maximum of the predictor; all
+    NULL where no line could be fitted."""
     grid = fit.select(*keys, "slope", "intercept", "s2", "n", "xbar", "sxx", "tcrit", "xmin", "xmax",
                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     step = (F.col("xmax") - F.col("xmin")) / F.lit(points - 1)
     x = F.when(F.col("point") == points - 1, F.col("xmax")).otherwise(F.col("xmin") + step * F.col("point"))
-    grid = grid.withColumn("x", x.cast("double"))
+    grid = grid.withColumn("x", F.when(F.col("slope").isNotNull(), x.cast("double")))
     fitv = F.col("intercept") + F.col("slope") * F.col("x")
     half = F.col("tcrit") * F.sqrt(F.col("s2") * (F.lit(1.0) / F.col("n") +
                                                   (F.col("x") - F.col("xbar")) ** 2 / F.col("sxx")))

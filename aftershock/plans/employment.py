@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from aftershock.functions.arithmetic import pscore
 from aftershock.functions.dates import date_from_parts
 from aftershock.functions.text import identifier_label
-from aftershock.operators.align import join_month_end
-from aftershock.operators.excess import attach_seasonal_baseline, seasonal_baseline
-from aftershock.operators.periods import pivot_wide
+from aftershock.operators.align import complete_series, join_month_end
+from aftershock.operators.excess import same_slot_mean
+from aftershock.operators.periods import filter_period, pivot_wide
 from aftershock.plans.epidemic import epidemic_daily_clean
-from aftershock.sources.calendar import calendar_spine
 from aftershock.sources.extracts import Extracts
+from aftershock.sources.sinks import written_report
 
 # The twelve scored industries, as published.
 SCORED_INDUSTRIES = [
@@ -53,14 +53,16 @@ def label(name: str) -> str:
     return name.replace(" ", "_").replace(",", "")
 
 
-def employment_values(raw: DataFrame) -> DataFrame:
+def employment_values(raw: DataFrame, undated: bool = False) -> DataFrame:
     """(jurisdiction, industry label, month, value): the mean of EMPLOYMENT over
     every row (revision) of the month, a NULL employment counting as 0.
-    Months outside 1-12 (annual averages) are dropped."""
+    Months outside 1-12 (annual averages) are dropped, or with ``undated`` kept
+    as a NULL month, so that every jurisdiction has a row."""
     rows = raw.select("jurisdiction", identifier_label("INDUSTRY").alias("industry"),
                       date_from_parts("REFERENCE_YEAR", "REFERENCE_MONTH").alias("month"),
                       F.coalesce(F.col("EMPLOYMENT").cast("double"), F.lit(0.0)).alias("employment"))
-    rows = rows.where(F.col("month").isNotNull())
+    if not undated:
+        rows = rows.where(F.col("month").isNotNull())
     return rows.groupBy("jurisdiction", "industry", "month").agg(F.avg("employment").alias("value"))
 
 
@@ -70,13 +72,16 @@ def employment_excess(raw: DataFrame, clean: DataFrame, start: str = "2020-02-01
     totals, the same-month baseline of the base years, the value and its
     p-score. Every (jurisdiction, industry, month) gets a row."""
     labels = [label(i) for i in industries]
-    values = employment_values(raw).where(F.col("industry").isin(labels))
-    base = seasonal_baseline(values, ["jurisdiction", "industry"], "month", {"value": "baseline"},
-                             *base_years, slot="month")
-    keys = raw.select("jurisdiction").distinct().withColumn("industry", F.explode(F.array(*[F.lit(x) for x in labels])))
-    months = calendar_spine(keys, start, end, step="month", date_col="date")
-    rows = months.join(values.withColumnRenamed("month", "date"), ["jurisdiction", "industry", "date"], "left")
-    rows = attach_seasonal_baseline(rows, base, ["jurisdiction", "industry"], "date", slot="month")
+    keys = ["jurisdiction", "industry"]
+    # A jurisdiction's months (at most its industries times its calendar) are dealt to the scored industries.
+    months = employment_values(raw, undated=True).groupBy("jurisdiction").agg(
+        F.collect_list(F.struct("industry", F.col("month").alias("date"), "value")).alias("_months"))
+    named = months.select("jurisdiction", "_months", F.explode(F.array(*map(F.lit, labels))).alias("industry"))
+    own = F.filter("_months", lambda row: row["industry"] == F.col("industry"))
+    values = named.select(*keys, F.explode_outer(own).alias("_row")).select(*keys, "_row.date", "_row.value")
+    series = complete_series(values, keys, "date", start, end, step="month")
+    series = series.withColumn("baseline", same_slot_mean("value", keys, "date", *base_years, slot="month"))
+    rows = filter_period(series, "date", start, end)
     rows = join_month_end(rows, clean, ["jurisdiction"], "date", "date",
                           ["cum_case_count", "cum_hosp_count", "cum_death_count"])
     return rows.select("jurisdiction", "industry", "date", "cum_case_count", "cum_hosp_count", "cum_death_count",
@@ -101,11 +106,11 @@ def _load(spark, source):
 
 
 def run_employment_excess(spark: SparkSession, source: str) -> DataFrame:
-    return employment_excess(*_load(spark, source))
+    return written_report(employment_excess(*_load(spark, source)), "employment_excess")
 
 
 def run_employment_excess_wide(spark: SparkSession, source: str) -> DataFrame:
-    return employment_excess_wide(employment_excess(*_load(spark, source)))
+    return written_report(employment_excess_wide(employment_excess(*_load(spark, source))), "employment_excess_wide")
 
 
 def run_pivot_mean(spark: SparkSession, source: str) -> DataFrame:

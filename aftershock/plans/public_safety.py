@@ -8,6 +8,8 @@ jurisdiction is spread over its ids before anything is counted.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ from aftershock.operators.periods import (approx_monthly_distinct, filter_cutoff
 from aftershock.operators.windows import running_total, trailing_mean
 from aftershock.plans.epidemic import epidemic_daily_clean
 from aftershock.plans.health import monthly_cases
+from aftershock.session import persist_table
 from aftershock.sources.extracts import Extracts
 
 DATE_PATTERN = "MM/dd/yyyy"
+log = logging.getLogger(__name__)
 AGE_GROUPS = ["<18", "18-24", "25-44", "45-64", "65+"]
 ARREST_COLUMNS = ["ARREST_KEY", "jurisdiction", "ARREST_BORO", "ARREST_PRECINCT", "OFNS_DESC", "LAW_CAT_CD",
                   "AGE_GROUP", "PERP_SEX", "X_COORD_CD", "Y_COORD_CD"]
@@ -127,20 +131,20 @@ def same_month_arrest_pscore(raw: DataFrame, start: str = "2020-01-01", end: str
 
 
 def merged_arrests(raw: DataFrame, current: str = "year_to_date") -> DataFrame:
-    """One row per ARREST_KEY: the copy from the ``current`` extract replaces
-    any other (the historic one).
+    """One row per ARREST_KEY with the ``extract`` it came from: the copy from
+    the ``current`` extract replaces any other (the historic one).
 
     A grouped ``max`` over (extract rank, row) picks the winner per key with
     map-side combining; applying the same extract again picks the same rows.
     """
     rank = F.when(F.col("extract") == F.lit(current), F.lit(1)).otherwise(F.lit(0))
-    rows = raw.select(rank.alias("rank"), *ARREST_COLUMNS, "ARREST_DATE")
-    cols = [c for c in ARREST_COLUMNS if c != "ARREST_KEY"] + ["ARREST_DATE"]
+    rows = raw.select(rank.alias("rank"), *ARREST_COLUMNS, "ARREST_DATE", "extract")
+    cols = [c for c in ARREST_COLUMNS if c != "ARREST_KEY"] + ["ARREST_DATE", "extract"]
     best = rows.groupBy("ARREST_KEY").agg(F.max(F.struct("rank", *cols)).alias("v"))
     out = best.select("ARREST_KEY", "v.*")
     return out.select("ARREST_KEY", parse_date("ARREST_DATE", DATE_PATTERN).alias("arrest_date"),
                       "jurisdiction", "ARREST_BORO", F.col("ARREST_PRECINCT").cast("int"), "OFNS_DESC", "LAW_CAT_CD",
-                      "AGE_GROUP", "PERP_SEX", F.col("X_COORD_CD").cast("bigint"), F.col("Y_COORD_CD").cast("bigint"))
+                      "AGE_GROUP", "PERP_SEX", F.col("X_COORD_CD").cast("bigint"), F.col("Y_COORD_CD").cast("bigint"), "extract")
 
 
 # ---------------------------------------------------------------- jobs
@@ -228,11 +232,9 @@ def run_distinct_union_extracts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_normalize_dates(spark: SparkSession, source: str) -> DataFrame:
+    """Each spelling of an arrest date with its date and rows; logs how many rows do not parse."""
     raw = _ex(spark, source).table("arrests")
-    return raw.groupBy(F.col("ARREST_DATE").alias("raw")).agg(F.count(F.lit(1)).alias("rows")) \
-        .select("raw", parse_date("raw", DATE_PATTERN).alias("date"), "rows")
-
-
-def unparsed_arrest_rows(raw: DataFrame) -> int:
-    """Number of arrests whose date text does not parse."""
-    return raw.where(parse_date("ARREST_DATE", DATE_PATTERN).isNull()).count()
+    spellings = persist_table(raw.groupBy(F.col("ARREST_DATE").alias("raw")).agg(F.count(F.lit(1)).alias("rows"))
+                              .select("raw", parse_date("raw", DATE_PATTERN).alias("date"), "rows"), "arrest-dates")
+    log.info("arrests: %d rows with unparsed dates", spellings.where("date is null").agg(F.sum("rows")).first()[0] or 0)
+    return spellings

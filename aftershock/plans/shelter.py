@@ -25,6 +25,7 @@ from aftershock.operators.windows import (expanding_mean, fill_expanding_mean, f
 from aftershock.plans.epidemic import DISTRICTS, district_daily, epidemic_daily_clean
 from aftershock.sources.calendar import calendar_spine
 from aftershock.sources.extracts import Extracts
+from aftershock.sources.sinks import written_report
 
 DATE_PATTERN = "MM/dd/yyyy"
 CALENDAR_START, CALENDAR_END = "2013-08-21", "2020-11-23"
@@ -198,12 +199,12 @@ def _tables(spark: SparkSession, source: str, *names: str):
 
 def run_shelter_excess_daily(spark: SparkSession, source: str) -> DataFrame:
     shelter, epi = _tables(spark, source, "shelter_daily", "epidemic_daily")
-    return shelter_excess_daily(shelter, epidemic_daily_clean(epi, districts=False))
+    return written_report(shelter_excess_daily(shelter, epidemic_daily_clean(epi, districts=False)), "shelter_excess_daily")
 
 
 def run_shelter_excess_by_area(spark: SparkSession, source: str) -> DataFrame:
     area, epi = _tables(spark, source, "shelter_by_area", "epidemic_daily")
-    return shelter_excess_by_area(area, epidemic_daily_clean(epi))
+    return written_report(shelter_excess_by_area(area, epidemic_daily_clean(epi)), "shelter_excess_by_area")
 
 
 def run_align_to_calendar(spark: SparkSession, source: str) -> DataFrame:

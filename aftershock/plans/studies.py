@@ -8,6 +8,8 @@ They measure association, not cause. Per jurisdiction, missing cases become
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,18 @@ from aftershock.plans.employment import employment_excess, label
 from aftershock.plans.epidemic import epidemic_daily_clean
 from aftershock.plans.panel import kept_panel
 from aftershock.plans.shelter import shelter_census
+from aftershock.session import persist_table
 from aftershock.sources.calendar import calendar_spine
 from aftershock.sources.extracts import Extracts
 
 KEYS = ["jurisdiction"]
+# The studies of panel columns on monthly cases, with their responses.
+PANEL_STUDIES = {
+    "enrollment_study": ["chip_enrollees", "medicaid_enrollees"],
+    "hardship_study": ["homeless", "employed"],
+    "public_safety_study": ["arrest_count", "shooting_count"],
+    "bed_study": ["nursing_per_hosp", "ventilator_per_hosp"],
+}
 FLAG = "__filled"
 STUDY_COLUMNS = ["jurisdiction", "response", "n", "filled", "slope", "intercept", "slope_se", "intercept_se",
                  "t", "p", "r2", "r"]
@@ -140,27 +150,47 @@ def shelter_study(shelter: DataFrame, clean: DataFrame) -> dict[str, DataFrame]:
             "bands": stats.regression_band(fit, [*KEYS, "response"]), "fit": fit}
 
 
+def fitted_lines(panel: DataFrame, employment: DataFrame, shelter: DataFrame, clean: DataFrame) -> DataFrame:
+    """The fitted line and 95% band of every response of the six studies on
+    cases, 100 points each. Each study's correlations are stored beside its lines.
+    Lines that cannot be fitted have no rows."""
+    studies = {name: simple_study(panel, responses) for name, responses in PANEL_STUDIES.items()}
+    studies["sector_employment_study"] = sector_employment_study(employment, clean)
+    studies["shelter_study"] = shelter_study(shelter, clean)
+    lines = []
+    for name, study in studies.items():
+        tables = stored({part: study[part] for part in ("bands", "correlations")}, name)
+        lines.append(tables["bands"].where("lower is not null").select(
+            "jurisdiction", F.lit(name).alias("study"), "response", "point", "x", "fit", "lower", "upper"))
+    return reduce(DataFrame.unionByName, lines)
+
+
+def stored(study: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
+    """A study's tables, written to the shared folder and read back."""
+    return {part: persist_table(table, f"{name}-{part}") for part, table in study.items()}
+
+
 # ---------------------------------------------------------------- jobs
 
 
 def run_enrollment_study(spark: SparkSession, source: str) -> DataFrame:
-    return simple_study(kept_panel(spark, source), ["chip_enrollees", "medicaid_enrollees"])["fit"]
+    return stored(simple_study(kept_panel(spark, source), PANEL_STUDIES["enrollment_study"]), "enrollment_study")["fit"]
 
 
 def run_hardship_study(spark: SparkSession, source: str) -> DataFrame:
-    return simple_study(kept_panel(spark, source), ["homeless", "employed"])["fit"]
+    return stored(simple_study(kept_panel(spark, source), PANEL_STUDIES["hardship_study"]), "hardship_study")["fit"]
 
 
 def run_public_safety_study(spark: SparkSession, source: str) -> DataFrame:
-    return simple_study(kept_panel(spark, source), ["arrest_count", "shooting_count"])["fit"]
+    return stored(simple_study(kept_panel(spark, source), PANEL_STUDIES["public_safety_study"]), "public_safety_study")["fit"]
 
 
 def run_bed_study(spark: SparkSession, source: str) -> DataFrame:
-    return simple_study(kept_panel(spark, source), ["nursing_per_hosp", "ventilator_per_hosp"])["fit"]
+    return stored(simple_study(kept_panel(spark, source), PANEL_STUDIES["bed_study"]), "bed_study")["fit"]
 
 
 def run_anxiety_model(spark: SparkSession, source: str) -> DataFrame:
-    return anxiety_model(kept_panel(spark, source))["coefficients"]
+    return stored(anxiety_model(kept_panel(spark, source)), "anxiety_model")["coefficients"]
 
 
 def run_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
@@ -233,10 +263,16 @@ def run_variance_inflation(spark: SparkSession, source: str) -> DataFrame:
 def run_sector_employment_study(spark: SparkSession, source: str) -> DataFrame:
     ex = Extracts(spark, source)
     clean = epidemic_daily_clean(ex.table("epidemic_daily"), districts=False)
-    return sector_employment_study(ex.table("employment_monthly"), clean)["correlations"]
+    return stored(sector_employment_study(ex.table("employment_monthly"), clean), "sector_employment_study")["correlations"]
 
 
 def run_shelter_study(spark: SparkSession, source: str) -> DataFrame:
     ex = Extracts(spark, source)
     clean = epidemic_daily_clean(ex.table("epidemic_daily"), districts=False)
-    return shelter_study(ex.table("shelter_daily"), clean)["correlations"]
+    return stored(shelter_study(ex.table("shelter_daily"), clean), "shelter_study")["correlations"]
+
+
+def run_study_fitted_lines(spark: SparkSession, source: str) -> DataFrame:
+    ex = Extracts(spark, source)
+    clean = persist_table(epidemic_daily_clean(ex.table("epidemic_daily"), districts=False), "clean-feed")
+    return fitted_lines(kept_panel(spark, source), ex.table("employment_monthly"), ex.table("shelter_daily"), clean)

@@ -8,6 +8,8 @@ commit leaves the previous snapshot in force.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType,
@@ -34,23 +36,29 @@ def epidemic_store(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def upsert_epidemic_batch(store: VersionedTable, batch: DataFrame, batch_id: int) -> bool:
-    """Merge one batch of raw feed rows: unparsed dates go to quarantine, and a
-    row replaces the stored one only when its published_at is later."""
+    """Merge one batch of raw feed rows: rows without a readable date or a
+    publication time go to quarantine, and a row replaces the stored one only when its published_at is later."""
     if store.is_committed(batch_id):
         return False
     typed = epidemic_versions(batch, DATE_PATTERN).select("jurisdiction", "date", "published_at", *CITYWIDE)
-    bad = batch.where(parse_date("DATE_OF_INTEREST", DATE_PATTERN).isNull())
+    bad = batch.where(parse_date("DATE_OF_INTEREST", DATE_PATTERN).isNull() | F.col("published_at").isNull())
     quarantined = bad.select(F.lit(batch_id).cast("bigint").alias("batch"),
                              F.to_json(F.struct(*[F.col(c) for c in batch.columns])).alias("record"))
-    merged = latest_versions(store.current().unionByName(typed.where(F.col("date").isNotNull())))
+    merged = latest_versions(store.current().unionByName(typed.where("date is not null and published_at is not null")))
     return store.commit(merged, batch_id, quarantined)
 
 
 def publication_batches(raw: DataFrame) -> list[tuple[int, DataFrame]]:
-    """Split the feed into arrival batches by publication month, in order."""
-    month = F.date_format("published_at", "yyyyMM").cast("int")
-    months = sorted(r[0] for r in raw.select(month.alias("m")).distinct().collect() if r[0] is not None)
-    return [(m, raw.where(month == m)) for m in months]
+    """Split the feed into arrival batches by publication month, in order, each
+    read by a plain time range. Rows without a publication time are batch 0."""
+    months = [r[0] for r in raw.select(F.trunc("published_at", "month")).distinct().collect()]
+    time, kind = F.col("published_at"), raw.schema["published_at"].dataType
+    batches = [(0, raw.where(time.isNull()))] if None in months else []
+    for first in sorted(m for m in months if m):
+        after = (first + dt.timedelta(days=31)).replace(day=1)
+        within = (time >= F.lit(str(first)).cast(kind)) & (time < F.lit(str(after)).cast(kind))
+        batches.append((first.year * 100 + first.month, raw.where(within)))
+    return batches
 
 
 def run_epidemic_upsert(spark: SparkSession, source: str) -> DataFrame:
@@ -68,28 +76,26 @@ ARRESTS_KEYED = StructType([
     StructField("OFNS_DESC", StringType()), StructField("LAW_CAT_CD", StringType()),
     StructField("AGE_GROUP", StringType()), StructField("PERP_SEX", StringType()),
     StructField("X_COORD_CD", LongType()), StructField("Y_COORD_CD", LongType()),
+    StructField("extract", StringType()),
 ])
 
 
-def merge_extract(store: VersionedTable, extract_rows: DataFrame, batch_id: int, current_extract: str) -> bool:
-    """Merge raw arrest rows of one extract into the keyed table: for a key
-    already stored, the newer extract's row replaces it."""
+def merge_extract(store: VersionedTable, extract_rows: DataFrame, batch_id: int) -> bool:
+    """Merge raw arrest rows into the keyed table: a year-to-date row replaces a
+    historic one, never the other way, so extracts can come in any order and again."""
     if store.is_committed(batch_id):
         return False
     stored = store.current()
     as_raw = stored.select(
         "ARREST_KEY", F.date_format("arrest_date", "MM/dd/yyyy").alias("ARREST_DATE"), "jurisdiction", "ARREST_BORO",
         "ARREST_PRECINCT", "OFNS_DESC", "LAW_CAT_CD", "AGE_GROUP", "PERP_SEX", "X_COORD_CD", "Y_COORD_CD",
-        F.lit("stored").alias("extract"))
-    incoming = extract_rows.select(*[c for c in as_raw.columns if c != "extract"],
-                                   F.lit(current_extract).alias("extract"))
-    return store.commit(merged_arrests(as_raw.unionByName(incoming), current=current_extract),
-                        batch_id)
+        "extract")
+    return store.commit(merged_arrests(as_raw.unionByName(extract_rows.select(*as_raw.columns))), batch_id)
 
 
 def run_incident_extract_merge(spark: SparkSession, source: str) -> DataFrame:
     raw = Extracts(spark, source).table("arrests")
     store = VersionedTable(spark, work_dir(spark, "arrest_merge"), ARRESTS_KEYED)
-    merge_extract(store, raw.where(F.col("extract") == "historic"), 1, "historic")
-    merge_extract(store, raw.where(F.col("extract") == "year_to_date"), 2, "year_to_date")
-    return store.current()
+    merge_extract(store, raw.where(F.col("extract") == "historic"), 1)
+    merge_extract(store, raw.where(F.col("extract") == "year_to_date"), 2)
+    return store.current().drop("extract")

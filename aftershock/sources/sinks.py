@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from aftershock.session import work_dir
 from aftershock.sources import files
 
 MARKER = "_COMPLETE"
@@ -36,6 +37,12 @@ def publish_csv_report(df: DataFrame, out_dir: str, name: str) -> str:
     return f"{report}/{done}"
 
 
+def written_report(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` in a new work folder and return it as read back from there."""
+    spark = df.sparkSession
+    return read_csv_report(spark, publish_csv_report(df, work_dir(spark, "reports"), name), df.schema)
+
+
 def read_csv_report(spark, path: str, schema) -> DataFrame:
     """Read a published report back with its declared schema."""
     return spark.read.option("header", True).schema(schema).csv(path)

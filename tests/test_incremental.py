@@ -56,11 +56,12 @@ def test_epidemic_upsert_any_batching_and_reapplied_batches(spark, sf001):
 def test_extract_merge_is_idempotent(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/arrests.parquet")
     store = VersionedTable(spark, tempfile.mkdtemp(prefix="merge-"), ARRESTS_KEYED)
-    merge_extract(store, raw.where(F.col("extract") == "historic"), 1, "historic")
-    merge_extract(store, raw.where(F.col("extract") == "year_to_date"), 2, "year_to_date")
+    merge_extract(store, raw.where(F.col("extract") == "historic"), 1)
+    merge_extract(store, raw.where(F.col("extract") == "year_to_date"), 2)
     first = rows(store.current())
-    assert not merge_extract(store, raw.where(F.col("extract") == "year_to_date"), 2, "year_to_date")
-    merge_extract(store, raw.where(F.col("extract") == "year_to_date"), 3, "year_to_date")
+    assert not merge_extract(store, raw.where(F.col("extract") == "year_to_date"), 2)
+    merge_extract(store, raw.where(F.col("extract") == "year_to_date"), 3)
+    merge_extract(store, raw.where(F.col("extract") == "historic"), 4)
     assert same_rows(first, rows(store.current())) is None
     assert len(first) == raw.select("ARREST_KEY").distinct().count()
 

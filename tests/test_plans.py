@@ -6,12 +6,26 @@ import re
 import pytest
 
 from aftershock.plans import employment, health, public_safety, shelter
+from aftershock.plans.epidemic import epidemic_daily_clean
+
+
+def report(build, table, districts=False):
+    """A report before it is written."""
+    def run(spark, source):
+        raw, feed = (spark.read.parquet(f"{source}/{name}.parquet") for name in (table, "epidemic_daily"))
+        return build(raw, epidemic_daily_clean(feed, districts=districts))
+    return run
+
+
+SHELTER_DAILY = report(shelter.shelter_excess_daily, "shelter_daily")
+SHELTER_BY_AREA = report(shelter.shelter_excess_by_area, "shelter_by_area", districts=True)
+EMPLOYMENT = report(employment.employment_excess, "employment_monthly")
 
 REPORTS = {
     "public_safety_excess": public_safety.run_public_safety_excess,
-    "shelter_excess_daily": shelter.run_shelter_excess_daily,
-    "shelter_excess_by_area": shelter.run_shelter_excess_by_area,
-    "employment_excess": employment.run_employment_excess,
+    "shelter_excess_daily": SHELTER_DAILY,
+    "shelter_excess_by_area": SHELTER_BY_AREA,
+    "employment_excess": EMPLOYMENT,
     "enrollment_excess": health.run_enrollment_excess,
     "bed_availability_excess": health.run_bed_availability_excess,
     "offense_excess_monthly": public_safety.run_offense_excess_monthly,
@@ -49,8 +63,8 @@ def scans(plan: str) -> list[list[str]]:
 
 
 @pytest.mark.parametrize("run, column", [
-    (shelter.run_shelter_excess_daily, "Date_of_Census"), (shelter.run_same_day_pscore, "Date_of_Census"),
-    (shelter.run_fill_report, "Date_of_Census"), (shelter.run_shelter_excess_by_area, "Report_Date"),
+    (SHELTER_DAILY, "Date_of_Census"), (shelter.run_same_day_pscore, "Date_of_Census"),
+    (shelter.run_fill_report, "Date_of_Census"), (SHELTER_BY_AREA, "Report_Date"), (EMPLOYMENT, "REFERENCE_MONTH"),
     (public_safety.run_same_month_pscore, "ARREST_DATE")])
 def test_reports_read_their_extract_once(spark, sf0001, run, column):
     assert len([cols for cols in scans(plan_text(run(spark, sf0001))) if column in cols]) == 1

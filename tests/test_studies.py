@@ -93,3 +93,16 @@ def test_correlation_matrix_matches_pandas(spark, panel):
                     assert close(row.corr, float(np.corrcoef(both["a"], both["b"])[0, 1]), 1e-9)
                 else:
                     assert row.corr is None
+
+
+def test_fitted_lines_match_polynomial_fits(spark, sf001):
+    """The lines of sheltered adults on cumulative cases against NumPy's."""
+    lines = studies.run_study_fitted_lines(spark, sf001).toPandas()
+    assert (lines.groupby(["jurisdiction", "study", "response"]).size() == 100).all() and lines.study.nunique() == 6
+    clean = studies.epidemic_daily_clean(spark.read.parquet(f"{sf001}/epidemic_daily.parquet"), districts=False)
+    days = studies.shelter_rows(spark.read.parquet(f"{sf001}/shelter_daily.parquet"), clean).toPandas()
+    for key, group in days.dropna(subset=["cum_case_count", "adults"]).groupby("jurisdiction"):
+        line = lines[(lines.jurisdiction == key) & (lines.response == "adults")].sort_values("point")
+        slope, intercept = np.polyfit(group.cum_case_count.astype(float), group.adults.astype(float), 1)
+        assert np.allclose(line.fit, intercept + slope * line.x)
+        assert line.x.iloc[0] == group.cum_case_count.min() and line.x.iloc[-1] == group.cum_case_count.max()

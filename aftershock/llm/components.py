@@ -23,8 +23,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = persist_table(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                           .filter("a is not null and b is not null and a <> b").distinct(), "links")
-    before = None
-    while True:
+
+    def unfinished() -> bool:
+        """Whether any node has two smaller neighbours, or one below and one above it."""
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(
+            links.select(F.col("b").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))
+        found = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+        return not found.filter("below + above > 1").isEmpty()
+
+    while unfinished():
         # Larger neighbours, and the node itself, move to the smallest node around it.
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("_min")).withColumn("_min", F.least("_min", "a"))
@@ -35,9 +42,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moved = small.select("a", F.col("_min").alias("b")).unionByName(
             small.filter("b <> _min").select(F.col("b").alias("a"), F.col("_min").alias("b"))).distinct()
         links = persist_table(moved, "links")
-        # Edges always point down, so an unchanged number and sum of ends means that nothing moved.
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = state
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -38,7 +38,7 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
     a bucket of n copies takes about n comparisons, not n squared. Dissimilar rows
     that met over a shared passage are split after each of the first rounds by
     one more minimum, on which similar rows mostly agree; rows that agree on all
-    of them are compared until none is left. After the second, fourth, eighth
+    of them are compared until none is left. After the fourth, eighth, sixteenth
     round and so on, buckets whose rows are all connected already, over whatever
     buckets, are closed.
 
@@ -74,7 +74,7 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
         unlinked = (marked.groupBy("bucket").agg(F.count("*").alias("_n"), F.min("linked").alias("_all"))
                     .filter("_n > 1 and not _all").select("bucket"))
         open_rows = persist_table(marked.join(unlinked, "bucket"), "members")
-        if turn and turn & (turn + 1) == 0 and not open_rows.isEmpty():
+        if turn > 1 and turn & (turn + 1) == 0 and not open_rows.isEmpty():
             classes, joined = connect(), len(rounds)
             component = F.coalesce("component", "id")
             apart = (open_rows.join(classes, F.col("id") == F.col("node"), "left").groupBy("bucket")

@@ -1,7 +1,7 @@
 """Student t and F distributions without a statistics library.
 
 Both reduce to the regularised incomplete beta function I_x(a, b), computed
-here with its continued fraction (modified Lentz method) on NumPy arrays.
+here with its continued fraction on NumPy arrays.
 The Pandas UDFs below run only on aggregated rows (one per series and
 term), never on fact rows.
 """
@@ -15,35 +15,21 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_TINY = 1e-300
-_EPS = 1e-15
-
 
 def _lgamma(values):
     flat = np.asarray(values, dtype=float).ravel()
     return np.array([math.lgamma(v) for v in flat]).reshape(np.shape(values))
 
 
-def _beta_fraction(a, b, x, iterations=400):
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < _TINY, _TINY, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iterations + 1):
-        m2 = 2.0 * m
-        for aa in (m * (b - m) * x / ((qam + m2) * (a + m2)),
-                   -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))):
-            d = 1.0 + aa * d
-            d = np.where(np.abs(d) < _TINY, _TINY, d)
-            c = 1.0 + aa / c
-            c = np.where(np.abs(c) < _TINY, _TINY, c)
-            d = 1.0 / d
-            h = h * d * c
-        if np.all(np.abs(d * c - 1.0) < _EPS):
-            break
-    return h
+def _beta_fraction(a, b, x):
+    """The continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of DLMF 8.17.22,
+    from its last term back. The terms needed grow with the root of a and b."""
+    tail = np.ones_like(x)
+    for m in range(int(40 + 4 * np.sqrt(max(np.max(a), np.max(b)))), -1, -1):
+        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        tail = 1 + odd / (1 + even / tail)
+    return 1 / tail
 
 
 def betainc(a, b, x):

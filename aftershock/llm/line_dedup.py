@@ -23,10 +23,20 @@ ROWS = 3
 LEAST_CHARS = 20
 
 
-def _shingles(line: str, chars: int) -> Column:
-    """The ``chars`` characters from the start of every word on, as a set."""
-    found = F.regexp_extract_all(F.lower(line), F.lit(rf"(?<!\S)(?=(\S.{{0,{chars - 1}}}))"), F.lit(1))
-    return F.array_distinct(found)
+def _pieces(line: str, chars: int) -> Column:
+    """Pieces that overlap, so that ``chars`` characters from every character on
+    lie within one. Finding a character takes as long as its distance from the start."""
+    text = F.lower(line)
+    found = F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{chars},{chars + 63}}})).{{1,64}}"), F.lit(1))
+    return F.when(F.length(text) < chars, F.array(text)).otherwise(found)
+
+
+def _starts(piece: Column, chars: int) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(piece) - chars + 1))
+
+
+def _shingle(piece: Column, start: Column, chars: int) -> Column:
+    return F.xxhash64(F.substring(piece, start, F.lit(chars)))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS,
@@ -46,10 +56,11 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
     places = persist_table(lines.select("key", "doc_id", "line"), "line-places")
     known = persist_table(lines.select("key", "text").dropDuplicates(["key"]), "distinct-lines")
 
-    shingle = F.xxhash64("shingle")
     smallest = [F.min(F.xxhash64(F.col("hash"), F.lit(i))).alias(f"m{i}") for i in range(bands * rows)]
-    signed = (known.select("key", F.explode(_shingles("text", chars)).alias("shingle"))
-              .select("key", shingle.alias("hash")).groupBy("key").agg(*smallest))
+    # Outer, since an inner explode first filters by its array and so makes it more than once.
+    signed = (known.repartition("key").select("key", F.explode_outer(_pieces("text", chars)).alias("piece"))
+              .select("key", "piece", F.explode_outer(_starts(F.col("piece"), chars)).alias("start"))
+              .select("key", _shingle(F.col("piece"), F.col("start"), chars).alias("hash")).groupBy("key").agg(*smallest))
 
     def band(b: int) -> Column:
         minima = [F.col(f"m{(b * rows + r) % (bands * rows)}") for r in range(rows + 4)]
@@ -58,8 +69,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
 
     banded = signed.select(F.col("key").alias("id"), F.explode(F.array(*map(band, range(bands)))).alias("band"))
     members = persist_table(shared_buckets(banded.select("id", "band.*")), "line-buckets")
+    shingles = F.transform(_pieces("text", chars), lambda piece: F.transform(
+        _starts(piece, chars), lambda start: F.shiftright(_shingle(piece, start, chars), 32).cast("int")))
     sets = persist_table(known.join(members.select(F.col("id").alias("key")).distinct(), "key", "left_semi")
-                         .select("key", F.transform(_shingles("text", chars), lambda s: F.xxhash64(s)).alias("set")), "line-sets")
+                         .select("key", F.array_distinct(F.flatten(shingles)).alias("set")), "line-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = F.size(F.array_intersect("_left", "_right"))

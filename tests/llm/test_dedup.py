@@ -89,6 +89,17 @@ def test_fuzzy_lines(spark):
     assert got == {0: (texts[0], 0), 1: ("\nsecond", 1), 2: (None, 0), 3: ("", 0), 4: ("first", 0), 5: ("", 1)}
 
 
+def test_lines_without_spaces(spark):
+    """Made-up addresses and Chinese lines that differ after the same start, and near copies of two of them."""
+    address = "https://example.com/harbour/lighthouses/{}"
+    texts = [address.format("opening-hours-of-the-museum-in-winter"), address.format("names-of-all-keepers-since-1820"),
+             "港口的七座灯塔由北方的老朋友们看守，他们每年冬天都会在码头旁边修理渔船和旧网，并给孩子们讲海上的故事，直到春天来临为止",
+             "港口的七座灯塔由北方的老朋友们看守，今年夏天博物馆将展出三百张航海地图，门票可以在火车站或者市政厅购买"]
+    texts += [texts[0] + "s", texts[2] + "。"]
+    got = {r.doc_id: r.lines_removed for r in drop_repeated_lines(table(spark, texts)).collect()}
+    assert got == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1, 5: 1}
+
+
 def expected_repeats(texts, window=20):
     seen, out = set(), {}
     for i, text in enumerate(texts):

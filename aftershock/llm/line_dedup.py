@@ -21,6 +21,8 @@ SIMILARITY = 0.8
 BANDS = 8
 ROWS = 3
 LEAST_CHARS = 20
+# Letters or digits on both sides of a space, or five characters of a script without spaces.
+SEVERAL_WORDS = r"[\p{L}\p{N}].*\s.*[\p{L}\p{N}]|([\p{IsHan}\p{IsHiragana}]\P{L}*){5}"
 
 
 def _pieces(line: str, chars: int) -> Column:
@@ -45,13 +47,13 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
     ``first_doc_id, first_line``, the line that stays.
 
     Lines are parts between newlines. Those under ``least_chars`` characters
-    without outer white space are never reported: blank lines, brackets and
-    single words carry a text's layout. Equal lines are merged before shingles
+    without outer white space are reported only if they have several words:
+    blank lines, brackets and single words carry a text's layout. Equal lines are merged before shingles
     are made, so a line in a third of all documents costs no more than another.
     """
     lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = (lines.withColumn("text", F.trim(F.regexp_replace("text", r"\s+", " ")))
-             .filter(F.length("text") >= least_chars).withColumn("key", F.unhex(F.md5("text"))))
+             .filter((F.length("text") >= least_chars) | F.col("text").rlike(SEVERAL_WORDS)).withColumn("key", F.unhex(F.md5("text"))))
     place = F.struct("doc_id", "line")
     places = persist_table(lines.select("key", "doc_id", "line"), "line-places")
     known = persist_table(lines.select("key", "text").dropDuplicates(["key"]), "distinct-lines")

@@ -100,6 +100,12 @@ def test_lines_without_spaces(spark):
     assert got == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1, 5: 1}
 
 
+def test_short_lines(spark):
+    text = "Read more\n}\nMenu\n- -\n版权所有翻印必究\n\n目录"
+    got = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(table(spark, [text, text])).collect()}
+    assert got == {0: (text, 0), 1: ("}\nMenu\n- -\n\n目录", 2)}
+
+
 def expected_repeats(texts, window=20):
     seen, out = set(), {}
     for i, text in enumerate(texts):

@@ -29,7 +29,8 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
     Jaccard ``similarity``; it may leave out those under `worth_knowing`. Many
     pairs share a centre, so it should join the centre's data first: rows sorted
     by centre compress well on their way to the next join.
-    ``spare`` holds four further 16-bit minima of the row's signature.
+    ``spare`` holds four further 16-bit minima of the row's signature, or the same
+    number for all rows if buckets are not to be split.
 
     The first round compares every member of a bucket with the smallest one.
     Later rounds go on where a member was similar to no centre so far, with up to
@@ -88,7 +89,8 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
     def missed(pairs: DataFrame, scored: DataFrame) -> DataFrame:
         """Pairs of a row and the rows similar to a centre of another class that is not far from it."""
         outside = (pairs.join(scored.filter(F.col("similarity") < similarity), ["id", "centre"]).select("bucket", "centre", F.col("id").alias("_row"))
-                   .join(classes.select(F.col("node").alias("_row"), F.col("component").alias("_class")), "_row")
+                   .join(classes.select(F.col("node").alias("_row"), F.col("component").alias("_class")), "_row", "left")
+                   .withColumn("_class", F.coalesce("_class", "_row"))
                    .join(classes.select(F.col("node").alias("centre"), "component"), "centre").filter("_class <> component"))
         around = pairs.join(scored.filter(F.col("similarity") >= similarity), ["id", "centre"]).select("bucket", "centre", "id")
         return outside.join(around, ["bucket", "centre"]).select(F.least("id", "_row").alias("id"), F.greatest("id", "_row").alias("centre"))

@@ -8,8 +8,6 @@ first line stays, in the document with the smallest id.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +16,8 @@ from aftershock.session import persist_table
 
 SHINGLE_CHARS = 12
 SIMILARITY = 0.8
-BANDS = 8
-ROWS = 3
+BANDS = 16
+ROWS = 5
 LEAST_CHARS = 20
 # Letters or digits on both sides of a space, or five characters of a script without spaces.
 SEVERAL_WORDS = r"[\p{L}\p{N}].*\s.*[\p{L}\p{N}]|([\p{IsHan}\p{IsHiragana}]\P{L}*){5}"
@@ -58,19 +56,18 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
     places = persist_table(lines.select("key", "doc_id", "line"), "line-places")
     known = persist_table(lines.select("key", "text").dropDuplicates(["key"]), "distinct-lines")
 
-    smallest = [F.min(F.xxhash64(F.col("hash"), F.lit(i))).alias(f"m{i}") for i in range(bands * rows)]
+    # One hash for each row of a band; flipping its bits by band gives another order at little cost.
+    smallest = [F.min(F.col(f"h{r}").bitwiseXOR(F.xxhash64(F.lit(b), F.lit(r)))).alias(f"m{b}_{r}") for b in range(bands) for r in range(rows)]
     # Outer, since an inner explode first filters by its array and so makes it more than once.
     signed = (known.repartition("key").select("key", F.explode_outer(_pieces("text", chars)).alias("piece"))
               .select("key", "piece", F.explode_outer(_starts(F.col("piece"), chars)).alias("start"))
-              .select("key", _shingle(F.col("piece"), F.col("start"), chars).alias("hash")).groupBy("key").agg(*smallest))
-
-    def band(b: int) -> Column:
-        minima = [F.col(f"m{(b * rows + r) % (bands * rows)}") for r in range(rows + 4)]
-        spare = [F.shiftleft(m.bitwiseAND(F.lit(0xFFFF)), 16 * i) for i, m in enumerate(minima[rows:])]
-        return F.struct(F.xxhash64(F.lit(b), *minima[:rows]).alias("bucket"), reduce(Column.bitwiseOR, spare).alias("spare"))
+              .select("key", _shingle(F.col("piece"), F.col("start"), chars).alias("hash"))
+              .select("key", *[F.xxhash64("hash", F.lit(r)).alias(f"h{r}") for r in range(rows)]).groupBy("key").agg(*smallest))
 
-    banded = signed.select(F.col("key").alias("id"), F.explode(F.array(*map(band, range(bands)))).alias("band"))
-    members = persist_table(shared_buckets(banded.select("id", "band.*")), "line-buckets")
+    buckets = F.array(*[F.xxhash64(F.lit(b), *[f"m{b}_{r}" for r in range(rows)]) for b in range(bands)])
+    # Without further minima no bucket is split, so lines that share one are not separated.
+    banded = signed.select(F.col("key").alias("id"), F.explode(buckets).alias("bucket"), F.lit(0).cast("long").alias("spare"))
+    members = persist_table(shared_buckets(banded), "line-buckets")
     shingles = F.transform(_pieces("text", chars), lambda piece: F.transform(
         _starts(piece, chars), lambda start: F.shiftright(_shingle(piece, start, chars), 32).cast("int")))
     sets = persist_table(known.join(members.select(F.col("id").alias("key")).distinct(), "key", "left_semi")

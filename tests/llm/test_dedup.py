@@ -72,6 +72,16 @@ def test_bucket_classes_match_all_pairs(spark, monkeypatch):
     assert [got.get(i, i) for i in range(60)] == label and len(set(label)) > 2
 
 
+def test_split_row_without_link(spark):
+    """Row 2 is similar to row 1 only, and split from it after both were compared with row 0."""
+    rows = spark.createDataFrame([(1, 0, 0), (1, 1, 0), (1, 2, 1)], "bucket long, id long, spare long")
+
+    def compare(pairs):
+        return pairs.withColumn("similarity", F.when(F.abs(F.col("id") - F.col("centre")) == 1, 0.8).otherwise(0.65))
+
+    assert {r.node: r.component for r in link_buckets(rows, compare, 0.8).collect()} == {0: 0, 1: 0, 2: 0}
+
+
 def test_near_copies(spark):
     base, other = words(1, 300), words(2, 300)
     edited = base[:100] + ["new"] + base[101:]

@@ -2,10 +2,10 @@
 
 A window is a run of consecutive words. Equal windows have the same smallest
 hash among their short word runs, their anchor, so only places whose anchor
-occurs again can repeat. Those passages are sent to shards by anchor. Each shard
-holds a compressed FM-index of its passages, and backward search gives for every
-place how many words are matched elsewhere; matches as long as a window are
-reported.
+occurs again can repeat. Later copies of an equal passage are found by its hash.
+Different passages with a common anchor, and those that may repeat within
+themselves, are sent to shards by anchor. Each shard holds a compressed FM-index
+of its passages, and backward search tells which windows occur earlier.
 """
 
 from __future__ import annotations

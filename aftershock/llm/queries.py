@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aftershock.llm.embedding_dedup import near_vectors
 from aftershock.llm.exact_dedup import exact_duplicates
+from aftershock.llm.filter_audit import audit_filters
 from aftershock.llm.labelled import held_out
 from aftershock.llm.language import page_languages
 from aftershock.llm.line_dedup import drop_repeated_lines
@@ -15,6 +16,7 @@ from aftershock.llm.mixing import mix_sources
 from aftershock.llm.near_dedup import near_duplicates
 from aftershock.llm.packing import pack_documents, read_tokenizer
 from aftershock.llm.quality import quality_scores
+from aftershock.llm.sentence_pieces import decode_texts, encode_texts, read_model
 from aftershock.llm.substring_dedup import remove_repeats
 from aftershock.llm.toxicity import toxicity_scores
 
@@ -78,3 +80,16 @@ def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def run_substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that occur earlier."""
     return remove_repeats(_table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def run_sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they give back."""
+    model = read_model()
+    coded = decode_texts(encode_texts(_table(spark, folder, "documents"), model), model)
+    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def run_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order of applying them."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

@@ -51,10 +51,15 @@ def parse_date(col: Column | str, pattern: str) -> Column:
     fields when the pattern does not pad them). The round trip rejects other
     spellings and any day a lenient parser would roll over (30 February),
     so the result depends on neither ANSI mode nor the parser policy. For
-    padded patterns no regular expression is needed at all.
+    padded patterns no regular expression is needed at all. A column that holds
+    dates already is returned as it is, so typed tables serve like raw extracts.
     """
+    source = F.col(col) if isinstance(col, str) else col
+    return F.when(F.typeof(source) == "date", source.try_cast("date")).otherwise(_from_text(source.cast("string"), pattern))
+
+
+def _from_text(text: Column, pattern: str) -> Column:
     regex, _ = pattern_regex(pattern)
-    text = F.col(col) if isinstance(col, str) else col
     parsed = F.try_to_date(text, pattern)
     shown = F.date_format(parsed, pattern)
     if _is_padded(pattern):

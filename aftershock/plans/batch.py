@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aftershock.plans.employment import employment_excess
 from aftershock.plans.epidemic import epidemic_daily_clean
 from aftershock.plans.shelter import shelter_excess_by_area, shelter_excess_daily
-from aftershock.sources.sinks import publish_csv_report, read_csv_report
+from aftershock.sources.sinks import publish_csv_report, read_csv
 from aftershock.session import persist_table, work_dir
 
 INPUTS = ("epidemic_daily", "shelter_daily", "shelter_by_area", "employment_monthly")
@@ -37,7 +37,7 @@ def excess_batch_run(spark: SparkSession, inputs: dict[str, str], out_dir: str,
     counts = []
     for name, df in reports.items():
         folder = publish_csv_report(df, f"{out_dir.rstrip('/')}/{run_id}", name)
-        back = read_csv_report(spark, folder, df.schema)
+        back = read_csv(spark, folder, df.schema)
         counts.append(back.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
     return reduce(DataFrame.unionByName, counts)
 

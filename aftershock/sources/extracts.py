@@ -6,9 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from aftershock.functions.text import normalized_name
+from aftershock.sources.sinks import read_csv
 
 # The ten raw extracts the analysis jobs read.
 EXTRACTS = (
@@ -43,27 +43,10 @@ class Extracts:
 
     def table(self, name: str) -> DataFrame:
         if self.fmt == "csv":
-            return read_csv_text(self.spark, self.path(name))
+            return read_csv(self.spark, self.path(name))
         return self.spark.read.format(self.fmt).load(self.path(name))
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with every column read as text (no inference pass)."""
-    return spark.read.csv(path, header=True, inferSchema=False, mode="PERMISSIVE")
-
-
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Header CSV with a declared schema, or inferred types when none is given.
-
-    Inference costs a full extra pass over the files; pass ``schema`` for
-    large inputs.
-    """
-    reader = spark.read.option("header", True)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    return reader.schema(schema).csv(path)
-
-
 def header_mapping(df: DataFrame) -> list[tuple[int, str, str]]:
     """(position, raw name, normalised name) for each column; raises when two
     columns would get the same normalised name."""

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from aftershock.plans.epidemic import epidemic_daily_clean
 from aftershock.plans.public_safety import monthly_arrests
-from aftershock.sources.extracts import Extracts, read_csv_typed, sql_over_views
-from aftershock.sources.sinks import write_csv
+from aftershock.sources.extracts import Extracts, sql_over_views
+from aftershock.sources.sinks import read_csv, write_csv
 from tests.compare import same_rows
 
 
@@ -42,6 +42,6 @@ def test_typed_csv_and_sql_over_views(spark):
     folder = tempfile.mkdtemp(prefix="csv-typed-")
     rows = [("J1", "1,234", 3), ("J1", "", 4), ("J2", "12.7", None)]
     write_csv(spark.createDataFrame(rows, "j string, n string, k int"), f"{folder}/t")
-    typed = read_csv_typed(spark, f"{folder}/t", "j string, n string, k int")
+    typed = read_csv(spark, f"{folder}/t", "j string, n string, k int")
     out = sql_over_views(spark, "SELECT j, count(*) AS c, sum(k) AS s FROM t GROUP BY j", t=typed)
     assert sorted(tuple(r) for r in out.collect()) == [("J1", 2, 7), ("J2", 1, None)]

@@ -65,19 +65,20 @@ def t_two_sided_p(t, df):
 
 
 def t_quantile(prob, df):
-    """Inverse of the Student t distribution function (``prob`` in (0, 1))."""
+    """Inverse of the Student t distribution function (``prob`` in (0, 1)). Each
+    distinct pair is solved once, by bisection."""
     prob, df = (np.asarray(v, dtype=float) for v in np.broadcast_arrays(prob, df))
+    shape = prob.shape
+    pairs, place = np.unique(np.stack([prob.ravel(), df.ravel()]), axis=1, return_inverse=True)
+    prob, df = pairs
     tail = np.where(prob > 0.5, 1.0 - prob, prob)
     lo, hi = np.zeros(prob.shape), np.full(prob.shape, 1e7)
-    for _ in range(200):
+    for _ in range(100):
         mid = 0.5 * (lo + hi)
-        upper = 0.5 * t_two_sided_p(mid, df)
-        too_small = upper > tail
-        lo = np.where(too_small, mid, lo)
-        hi = np.where(too_small, hi, mid)
-    q = 0.5 * (lo + hi)
-    q = np.where(prob > 0.5, q, -q)
-    return np.where((df > 0) & (prob > 0) & (prob < 1), q, np.nan)
+        too_small = 0.5 * t_two_sided_p(mid, df) > tail
+        lo, hi = np.where(too_small, mid, lo), np.where(too_small, hi, mid)
+    q = np.where(prob > 0.5, 1, -1) * 0.5 * (lo + hi)
+    return np.where((df > 0) & (prob > 0) & (prob < 1), q, np.nan)[place.ravel()].reshape(shape)
 
 
 def f_upper_p(f, d1, d2):

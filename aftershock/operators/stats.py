@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -184,16 +185,13 @@ def fitted_values(df: DataFrame, fit: DataFrame, keys: Sequence[str], x: str, y:
                       (F.col(y).cast("double") - fitted).alias("residual"))
 
 
-def residual_diagnostics(resid: DataFrame, design: DataFrame, keys: Sequence[str], date: str,
-                         x: str) -> DataFrame:
-    """Durbin-Watson, skew, kurtosis (not excess), Jarque-Bera and its p, and
-    the condition number of X'X with X = [1, x], per key."""
+def residual_shape(resid: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
+    """Per key, from its residuals in date order: n, Durbin-Watson, skew, kurtosis
+    (3 for a normal sample), Jarque-Bera and its p."""
     w = Window.partitionBy(*keys).orderBy(date)
     e = F.col("residual")
-    step = e - F.lag(e).over(w)
-    with_step = resid.withColumn("step", step)
     mean_e = F.avg(e).over(Window.partitionBy(*keys))
-    centred = with_step.withColumn("c", e - mean_e)
+    centred = resid.withColumns({"step": e - F.lag(e).over(w), "c": e - mean_e})
     stats = centred.groupBy(*keys).agg(
         F.count(e).alias("n"),
         F.sum(F.col("step") * F.col("step")).alias("ss_step"),
@@ -206,7 +204,13 @@ def residual_diagnostics(resid: DataFrame, design: DataFrame, keys: Sequence[str
         "kurtosis": F.when(m2 > 0, F.col("m4") / (m2 * m2)),
     })
     stats = stats.withColumn("jarque_bera", F.col("n") / 6.0 * (F.col("skew") ** 2 + (F.col("kurtosis") - 3) ** 2 / 4))
-    stats = stats.withColumn("jb_p", F.exp(-F.col("jarque_bera") / 2))
+    return stats.select(*keys, "n", "durbin_watson", "skew", "kurtosis", "jarque_bera", F.exp(-F.col("jarque_bera") / 2).alias("jb_p"))
+
+
+def residual_diagnostics(resid: DataFrame, design: DataFrame, keys: Sequence[str], date: str,
+                         x: str) -> DataFrame:
+    """`residual_shape`, and the condition number of X'X with X = [1, x], per key."""
+    stats = residual_shape(resid, keys, date)
     xc = F.col(x).cast("double")
     xtx = design.groupBy(*keys).agg(F.count(xc).alias("nx"), F.sum(xc).alias("sx"), F.sum(xc * xc).alias("sxx_raw"))
     tr = F.col("nx") + F.col("sxx_raw")
@@ -298,15 +302,6 @@ def _all_not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
-def _matrix(row, k: int) -> np.ndarray:
-    m = np.empty((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            v = row[f"s{i}_{j}"]
-            m[i, j] = m[j, i] = np.nan if v is None or pd.isna(v) else v
-    return m
-
-
 _COEF_SCHEMA = [("term", StringType()), ("coef", DoubleType()), ("std_err", DoubleType()),
                 ("t", DoubleType()), ("p_value", DoubleType()), ("ci_low", DoubleType()),
                 ("ci_high", DoubleType())]
@@ -315,30 +310,67 @@ _FIT_SCHEMA = [("n", LongType()), ("df_resid", LongType()), ("r2", DoubleType())
                ("bic", DoubleType())]
 
 
-def _solve(row, k: int):
-    """Least squares of column 0 on columns 1..k from one moments row."""
-    n = int(row["n"])
-    v = n - k - 1
-    s = _matrix(row, k + 1)
-    if v <= 0 or not np.all(np.isfinite(s)):
-        return None
-    sxx, sxy, syy = s[1:, 1:], s[1:, 0], s[0, 0]
-    diag = np.diag(sxx)
-    if np.any(diag <= 0):
-        return None
-    scale = np.sqrt(diag)
-    corr = sxx / np.outer(scale, scale)
-    if np.linalg.matrix_rank(corr) < k:
-        return None
-    inv = np.linalg.inv(corr) / np.outer(scale, scale)
-    beta = inv @ sxy
-    means = np.array([row[f"mean{i}"] for i in range(k + 1)], dtype=float)
-    intercept = means[0] - beta @ means[1:]
-    sse = max(float(syy - beta @ sxy), 0.0)
-    s2 = sse / v
-    se = np.sqrt(np.maximum(np.diag(inv) * s2, 0.0))
-    se0 = math.sqrt(max(s2 * (1.0 / n + means[1:] @ inv @ means[1:]), 0.0))
-    return n, v, np.concatenate([[intercept], beta]), np.concatenate([[se0], se]), sse, float(syy)
+def _series(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """`centred_moments` with the sums as one array (row by row of their matrix) and the means as another."""
+    k = range(len(cols))
+    sums = F.array(*[F.col(f"s{min(i, j)}_{max(i, j)}") for i in k for j in k])
+    return centred_moments(df, keys, cols).select(*keys, "rows", "n", sums.alias("sums"), F.array(*[F.col(f"mean{i}") for i in k]).alias("means"))
+
+
+def _stack(column: pd.Series, *shape: int) -> np.ndarray:
+    """A column of arrays as one array; NaN for missing ones."""
+    width = math.prod(shape)
+    values = [np.full(width, np.nan) if v is None or v[0] is None else v for v in column]
+    return np.array(values, float).reshape(len(column), *shape)
+
+
+def _inverses(matrices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inverses of stacked covariance matrices, and which of them exist: all values
+    known, no column constant, none a combination of others."""
+    diagonal = np.diagonal(matrices, axis1=1, axis2=2)
+    good = np.isfinite(matrices).all(axis=(1, 2)) & (diagonal > 0).all(axis=1)
+    scale = np.sqrt(np.where(good[:, None], diagonal, 1.0))
+    scale = scale[:, :, None] * scale[:, None, :]
+    unit = np.eye(matrices.shape[1])
+    corr = np.where(good[:, None, None], matrices / scale, unit)
+    good &= np.linalg.matrix_rank(corr) == matrices.shape[1]
+    return np.linalg.inv(np.where(good[:, None, None], corr, unit)) / scale, good
+
+
+class _Fits(NamedTuple):
+    """Least squares of many series at once; ``good`` marks those that have a fit."""
+
+    good: np.ndarray
+    freedom: np.ndarray
+    coef: np.ndarray
+    error: np.ndarray
+    sse: np.ndarray
+    total: np.ndarray
+
+
+def _solve(frame: pd.DataFrame, k: int) -> _Fits:
+    """Least squares of the first column on the ``k`` others, with an intercept, for each row of moments."""
+    sums, means = _stack(frame["sums"], k + 1, k + 1), _stack(frame["means"], k + 1)
+    n = frame["n"].to_numpy(float)
+    inverse, good = _inverses(sums[:, 1:, 1:])
+    good &= (n - k - 1 > 0) & np.isfinite(sums).all(axis=(1, 2))
+    freedom = np.where(good, n - k - 1, np.nan)
+    slopes = np.einsum("rij,rj->ri", inverse, sums[:, 1:, 0])
+    sse = np.maximum(sums[:, 0, 0] - (slopes * sums[:, 1:, 0]).sum(axis=1), 0.0)
+    around = 1 / np.maximum(n, 1) + np.einsum("ri,rij,rj->r", means[:, 1:], inverse, means[:, 1:])
+    spread = np.column_stack([around, np.diagonal(inverse, axis1=1, axis2=2)])
+    coef = np.column_stack([means[:, 0] - (slopes * means[:, 1:]).sum(axis=1), slopes])
+    error = np.sqrt(np.maximum(spread * (sse / freedom)[:, None], 0.0))
+    return _Fits(good, freedom, np.where(good[:, None], coef, np.nan), error, sse, sums[:, 0, 0])
+
+
+def _columns(frame: pd.DataFrame, keys: Sequence[str], repeat: int, values: dict[str, np.ndarray]) -> pd.DataFrame:
+    """The keys, each ``repeat`` times, beside flat columns in which NaN and infinity become missing."""
+    out = {key: np.repeat(frame[key].to_numpy(), repeat) for key in keys}
+    for name, column in values.items():
+        flat = np.asarray(column).ravel()
+        out[name] = pd.Series(flat).where(np.isfinite(flat), None) if flat.dtype.kind == "f" else flat
+    return pd.DataFrame(out)
 
 
 def multiple_ols(df: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str) -> DataFrame:
@@ -349,61 +381,43 @@ def multiple_ols(df: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str)
     no complete row, or the predictors are collinear.
     """
     k = len(xs)
-    moments = centred_moments(df, keys, [y, *xs])
-    terms = ["const", *xs]
     schema = StructType([df.schema[c] for c in keys] + [StructField(n, t) for n, t in _COEF_SCHEMA])
 
     def solve(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                key = [row[c] for c in keys]
-                res = _solve(row, k)
-                if res is None:
-                    out += [key + [t, None, None, None, None, None, None] for t in terms]
-                    continue
-                n, v, coef, se, _, _ = res
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    t = np.where(se > 0, coef / se, np.nan)
-                p = t_two_sided_p(t, np.full(t.shape, float(v)))
-                q = float(t_quantile(0.975, float(v)))
-                for i, name in enumerate(terms):
-                    out.append(key + [name, coef[i], se[i], _f(t[i]), _f(p[i]),
-                                      coef[i] - q * se[i], coef[i] + q * se[i]])
-            yield pd.DataFrame(out, columns=[*keys, *[n for n, _ in _COEF_SCHEMA]])
-
-    return moments.mapInPandas(solve, schema)
+        for frame in batches:
+            fits = _solve(frame, k)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                t = np.where(fits.error > 0, fits.coef / fits.error, np.nan)
+            freedom = np.repeat(fits.freedom[:, None], k + 1, axis=1)
+            reach = t_quantile(0.975, fits.freedom)[:, None] * fits.error
+            yield _columns(frame, keys, k + 1, {
+                "term": np.tile(np.array(["const", *xs], object), len(frame)), "coef": fits.coef, "std_err": fits.error, "t": t,
+                "p_value": t_two_sided_p(t, freedom), "ci_low": fits.coef - reach, "ci_high": fits.coef + reach})
+
+    return _series(df, keys, [y, *xs]).mapInPandas(solve, schema)
 
 
 def fit_statistics(df: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str) -> DataFrame:
     """Goodness of fit of ``y`` on ``xs`` per key: n, residual degrees of
     freedom, R², adjusted R², F and its upper-tail p, log-likelihood, AIC, BIC."""
     k = len(xs)
-    moments = centred_moments(df, keys, [y, *xs])
     schema = StructType([df.schema[c] for c in keys] + [StructField(n, t) for n, t in _FIT_SCHEMA])
 
     def summarise(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                key = [row[c] for c in keys]
-                n_rows = int(row["rows"])
-                res = _solve(row, k)
-                if res is None:
-                    out.append(key + [n_rows, n_rows - k - 1] + [None] * 7)
-                    continue
-                n, v, _, _, sse, sst = res
-                r2 = 1 - sse / sst if sst > 0 else None
-                adj = 1 - (1 - r2) * (n - 1) / v if r2 is not None else None
-                f = ((sst - sse) / k) / (sse / v) if sse > 0 else None
-                fp = _f(f_upper_p(f, k, v)) if f is not None else None
-                ll = -n / 2 * (math.log(2 * math.pi) + math.log(sse / n) + 1) if sse > 0 else None
-                aic = 2 * (k + 1) - 2 * ll if ll is not None else None
-                bic = (k + 1) * math.log(n) - 2 * ll if ll is not None else None
-                out.append(key + [n, v, r2, adj, f, fp, ll, aic, bic])
-            yield pd.DataFrame(out, columns=[*keys, *[n for n, _ in _FIT_SCHEMA]])
-
-    return moments.mapInPandas(summarise, schema)
+        for frame in batches:
+            fits = _solve(frame, k)
+            rows, n = frame["rows"].to_numpy(), frame["n"].to_numpy(float)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                sse, total = np.where(fits.good, fits.sse, np.nan), np.where(fits.total > 0, fits.total, np.nan)
+                r2 = 1 - sse / total
+                f = (fits.total - sse) / k / (sse / fits.freedom)
+                likelihood = -n / 2 * (np.log(2 * math.pi) + np.log(sse / n) + 1)
+                yield _columns(frame, keys, 1, {
+                    "n": rows, "df_resid": rows - k - 1, "r2": r2, "adj_r2": 1 - (1 - r2) * (n - 1) / fits.freedom, "f": f,
+                    "f_p": f_upper_p(f, k, fits.freedom), "log_lik": likelihood, "aic": 2 * (k + 1) - 2 * likelihood,
+                    "bic": (k + 1) * np.log(n) - 2 * likelihood})
+
+    return _series(df, keys, [y, *xs]).mapInPandas(summarise, schema)
 
 
 def variance_inflation(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
@@ -413,30 +427,65 @@ def variance_inflation(df: DataFrame, keys: Sequence[str], cols: Sequence[str])
     or the matrix is singular.
     """
     k = len(cols)
-    moments = centred_moments(df, keys, list(cols))
     schema = StructType([df.schema[c] for c in keys] + [StructField("column", StringType()),
                                                          StructField("vif", DoubleType())])
 
     def invert(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                key = [row[c] for c in keys]
-                vif = [None] * k
-                s = _matrix(row, k)
-                if int(row["n"]) >= 2 and np.all(np.isfinite(s)) and np.all(np.diag(s) > 0):
-                    scale = np.sqrt(np.diag(s))
-                    corr = s / np.outer(scale, scale)
-                    if np.linalg.matrix_rank(corr) == k:
-                        vif = [float(v) for v in np.diag(np.linalg.inv(corr))]
-                out += [key + [c, vif[i]] for i, c in enumerate(cols)]
-            yield pd.DataFrame(out, columns=[*keys, "column", "vif"])
-
-    return moments.mapInPandas(invert, schema)
-
-
-def _f(v):
-    if v is None:
-        return None
-    v = float(v)
-    return v if math.isfinite(v) else None
+        for frame in batches:
+            sums = _stack(frame["sums"], k, k)
+            inverse, good = _inverses(sums)
+            good &= frame["n"].to_numpy() >= 2
+            vif = np.diagonal(inverse, axis1=1, axis2=2) * np.diagonal(sums, axis1=1, axis2=2)
+            yield _columns(frame, keys, k, {"column": np.tile(np.array(cols, object), len(frame)),
+                                            "vif": np.where(good[:, None], vif, np.nan)})
+
+    return _series(df, keys, list(cols)).mapInPandas(invert, schema)
+
+
+def model_residuals(df: DataFrame, coefficients: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str,
+                    date: str) -> DataFrame:
+    """(keys..., date, fitted, residual) of a model with several predictors, from
+    its table of coefficients. NULL where the key has no fit."""
+    terms = coefficients.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("term", "coef"))).alias("_coef"))
+    fitted = F.col("_coef")["const"]
+    for x in xs:
+        fitted = fitted + F.col("_coef")[x] * F.col(x).cast("double")
+    return df.join(terms, list(keys), "left").select(*keys, date, fitted.alias("fitted"),
+                                                     (F.col(y).cast("double") - fitted).alias("residual"))
+
+
+def condition_numbers(df: DataFrame, keys: Sequence[str], xs: Sequence[str]) -> DataFrame:
+    """(keys..., cond_no): the root of the largest over the smallest eigenvalue of
+    X'X, where X holds a column of ones and ``xs``. NULL if X has dependent columns."""
+    cols = [F.lit(1.0), *[F.col(x).cast("double") for x in xs]]
+    k = len(cols)
+    sums = df.groupBy(*keys).agg(F.array(*[F.sum(a * b) for a in cols for b in cols]).alias("sums"))
+    schema = StructType([df.schema[c] for c in keys] + [StructField("cond_no", DoubleType())])
+
+    def solve(batches):
+        for frame in batches:
+            products = _stack(frame["sums"], k, k)
+            good = np.isfinite(products).all(axis=(1, 2))
+            roots = np.linalg.eigvalsh(np.where(good[:, None, None], products, np.eye(k)))
+            good &= roots[:, 0] > roots[:, -1] * 1e-15
+            yield _columns(frame, keys, 1, {"cond_no": np.where(good, np.sqrt(roots[:, -1] / np.where(good, roots[:, 0], 1.0)), np.nan)})
+
+    return sums.mapInPandas(solve, schema)
+
+
+def omnibus(skew: Column, kurtosis: Column, n: Column) -> Column:
+    """D'Agostino and Pearson's K² for normality: the squared normal scores of the
+    skewness (D'Agostino 1970) and of the kurtosis (Anscombe and Glynn 1983), added.
+    ``kurtosis`` is 3 for a normal sample. NULL for fewer than 8 values."""
+    n = n.cast("double")
+    root = skew * F.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    beta = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = F.sqrt(2 * (beta - 1)) - 1
+    z_skew = F.asinh(root / F.sqrt(2 / (w2 - 1))) / F.sqrt(F.log(w2) / 2)
+    centred = (kurtosis - 3 * (n - 1) / (n + 1)) / F.sqrt(
+        24 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5)))
+    third = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6 + 8 / third * (2 / third + F.sqrt(1 + 4 / (third * third)))
+    ratio = (1 - 2 / a) / (1 + centred * F.sqrt(2 / (a - 4)))
+    z_kurtosis = (1 - 2 / (9 * a) - F.signum(ratio) * F.pow(F.abs(ratio), 1 / 3)) / F.sqrt(2 / (9 * a))
+    return F.when(n >= 8, z_skew * z_skew + z_kurtosis * z_kurtosis)

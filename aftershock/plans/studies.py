@@ -88,10 +88,10 @@ def anxiety_model(panel: DataFrame) -> dict[str, DataFrame]:
 
     Returns 'coefficients', 'fit' (n, R², adjusted R², F, log-likelihood,
     AIC, BIC), 'correlations' and 'vif' of the seven filled columns, the
-    ventilator ratio included.
+    ventilator ratio included. The filled columns and the moments are worked out once.
     """
-    filled = anxiety_inputs(panel, scaled=False)
-    scaled = anxiety_inputs(panel, scaled=True)
+    filled = persist_table(anxiety_inputs(panel, scaled=False).select("jurisdiction", "date", *VIF_COLUMNS), "anxiety-inputs")
+    scaled = stats.minmax_scale(filled, KEYS, {c: c for c in [ANXIETY_RESPONSE, *ANXIETY_PREDICTORS]})
     return {
         "coefficients": stats.multiple_ols(scaled, KEYS, ANXIETY_PREDICTORS, ANXIETY_RESPONSE),
         "fit": stats.fit_statistics(scaled, KEYS, ANXIETY_PREDICTORS, ANXIETY_RESPONSE),
@@ -100,6 +100,28 @@ def anxiety_model(panel: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def anxiety_model_residuals(panel: DataFrame) -> DataFrame:
+    """Fitted value and residual of scaled anxiety per jurisdiction and date, beside the scaled predictors."""
+    scaled = persist_table(anxiety_inputs(panel, scaled=True).select(*KEYS, "date", ANXIETY_RESPONSE, *ANXIETY_PREDICTORS),
+                           "anxiety-inputs")
+    coefficients = stats.multiple_ols(scaled, KEYS, ANXIETY_PREDICTORS, ANXIETY_RESPONSE)
+    found = stats.model_residuals(scaled, coefficients, KEYS, ANXIETY_PREDICTORS, ANXIETY_RESPONSE, "date")
+    return found.join(scaled.drop(ANXIETY_RESPONSE), [*KEYS, "date"])
+
+
+def anxiety_model_diagnostics(residuals: DataFrame) -> DataFrame:
+    """Whether the anxiety model's standard errors can be trusted: autocorrelation,
+    normality and conditioning per jurisdiction, from `anxiety_model_residuals`.
+    NULL where there is no fit."""
+    shape = stats.residual_shape(residuals, KEYS, "date").withColumnRenamed("n", "fits")
+    rows = residuals.groupBy(*KEYS).agg(F.count("*").alias("n"))
+    out = rows.join(shape, KEYS, "left").join(stats.condition_numbers(residuals, KEYS, ANXIETY_PREDICTORS), KEYS, "left")
+    out = out.withColumns({"omnibus": stats.omnibus(F.col("skew"), F.col("kurtosis"), F.col("n")),
+                           "cond_no": F.when(F.col("fits") > 0, F.col("cond_no"))})
+    return out.select("jurisdiction", "n", "durbin_watson", "omnibus", F.exp(-F.col("omnibus") / 2).alias("omnibus_p"), "skew",
+                      "kurtosis", "jarque_bera", "jb_p", "cond_no")
+
+
 # Employment columns of the sector study, by published industry name.
 SECTOR_INDUSTRIES = ["Total Nonfarm", "Total Private", "Educational and Health Services",
                      "Professional and Business Services", "Financial Activities", "Leisure and Hospitality",
@@ -193,6 +215,10 @@ def run_anxiety_model(spark: SparkSession, source: str) -> DataFrame:
     return stored(anxiety_model(kept_panel(spark, source)), "anxiety_model")["coefficients"]
 
 
+def run_anxiety_model_diagnostics(spark: SparkSession, source: str) -> DataFrame:
+    return anxiety_model_diagnostics(persist_table(anxiety_model_residuals(kept_panel(spark, source)), "anxiety-residuals"))
+
+
 def run_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     cols = ["cases", "chip_enrollees", "medicaid_enrollees", "homeless", "employed", "arrest_count",
             "shooting_count"]

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aftershock.functions.distributions import betainc, f_upper_p, t_quantile, t_two_sided_p
 from aftershock.operators import stats
@@ -137,3 +138,44 @@ def test_bootstrap_band_brackets_the_line_and_repeats(spark):
         assert ra.point == rb.point
         assert (ra.x, ra.fit, ra.lower, ra.upper) == pytest.approx((rb.x, rb.fit, rb.lower, rb.upper), rel=1e-9)
         assert ra.lower <= ra.fit + 1e-9 and ra.fit <= ra.upper + 1e-9
+
+
+def test_omnibus_matches_published_sample(spark):
+    """62 cholesterol readings with skewness 1.02 and kurtosis 4.58, worked through in D'Agostino, Belanger
+    and D'Agostino (1990): normal scores 3.14 and 2.21."""
+    row = spark.range(1).select(stats.omnibus(F.lit(1.02), F.lit(4.58), F.lit(62)).alias("k2"),
+                                stats.omnibus(F.lit(0.0), F.lit(4.58), F.lit(62)).alias("kurtosis"),
+                                stats.omnibus(F.lit(1.0), F.lit(3.0), F.lit(7)).alias("few")).first()
+    assert row.kurtosis == pytest.approx(2.21 ** 2, abs=0.03)
+    assert row.k2 == pytest.approx(3.14 ** 2 + 2.21 ** 2, abs=0.06) and row.few is None
+
+
+def test_models_with_several_predictors(spark):
+    rng = np.random.default_rng(3)
+    rows, truth = [], {}
+    for key in range(300):
+        n = int(rng.integers(5, 40))
+        x = rng.normal(size=(n, 3))
+        if key % 50 == 0:
+            x[:, 2] = x[:, 0] + x[:, 1]
+        y = x @ [1.0, -2.0, 0.5] + 3 + rng.normal(size=n)
+        truth[key] = x, y
+        rows += [(key, i, float(y[i]), *map(float, x[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "k long, date int, y double, a double, b double, c double")
+    table = stats.multiple_ols(df, ["k"], ["a", "b", "c"], "y")
+    found = {(r.k, r.term): r for r in table.collect()}
+    resid = {(r.k, r.date): r for r in stats.model_residuals(df, table, ["k"], ["a", "b", "c"], "y", "date").collect()}
+    cond = {r.k: r.cond_no for r in stats.condition_numbers(df, ["k"], ["a", "b", "c"]).collect()}
+    for key, (x, y) in truth.items():
+        design = np.column_stack([np.ones(len(y)), x])
+        if key % 50 == 0:
+            assert found[key, "a"].coef is None and resid[key, 0].fitted is None and cond[key] is None
+            continue
+        coef = np.linalg.solve(design.T @ design, design.T @ y)
+        left = y - design @ coef
+        s2 = left @ left / (len(y) - 4)
+        error = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * s2)
+        assert [found[key, t].coef for t in ("const", "a", "b", "c")] == pytest.approx(coef.tolist(), rel=1e-7, abs=1e-9)
+        assert [found[key, t].std_err for t in ("const", "a", "b", "c")] == pytest.approx(error.tolist(), rel=1e-7)
+        assert [resid[key, i].residual for i in range(len(y))] == pytest.approx(left.tolist(), rel=1e-7, abs=1e-9)
+        assert cond[key] == pytest.approx(np.linalg.cond(design), rel=1e-6)

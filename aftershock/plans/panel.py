@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aftershock.functions.dates import date_from_parts, month_start, parse_date
 from aftershock.functions.text import number
 from aftershock.operators.align import assemble_panel
-from aftershock.operators.periods import filter_period, mean_by_date
+from aftershock.operators.periods import filter_equals, filter_period, mean_by_date
 from aftershock.plans.epidemic import epidemic_daily_clean
 from aftershock.plans.health import bed_scores, chip_totals, medicaid_monthly, monthly_cases
 from aftershock.plans.public_safety import public_safety_scores
@@ -38,16 +38,20 @@ def hardship_series(shelter: DataFrame, employment: DataFrame, start: str = "201
     census = shelter_census(shelter)
     homeless = census.groupBy("jurisdiction", month_start("date").alias("date")).agg(
         F.avg(F.col("adults") + F.col("children")).cast("double").alias("homeless"))
-    nonfarm = employment.where(F.col("INDUSTRY") == "Total Nonfarm").select(
-        "jurisdiction", date_from_parts("REFERENCE_YEAR", "REFERENCE_MONTH").alias("date"),
-        F.col("EMPLOYMENT").cast("double").alias("e")).where(F.col("date").isNotNull())
-    employed = nonfarm.groupBy("jurisdiction", "date").agg(F.avg("e").alias("employed"))
+    employed = nonfarm_employment(employment)
     keys = shelter.select("jurisdiction").union(employment.select("jurisdiction"))
     months = calendar_spine(keys, start, end, step="month")
     return assemble_panel(months, [homeless, employed], ["jurisdiction", "date"]).select(
         "jurisdiction", "date", "homeless", "employed")
 
 
+def nonfarm_employment(employment: DataFrame) -> DataFrame:
+    """Mean non-farm employment per jurisdiction and month over the month's rows (revisions)."""
+    rows = filter_equals(employment, "INDUSTRY", "Total Nonfarm").select(
+        "jurisdiction", date_from_parts("REFERENCE_YEAR", "REFERENCE_MONTH").alias("date"), F.col("EMPLOYMENT").alias("e"))
+    return mean_by_date(rows.where(F.col("date").isNotNull()), ["jurisdiction"], "date", {"employed": "e"})
+
+
 def anxiety_series(survey: DataFrame) -> DataFrame:
     """Unweighted mean survey value per jurisdiction and exact survey date."""
     rows = survey.select("jurisdiction", parse_date("DATE", "M/d/yyyy").alias("date"), number("value").alias("v"))

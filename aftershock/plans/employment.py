@@ -3,11 +3,11 @@ month of the base years, beside month-end epidemic running totals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aftershock.functions.arithmetic import pscore
-from aftershock.functions.dates import date_from_parts
+from aftershock.functions.dates import date_from_parts, parse_date
 from aftershock.functions.text import identifier_label
 from aftershock.operators.align import complete_series, join_month_end
 from aftershock.operators.excess import same_slot_mean
@@ -88,6 +88,40 @@ def employment_excess(raw: DataFrame, clean: DataFrame, start: str = "2020-02-01
                        "baseline", "value", pscore("value", "baseline").alias("pscore"))
 
 
+def employment_score_vintages(raw: DataFrame, first: str = "2020-03-31", start: str = "2020-02-01", end: str = "2020-10-01",
+                              base_years=(2010, 2020), industries=SCORED_INDUSTRIES) -> DataFrame:
+    """Each scored month's value, baseline and p-score as `employment_excess` would
+    have given them at every month end (``as_of``) from ``first`` to the latest
+    publication, to show how far revisions move early findings.
+
+    Rows are summed by the month end from which they were known. Running totals over
+    those give a value that holds until the next publication. Rows without a readable publication date are dropped.
+    """
+    rows = raw.select("jurisdiction", identifier_label("INDUSTRY").alias("industry"),
+                      date_from_parts("REFERENCE_YEAR", "REFERENCE_MONTH").alias("month"),
+                      F.last_day(parse_date("PUBLICATION_DATE", "yyyy-MM-dd")).alias("known"),
+                      F.coalesce(F.col("EMPLOYMENT").cast("double"), F.lit(0.0)).alias("employment"))
+    last = rows.agg(F.max("known")).scalar()
+    scored = F.col("month").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    past = (F.year("month") >= base_years[0]) & (F.year("month") < base_years[1])
+    rows = rows.where(F.col("industry").isin([label(i) for i in industries]) & (scored | past) & F.col("known").isNotNull())
+    keys = ["jurisdiction", "industry"]
+    known = rows.groupBy(*keys, "month", F.greatest("known", F.lit(first).cast("date")).alias("known")).agg(
+        F.sum("employment").alias("total"), F.count("*").alias("n"))
+    sofar = Window.partitionBy(*keys, "month").orderBy("known")
+    until = F.coalesce(F.add_months(F.trunc(F.lead("known").over(sofar), "month"), -1), F.trunc(last, "month"))
+    spans = known.select(*keys, "month", F.trunc("known", "month").alias("known"), until.alias("until"),
+                         (F.sum("total").over(sofar) / F.sum("n").over(sofar)).alias("value"))
+    ends = F.sequence("known", "until", F.expr("interval 1 month"))
+    values = spans.where("known <= until").select(*keys, "month", "value", F.explode(ends).alias("as_of"))
+    # Scored months of several years would share a slot, so each value is kept with its month.
+    slots = values.groupBy(*keys, F.month("month").alias("slot"), "as_of").agg(
+        F.avg(F.when(past, F.col("value"))).alias("baseline"),
+        F.collect_list(F.when(scored, F.struct("month", "value"))).alias("found"))
+    out = slots.select(*keys, "as_of", "baseline", F.inline("found"))
+    return out.select(*keys, "month", F.last_day("as_of").alias("as_of"), "baseline", "value", pscore("value", "baseline").alias("pscore"))
+
+
 def employment_excess_wide(excess: DataFrame) -> DataFrame:
     """The excess report pivoted to one row per jurisdiction and month with
     ``<short>_avg``, ``<short>_cvd`` and ``<short>_pscore`` per industry."""
@@ -113,6 +147,10 @@ def run_employment_excess_wide(spark: SparkSession, source: str) -> DataFrame:
     return written_report(employment_excess_wide(employment_excess(*_load(spark, source))), "employment_excess_wide")
 
 
+def run_employment_score_vintages(spark: SparkSession, source: str) -> DataFrame:
+    return employment_score_vintages(Extracts(spark, source).table("employment_monthly"))
+
+
 def run_pivot_mean(spark: SparkSession, source: str) -> DataFrame:
     raw = Extracts(spark, source).table("employment_monthly")
     shown = ["Total Nonfarm", "Total Private", "Leisure and Hospitality", "Retail Trade", "Information"]

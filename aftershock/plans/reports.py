@@ -96,12 +96,12 @@ def shock_chart_series(reports: dict[str, DataFrame]) -> DataFrame:
     charts = []
     for chart, (report, scores, fills) in CHARTS.items():
         rows = reports[report].select("jurisdiction", "date", "cases", *scores)
-        flags = {score: f"{score}_filled" if fills else None for score in scores}
+        lines = [(score, score, F.lit(False)) for score in [*scores, "cases"]]
         if fills:
-            rows = fill_mean(rows, ["jurisdiction"], {score: score for score in scores}, flags=flags)
-        lines = [F.struct(F.lit(name).alias("series"), F.col(name).cast("double").alias("value"),
-                          (F.col(flag) if flag else F.lit(False)).alias("filled"))
-                 for name, flag in [*flags.items(), ("cases", None)]]
+            rows = fill_mean(rows, ["jurisdiction"], {s: f"{s}_shown" for s in scores}, flags={s: f"{s}_filled" for s in scores})
+            lines = [(s, f"{s}_shown", F.col(f"{s}_filled")) for s in scores] + lines[-1:]
+        lines = [F.struct(F.lit(series).alias("series"), F.col(shown).cast("double").alias("value"), filled.alias("filled"))
+                 for series, shown, filled in lines]
         charts.append(rows.select(F.lit(chart).alias("chart"), "jurisdiction", "date", F.inline(F.array(*lines))))
     return reduce(DataFrame.unionByName, charts)
 

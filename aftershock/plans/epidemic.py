@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aftershock.functions.dates import month_start, parse_date
@@ -49,17 +49,17 @@ CITYWIDE_COLUMNS = ["jurisdiction", "date", "case_count", "hosp_count", "death_c
 CLEAN_COLUMNS = [*CITYWIDE_COLUMNS, *DISTRICT_COLUMNS]
 
 
-def epidemic_versions(raw: DataFrame, pattern: str = DATE_PATTERN, districts: bool = True) -> DataFrame:
+def epidemic_versions(raw: DataFrame, pattern: str = DATE_PATTERN, districts: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed feed rows: jurisdiction, date (NULL when unparsed), published_at
     and every count as a whole number (blank or junk text gives NULL).
     ``districts=False`` keeps only the citywide counts, so the scan reads
-    only their columns."""
+    only their columns; ``keep`` names further columns to keep as they are."""
     cols = [F.col("jurisdiction"), parse_date("DATE_OF_INTEREST", pattern).alias("date"), F.col("published_at")]
     cols += [whole_number(src).alias(out) for out, src in CITYWIDE.items()]
     if districts:
         cols += [whole_number(f"{p}_{m}").alias(f"{p.lower()}_{m.lower()}")
                  for p in DISTRICT_PREFIXES.values() for m in DISTRICT_MEASURES]
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 def latest_versions(versions: DataFrame, keys=("jurisdiction", "date")) -> DataFrame:
@@ -73,17 +73,17 @@ def latest_versions(versions: DataFrame, keys=("jurisdiction", "date")) -> DataF
             .select(*keys, "v.*"))
 
 
-def unparsed_date_rows(raw: DataFrame, pattern: str = DATE_PATTERN) -> int:
-    """Number of feed rows whose date does not parse (they are dropped)."""
-    return raw.where(parse_date("DATE_OF_INTEREST", pattern).isNull()).count()
-
-
-def epidemic_daily_clean(raw: DataFrame, pattern: str = DATE_PATTERN, districts: bool = True) -> DataFrame:
+def epidemic_daily_clean(raw: DataFrame, pattern: str = DATE_PATTERN, districts: bool = True,
+                         observed: Observation | None = None) -> DataFrame:
     """One row per jurisdiction and day: latest version, citywide counts with
     NULL as 0, running totals (deaths include probable deaths), and the 15
-    district counts as published (left out with ``districts=False``)."""
-    latest = latest_versions(epidemic_versions(raw, pattern, districts).where(F.col("date").isNotNull()))
-    return with_running_totals(latest)
+    district counts as published (left out with ``districts=False``).
+
+    ``observed`` gets ``dropped``, the number of rows without a readable date."""
+    versions = epidemic_versions(raw, pattern, districts)
+    if observed is not None:
+        versions = versions.observe(observed, F.count_if(F.col("date").isNull()).alias("dropped"))
+    return with_running_totals(latest_versions(versions.where(F.col("date").isNotNull())))
 
 
 def with_running_totals(latest: DataFrame) -> DataFrame:
@@ -156,9 +156,11 @@ def reporting_triangle(raw: DataFrame) -> DataFrame:
 def clean_epidemic_feed(raw: DataFrame, purpose: str = "epidemic_daily_clean") -> tuple[DataFrame, int]:
     """Write the cleaned daily series as a table in the shared folder and
     return it (read back) with the number of feed rows dropped because their
-    date did not parse."""
-    table = persist_table(epidemic_daily_clean(raw), purpose)
-    dropped = unparsed_date_rows(raw)
+    date did not parse. One pass does both; should an executor be lost in it,
+    rows read again may count twice in that number, never in the table."""
+    observed = Observation("epidemic feed")
+    table = persist_table(epidemic_daily_clean(raw, observed=observed), purpose)
+    dropped = observed.get["dropped"]
     log.info("epidemic feed: %d rows dropped for unparsed dates", dropped)
     return table, dropped
 

@@ -1,9 +1,8 @@
-"""Keyed merges that hold the latest version of each key, batch by batch.
+"""Keyed tables that hold the latest version of each key, batch by batch.
 
-Both merges keep their state in a ``VersionedTable``: applying a batch
-writes the merged snapshot and commits it under the batch id, so a batch
-applied twice (a rerun after a stop) changes nothing, and a stop before the
-commit leaves the previous snapshot in force.
+A batch adds its rows to a partitioned table, and reading picks one row per key by an
+ordered aggregate. Nothing stored is ever rewritten, so the cost of a batch depends on
+the batch alone, and a rerun after a stop neither loses nor doubles anything.
 """
 
 from __future__ import annotations
@@ -15,37 +14,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from aftershock.functions.dates import parse_date
-
 from aftershock.plans.epidemic import CITYWIDE, DATE_PATTERN, epidemic_versions, latest_versions
 from aftershock.plans.public_safety import merged_arrests
 from aftershock.session import work_dir
+from aftershock.sources.batches import append_batch, read_batches
 from aftershock.sources.extracts import Extracts
-from aftershock.sources.store import VersionedTable
 
 EPIDEMIC_KEYED = StructType([
     StructField("jurisdiction", StringType()), StructField("date", DateType()),
     StructField("published_at", TimestampType()),
     *[StructField(c, LongType()) for c in CITYWIDE],
 ])
-QUARANTINE = StructType([StructField("batch", LongType()), StructField("record", StringType())])
+QUARANTINE = StructType([StructField("record", StringType()), StructField("copies", LongType())])
+
+
+def upsert_epidemic_batch(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Add one batch of raw feed rows to the table under ``root``. Rows without a
+    readable date or a publication time go to quarantine as JSON, with their number of copies."""
+    typed = epidemic_versions(batch, DATE_PATTERN, districts=False)
+    usable = F.col("date").isNotNull() & F.col("published_at").isNotNull()
+    append_batch(latest_versions(typed.where(usable)).select(*EPIDEMIC_KEYED.fieldNames()), f"{root}/versions", batch_id)
+    dated = epidemic_versions(batch.withColumn("record", F.to_json(F.struct(*batch.columns))), DATE_PATTERN, districts=False, keep=("record",))
+    append_batch(dated.where(~usable).groupBy("record").agg(F.count("*").alias("copies")), f"{root}/quarantine", batch_id)
 
 
-def epidemic_store(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, EPIDEMIC_KEYED, QUARANTINE)
+def epidemic_table(spark: SparkSession, root: str) -> DataFrame:
+    """The latest published version of each jurisdiction and day. Equal or earlier versions change nothing."""
+    stored = read_batches(spark, f"{root}/versions", EPIDEMIC_KEYED).drop("batch")
+    return latest_versions(stored).select(*EPIDEMIC_KEYED.fieldNames())
 
 
-def upsert_epidemic_batch(store: VersionedTable, batch: DataFrame, batch_id: int) -> bool:
-    """Merge one batch of raw feed rows: rows without a readable date or a
-    publication time go to quarantine, and a row replaces the stored one only when its published_at is later."""
-    if store.is_committed(batch_id):
-        return False
-    typed = epidemic_versions(batch, DATE_PATTERN).select("jurisdiction", "date", "published_at", *CITYWIDE)
-    bad = batch.where(parse_date("DATE_OF_INTEREST", DATE_PATTERN).isNull() | F.col("published_at").isNull())
-    quarantined = bad.select(F.lit(batch_id).cast("bigint").alias("batch"),
-                             F.to_json(F.struct(*[F.col(c) for c in batch.columns])).alias("record"))
-    merged = latest_versions(store.current().unionByName(typed.where("date is not null and published_at is not null")))
-    return store.commit(merged, batch_id, quarantined)
+def epidemic_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """(batch, record, copies) of every row that could not be used."""
+    return read_batches(spark, f"{root}/quarantine", QUARANTINE).distinct().select("batch", "record", "copies")
 
 
 def publication_batches(raw: DataFrame) -> list[tuple[int, DataFrame]]:
@@ -63,14 +64,14 @@ def publication_batches(raw: DataFrame) -> list[tuple[int, DataFrame]]:
 
 def run_epidemic_upsert(spark: SparkSession, source: str) -> DataFrame:
     raw = Extracts(spark, source).table("epidemic_daily")
-    store = epidemic_store(spark, work_dir(spark, "epidemic_upsert"))
+    root = work_dir(spark, "epidemic_upsert")
     for batch_id, batch in publication_batches(raw):
-        upsert_epidemic_batch(store, batch, batch_id)
-    return store.current()
+        upsert_epidemic_batch(batch, root, batch_id)
+    return epidemic_table(spark, root)
 
 
-ARRESTS_KEYED = StructType([
-    StructField("ARREST_KEY", LongType()), StructField("arrest_date", DateType()),
+ARREST_ROWS = StructType([
+    StructField("ARREST_KEY", LongType()), StructField("ARREST_DATE", StringType()),
     StructField("jurisdiction", StringType()), StructField("ARREST_BORO", StringType()),
     StructField("ARREST_PRECINCT", IntegerType()),
     StructField("OFNS_DESC", StringType()), StructField("LAW_CAT_CD", StringType()),
@@ -80,22 +81,20 @@ ARRESTS_KEYED = StructType([
 ])
 
 
-def merge_extract(store: VersionedTable, extract_rows: DataFrame, batch_id: int) -> bool:
-    """Merge raw arrest rows into the keyed table: a year-to-date row replaces a
-    historic one, never the other way, so extracts can come in any order and again."""
-    if store.is_committed(batch_id):
-        return False
-    stored = store.current()
-    as_raw = stored.select(
-        "ARREST_KEY", F.date_format("arrest_date", "MM/dd/yyyy").alias("ARREST_DATE"), "jurisdiction", "ARREST_BORO",
-        "ARREST_PRECINCT", "OFNS_DESC", "LAW_CAT_CD", "AGE_GROUP", "PERP_SEX", "X_COORD_CD", "Y_COORD_CD",
-        "extract")
-    return store.commit(merged_arrests(as_raw.unionByName(extract_rows.select(*as_raw.columns))), batch_id)
+def merge_extract(extract_rows: DataFrame, root: str, batch_id: int) -> None:
+    """Add the distinct rows of an extract of arrests to the table under ``root``."""
+    append_batch(extract_rows.select(*[F.col(f.name).cast(f.dataType) for f in ARREST_ROWS]).distinct(), root, batch_id)
+
+
+def arrest_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ARREST_KEY. A year-to-date row replaces a historic one, never the
+    other way, so extracts can come in any order and again."""
+    return merged_arrests(read_batches(spark, root, ARREST_ROWS)).drop("extract")
 
 
 def run_incident_extract_merge(spark: SparkSession, source: str) -> DataFrame:
     raw = Extracts(spark, source).table("arrests")
-    store = VersionedTable(spark, work_dir(spark, "arrest_merge"), ARRESTS_KEYED)
-    merge_extract(store, raw.where(F.col("extract") == "historic"), 1)
-    merge_extract(store, raw.where(F.col("extract") == "year_to_date"), 2)
-    return store.current().drop("extract")
+    root = work_dir(spark, "arrest_merge")
+    for batch_id, extract in enumerate(("historic", "year_to_date"), 1):
+        merge_extract(raw.where(F.col("extract") == extract), root, batch_id)
+    return arrest_table(spark, root)

@@ -9,9 +9,9 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from aftershock.functions.dates import month_start, parse_date
 from aftershock.operators.windows import running_total
-from aftershock.plans.upsert import epidemic_store, upsert_epidemic_batch
+from aftershock.plans.upsert import epidemic_table, upsert_epidemic_batch
 from aftershock.session import work_dir
-from aftershock.sources.store import VersionedTable
+from aftershock.sources.batches import append_batch, read_batches
 from aftershock.streaming.sources import extract_stream
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,10 +41,8 @@ def _run(spark: SparkSession, writer, state_store: str | None):
 
 MONTHLY = StructType([StructField("jurisdiction", StringType()), StructField("month", DateType()),
                       StructField("arrests", LongType())])
-EPIDEMIC_CLEAN = StructType([StructField("jurisdiction", StringType()), StructField("date", DateType()),
-                             *[StructField(c, LongType()) for c in
-                               ("case_count", "hosp_count", "death_count", "death_count_prob", "cum_case_count",
-                                "cum_hosp_count", "cum_death_count")]])
+EPIDEMIC_CLEAN = ["jurisdiction", "date", "case_count", "hosp_count", "death_count", "death_count_prob", "cum_case_count",
+                  "cum_hosp_count", "cum_death_count"]
 VICTIM_COLUMNS = ["INCIDENT_KEY", "occur_date", "OCCUR_TIME", "jurisdiction", "BORO", "PRECINCT",
                   "STATISTICAL_MURDER_FLAG", "VIC_AGE_GROUP", "VIC_SEX", "X_COORD_CD", "Y_COORD_CD"]
 
@@ -59,32 +57,21 @@ def monthly_arrest_updates(stream: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("arrests"))
 
 
-def replace_keys(store: VersionedTable, updates: DataFrame, batch_id: int, keys: list[str]) -> bool:
-    """Commit ``updates`` over the stored rows of the same keys. The micro-batch
-    is read twice (its keys, then its rows), so it is persisted for the commit;
-    if an executor is lost Spark recomputes it from the replayable source."""
-    if store.is_committed(batch_id):
-        return False
-    updates = updates.persist()
-    try:
-        kept = store.current().join(updates.select(*keys), keys, "left_anti")
-        return store.commit(kept.unionByName(updates.select(*store.schema.fieldNames())), batch_id)
-    finally:
-        updates.unpersist()
-
-
 def arrest_stream_monthly(spark: SparkSession, source: str, state_root: str,
                           max_files_per_trigger: int | None = None, state_store: str | None = ROCKSDB) -> DataFrame:
     """Run the monthly arrest stream over ``<source>/arrests.parquet`` until
-    caught up; state and results live under ``state_root``."""
-    store = VersionedTable(spark, f"{state_root}/results", MONTHLY)
+    caught up; state and results live under ``state_root``.
+
+    A micro-batch adds the new counts of the months it touches. Distinct counts only
+    grow, so the largest one of a month is its latest, however often a batch is written."""
+    results = f"{state_root}/results"
     updates = monthly_arrest_updates(extract_stream(spark, source, "arrests", max_files_per_trigger))
     writer = (updates.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: replace_keys(store, df, batch_id, ["jurisdiction", "month"]))
+              .foreachBatch(lambda df, batch_id: append_batch(df, results, batch_id))
               .option("checkpointLocation", f"{state_root}/checkpoint")
               .trigger(availableNow=True))
     _run(spark, writer, state_store)
-    return store.current()
+    return read_batches(spark, results, MONTHLY).groupBy("jurisdiction", "month").agg(F.max("arrests").alias("arrests"))
 
 
 def clean_from_latest(latest: DataFrame) -> DataFrame:
@@ -94,26 +81,20 @@ def clean_from_latest(latest: DataFrame) -> DataFrame:
     out = running_total(filled, ["jurisdiction"], "date", {
         "cum_case_count": F.col("case_count"), "cum_hosp_count": F.col("hosp_count"),
         "cum_death_count": F.col("death_count") + F.col("death_count_prob")})
-    return out.select(*EPIDEMIC_CLEAN.fieldNames())
+    return out.select(*EPIDEMIC_CLEAN)
 
 
 def epidemic_stream_upsert(spark: SparkSession, source: str, state_root: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the feed into the keyed latest-version table and keep the cleaned
-    series (with running totals) committed per micro-batch."""
-    keyed = epidemic_store(spark, f"{state_root}/keyed")
-    clean = VersionedTable(spark, f"{state_root}/clean", EPIDEMIC_CLEAN)
-
-    def apply(df: DataFrame, batch_id: int) -> None:
-        upsert_epidemic_batch(keyed, df, batch_id)
-        if not clean.is_committed(batch_id):
-            clean.commit(clean_from_latest(keyed.current()), batch_id)
-
+    """Stream the feed into the keyed latest-version table and return the cleaned
+    series over it, in which a correction moves every later running total."""
+    keyed = f"{state_root}/keyed"
     writer = (extract_stream(spark, source, "epidemic_daily", max_files_per_trigger).writeStream
-              .foreachBatch(apply).option("checkpointLocation", f"{state_root}/checkpoint")
+              .foreachBatch(lambda df, batch_id: upsert_epidemic_batch(df, keyed, batch_id))
+              .option("checkpointLocation", f"{state_root}/checkpoint")
               .trigger(availableNow=True))
     _run(spark, writer, None)
-    return clean.current()
+    return clean_from_latest(epidemic_table(spark, keyed))
 
 
 def victim_rows(stream: DataFrame) -> DataFrame:

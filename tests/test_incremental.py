@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from aftershock.plans.batch import excess_batch_run
 from aftershock.plans.epidemic import epidemic_daily_clean
 from aftershock.plans.public_safety import monthly_arrests
-from aftershock.plans.upsert import (ARRESTS_KEYED, epidemic_store, merge_extract, publication_batches,
-                                     upsert_epidemic_batch)
-from aftershock.sources.store import VersionedTable
+from aftershock.plans.upsert import (arrest_table, epidemic_quarantine, epidemic_table, merge_extract,
+                                     publication_batches, upsert_epidemic_batch)
 from aftershock.streaming.jobs import (arrest_stream_monthly, epidemic_stream_upsert, incident_stream_dedup)
 from tests.compare import same_rows
 
@@ -36,33 +35,32 @@ def split_into_files(spark, source, name, parts, order, folder):
 def test_epidemic_upsert_any_batching_and_reapplied_batches(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/epidemic_daily.parquet")
     expected = epidemic_daily_clean(raw).select("jurisdiction", "date")
-    one = epidemic_store(spark, tempfile.mkdtemp(prefix="upsert-one-"))
-    upsert_epidemic_batch(one, raw, 1)
-    many = epidemic_store(spark, tempfile.mkdtemp(prefix="upsert-many-"))
+    one, many, by_month = (tempfile.mkdtemp(prefix="upsert-") for _ in range(3))
+    assert epidemic_table(spark, one).count() == epidemic_quarantine(spark, one).count() == 0
+    upsert_epidemic_batch(raw, one, 1)
     shuffled = raw.withColumn("__b", F.pmod(F.xxhash64("jurisdiction", "DATE_OF_INTEREST", "published_at"), F.lit(4)))
-    for b in (3, 0, 2, 1):
-        upsert_epidemic_batch(many, shuffled.where(F.col("__b") == b).drop("__b"), b + 10)
-    assert not upsert_epidemic_batch(many, shuffled.where(F.col("__b") == 0).drop("__b"), 10)
-    assert same_rows(rows(one.current()), rows(many.current())) is None
-    assert one.current().count() == expected.count()
-    assert one.quarantine().count() == raw.count() - raw.where(
-        F.col("DATE_OF_INTEREST").rlike(r"^\d{2}/\d{2}/\d{4}$")).count()
-    by_month = epidemic_store(spark, tempfile.mkdtemp(prefix="upsert-month-"))
+    for b in (3, 0, 2, 1, 0):  # one batch comes again
+        upsert_epidemic_batch(shuffled.where(F.col("__b") == b).drop("__b"), many, b + 10)
+    assert same_rows(rows(epidemic_table(spark, one)), rows(epidemic_table(spark, many))) is None
+    assert epidemic_table(spark, one).count() == expected.count()
+    undated = raw.count() - raw.where(F.col("DATE_OF_INTEREST").rlike(r"^\d{2}/\d{2}/\d{4}$")).count()
+    for root in (one, many):
+        assert epidemic_quarantine(spark, root).agg(F.sum("copies")).first()[0] == undated > 0
     for batch_id, batch in publication_batches(raw):
-        upsert_epidemic_batch(by_month, batch, batch_id)
-    assert same_rows(rows(one.current()), rows(by_month.current())) is None
+        upsert_epidemic_batch(batch, by_month, batch_id)
+    assert same_rows(rows(epidemic_table(spark, one)), rows(epidemic_table(spark, by_month))) is None
 
 
 def test_extract_merge_is_idempotent(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/arrests.parquet")
-    store = VersionedTable(spark, tempfile.mkdtemp(prefix="merge-"), ARRESTS_KEYED)
-    merge_extract(store, raw.where(F.col("extract") == "historic"), 1)
-    merge_extract(store, raw.where(F.col("extract") == "year_to_date"), 2)
-    first = rows(store.current())
-    assert not merge_extract(store, raw.where(F.col("extract") == "year_to_date"), 2)
-    merge_extract(store, raw.where(F.col("extract") == "year_to_date"), 3)
-    merge_extract(store, raw.where(F.col("extract") == "historic"), 4)
-    assert same_rows(first, rows(store.current())) is None
+    root = f"{tempfile.mkdtemp(prefix='merge-')}/arrests"
+    historic, current = (raw.where(F.col("extract") == name) for name in ("historic", "year_to_date"))
+    merge_extract(historic, root, 1)
+    merge_extract(current, root, 2)
+    first = rows(arrest_table(spark, root))
+    for extract, batch_id in ((current, 2), (current, 3), (historic, 4)):
+        merge_extract(extract, root, batch_id)
+    assert same_rows(first, rows(arrest_table(spark, root))) is None
     assert len(first) == raw.select("ARREST_KEY").distinct().count()
 
 

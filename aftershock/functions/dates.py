@@ -84,9 +84,3 @@ def date_from_parts(year: Column | str, month: Column | str) -> Column:
 def month_start(col: Column | str) -> Column:
     """Day 1 of the date's month."""
     return F.trunc(F.col(col) if isinstance(col, str) else col, "MM")
-
-
-def is_month_end(col: Column | str) -> Column:
-    """True on the last calendar day of a month."""
-    d = F.col(col) if isinstance(col, str) else col
-    return d == F.last_day(d)

@@ -40,7 +40,7 @@ def join_month_end(monthly: DataFrame, daily: DataFrame, keys: Sequence[str],
 
 def assemble_panel(base: DataFrame, frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     """Fold left joins onto ``base``; each frame has one row per ``on`` key."""
-    return reduce(lambda acc, f: acc.join(f, list(on), "left"), frames, base)
+    return reduce(lambda rows, frame: join_on_period(rows, frame, on), frames, base)
 
 
 def complete_series(rows: DataFrame, keys: Sequence[str], date: str, start: str, end: str,

@@ -120,7 +120,7 @@ def pivot_wide(df: DataFrame, index: Sequence[str], category: str, values: Seque
 
 def union_extracts(current: DataFrame, historic: DataFrame) -> DataFrame:
     """Distinct union of two extracts, matched by column position."""
-    return current.union(historic).distinct()
+    return distinct_rows(current.union(historic))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

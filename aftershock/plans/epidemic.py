@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from aftershock.functions.dates import month_start, parse_date
 from aftershock.functions.text import whole_number
 from aftershock.operators.align import join_month_end
-from aftershock.operators.periods import monthly_sum, preview
+from aftershock.operators.periods import preview
 from aftershock.operators.windows import running_total
 from aftershock.session import persist_table
 from aftershock.sources.calendar import calendar_spine
-from aftershock.sources.extracts import Extracts
+from aftershock.sources.extracts import Extracts, sql_over_frames
 
 DATE_PATTERN = "MM/dd/yyyy"
 log = logging.getLogger(__name__)
@@ -99,11 +99,18 @@ def with_running_totals(latest: DataFrame) -> DataFrame:
     return totals.select(*[c for c in CLEAN_COLUMNS if c in totals.columns])
 
 
-def monthly_counts(clean: DataFrame, date_col: str = "month") -> DataFrame:
+MONTHLY_COUNTS = """
+SELECT jurisdiction, CAST(trunc(date, 'MM') AS DATE) AS month,
+       sum(case_count) AS cases, sum(hosp_count) AS hospitalizations, sum(death_count) AS deaths
+FROM {clean}
+GROUP BY 1, 2
+"""
+
+
+def monthly_counts(clean: DataFrame) -> DataFrame:
     """Monthly sums of cases, hospitalisations and deaths (probable deaths
     excluded) per jurisdiction."""
-    return monthly_sum(clean, ["jurisdiction"], "date", {
-        "case_count": "cases", "hosp_count": "hospitalizations", "death_count": "deaths"}, month_col=date_col)
+    return sql_over_frames(clean.sparkSession, MONTHLY_COUNTS, clean=clean)
 
 
 def district_daily(clean: DataFrame) -> DataFrame:
@@ -174,7 +181,7 @@ def run_epidemic_daily_clean(spark: SparkSession, source: str) -> DataFrame:
 
 def run_monthly_sum(spark: SparkSession, source: str) -> DataFrame:
     clean = epidemic_daily_clean(Extracts(spark, source).table("epidemic_daily"), districts=False)
-    return monthly_counts(clean).select("jurisdiction", "month", "cases", "hospitalizations", "deaths")
+    return monthly_counts(clean)
 
 
 def run_month_end_rows(spark: SparkSession, source: str) -> DataFrame:

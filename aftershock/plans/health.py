@@ -13,7 +13,7 @@ from aftershock.operators.excess import trailing_pscore
 from aftershock.operators.periods import filter_period, monthly_sum
 from aftershock.plans.epidemic import epidemic_daily_clean
 from aftershock.session import persist_table
-from aftershock.sources.extracts import Extracts, normalize_headers
+from aftershock.sources.extracts import Extracts, normalize_headers, rename_columns
 
 CHILD_PLAN_PATTERN = "yyyy/M/d"
 MONTH_PATTERN = "MM/dd/yyyy"
@@ -95,7 +95,7 @@ def bed_monthly(raw: DataFrame, pattern: str = MONTH_PATTERN) -> DataFrame:
 def bed_scores(raw: DataFrame, clean: DataFrame, scale: float = 100.0) -> DataFrame:
     """Monthly bed means per hospitalisation and their trailing p-scores over
     all months with census rows (no range cut)."""
-    beds = bed_monthly(raw).withColumnRenamed("month", "date").join(monthly_hosp(clean), ["jurisdiction", "date"], "left")
+    beds = rename_columns(bed_monthly(raw), {"month": "date"}).join(monthly_hosp(clean), ["jurisdiction", "date"], "left")
     beds = beds.withColumns({f"{b}_per_hosp": per_exposure(f"{b}_mean", "hosp") for b in BEDS})
     return trailing_pscore(beds, ["jurisdiction"], "date", {
         "nursing_mean": "nursing_pscore",
@@ -183,7 +183,7 @@ def run_monthly_mean(spark: SparkSession, source: str) -> DataFrame:
 def run_per_exposure(spark: SparkSession, source: str) -> DataFrame:
     ex = _ex(spark, source)
     beds = bed_monthly(ex.table("bed_census")).select("jurisdiction", "month", "nursing_mean")
-    hosp = monthly_hosp(epidemic_daily_clean(ex.table("epidemic_daily"), districts=False)).withColumnRenamed("date", "month")
+    hosp = rename_columns(monthly_hosp(epidemic_daily_clean(ex.table("epidemic_daily"), districts=False)), {"date": "month"})
     out = beds.join(hosp, ["jurisdiction", "month"], "left")
     return out.select("jurisdiction", "month", "nursing_mean", "hosp",
                       per_exposure("nursing_mean", "hosp").alias("nursing_per_hosp"))

@@ -20,6 +20,7 @@ from aftershock.plans.health import bed_scores, chip_totals, medicaid_monthly, m
 from aftershock.plans.public_safety import public_safety_scores
 from aftershock.plans.shelter import shelter_census
 from aftershock.session import persist_table
+from aftershock.sources import files
 from aftershock.sources.calendar import calendar_spine
 from aftershock.sources.extracts import Extracts
 
@@ -74,20 +75,29 @@ def indicator_panel(ex: Extracts, start: str = "2019-01-01", end: str = "2020-11
     return assemble_panel(base, frames, ["jurisdiction", "date"]).select(*PANEL_COLUMNS)
 
 
-_KEPT: dict[tuple[str, str], DataFrame] = {}
+# Extracts that the panel reads.
+PANEL_EXTRACTS = ("epidemic_daily", "child_plan_enrollment", "medicaid_enrollment", "shelter_daily", "employment_monthly",
+                  "anxiety_survey", "shootings", "arrests", "bed_census")
+_KEPT: dict[tuple[str, str], tuple[list, DataFrame]] = {}
 
 
 def kept_panel(spark: SparkSession, source: str) -> DataFrame:
-    """The panel table that the studies of a session share, built when there is
-    none yet. `run_indicator_panel` builds it again, after new extracts arrive."""
-    kept = _KEPT.get((spark.sparkContext.applicationId, source))
-    return run_indicator_panel(spark, source) if kept is None else kept
+    """The panel table that the studies of a session share. It is built anew once an
+    extract has changed, as its size and time of change tell."""
+    stamps, panel = _KEPT.get((spark.sparkContext.applicationId, source), (None, None))
+    return panel if stamps == _stamps(spark, source) else run_indicator_panel(spark, source)
+
+
+def _stamps(spark: SparkSession, source: str) -> list[tuple[int, int, int]]:
+    ex = Extracts(spark, source)
+    return [files.stamp(spark, ex.path(name)) for name in PANEL_EXTRACTS]
 
 
 def run_indicator_panel(spark: SparkSession, source: str) -> DataFrame:
     """Build the panel from the extracts and keep it as the studies' table."""
+    stamps = _stamps(spark, source)
     panel = persist_table(indicator_panel(Extracts(spark, source)), "indicator_panel")
-    _KEPT[(spark.sparkContext.applicationId, source)] = panel
+    _KEPT[(spark.sparkContext.applicationId, source)] = stamps, panel
     return panel
 
 

@@ -14,7 +14,7 @@ from aftershock.plans.epidemic import DISTRICT_MEASURES, DISTRICT_PREFIXES, epid
 from aftershock.plans.shelter import shelter_census
 from aftershock.plans.survey import SPLITS
 from aftershock.session import persist_table
-from aftershock.sources.extracts import Extracts
+from aftershock.sources.extracts import Extracts, sql_over_frames
 
 # Epidemic measures: name -> the citywide count and the ending of the district counts.
 EPIDEMIC = {"cases": ("case_count", "case_count"), "hospitalizations": ("hosp_count", "hospitalized_count"),
@@ -44,12 +44,18 @@ def compared_totals(epidemic: DataFrame, shelter: DataFrame, survey: DataFrame)
         _compared(weeks, F.col("Week"), {f"surveyed_{split}": (people[split], people["age"]) for split in ("origin", "sex")})])
 
 
-def reconcile(compared: DataFrame) -> DataFrame:
+RECONCILED = """
+SELECT measure, jurisdiction, count(*) AS compared,
+       count_if(abs(parts - total) > :tolerance) AS unequal, max(abs(parts - total)) AS largest
+FROM {compared}
+GROUP BY measure, jurisdiction
+"""
+
+
+def reconcile(compared: DataFrame, tolerance: int = 0) -> DataFrame:
     """Per measure and jurisdiction: how many totals were ``compared``, how many are
-    ``unequal`` to their parts, and the ``largest`` difference."""
-    apart = F.abs(F.col("parts") - F.col("total"))
-    return compared.groupBy("measure", "jurisdiction").agg(
-        F.count("*").alias("compared"), F.count_if(apart > 0).alias("unequal"), F.max(apart).alias("largest"))
+    ``unequal`` to their parts by more than ``tolerance``, and the ``largest`` difference."""
+    return sql_over_frames(compared.sparkSession, RECONCILED, {"tolerance": tolerance}, compared=compared)
 
 
 def run_totals_reconciliation(spark: SparkSession, source: str) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftershock.functions.arithmetic import pscore, row_total
-from aftershock.functions.dates import is_month_end, month_start, parse_date
+from aftershock.functions.dates import month_start, parse_date
 from aftershock.functions.text import canonical_label, null_sentinel, whole_number
 from aftershock.operators.align import align_to_calendar, complete_series
 from aftershock.operators.excess import same_slot_mean, seasonal_baseline
-from aftershock.operators.periods import filter_period, filter_study_months
+from aftershock.operators.periods import distinct_rows, filter_month_end, filter_period, filter_study_months
 from aftershock.operators.windows import (expanding_mean, fill_expanding_mean, fill_lagged_mean,
                                           lagged_mean, running_total)
 from aftershock.plans.epidemic import DISTRICTS, district_daily, epidemic_daily_clean
@@ -58,7 +58,7 @@ SHELTER_TYPES = [
 def shelter_census(raw: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
     """(jurisdiction, date, adults, children, total): distinct census rows with
     whole-number counts ('null', blank or junk give NULL); unparsed dates dropped."""
-    return census_rows(raw, pattern).where(F.col("date").isNotNull()).distinct()
+    return distinct_rows(census_rows(raw, pattern).where(F.col("date").isNotNull()))
 
 
 def census_rows(raw: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
@@ -159,7 +159,7 @@ def shelter_excess_by_area(area: DataFrame, clean: DataFrame, start: str = "2020
     series = running_total(series, keys, "date", {"cum_case_count": "case_count", "cum_hosp_count": "hosp_count",
                                                  "cum_death_count": "death_count"})
     series = fill_expanding_mean(series, keys, "date", {"population": "value"})
-    out = filter_period(series.where(is_month_end("date")), "date", start, end)
+    out = filter_period(filter_month_end(series, "date"), "date", start, end)
     return out.select(*keys, "date", "case_count", "cum_case_count", "hosp_count", "cum_hosp_count",
                       "death_count", "cum_death_count", "baseline", "value", pscore("value", "baseline").alias("pscore"))
 

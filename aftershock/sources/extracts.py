@@ -78,10 +78,12 @@ def register_views(frames: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
-    """Register ``frames`` as temporary views and run ``query`` over them."""
-    register_views(frames)
-    return spark.sql(query)
+def sql_over_frames(spark: SparkSession, query: str, args: dict | None = None, **frames: DataFrame) -> DataFrame:
+    """Run SQL over frames named in braces, with values bound to ``:name``
+    markers, as in ``SELECT * FROM {rows} WHERE day > :start``.
+
+    No view outlives the call, so jobs of one session cannot see each other's names."""
+    return spark.sql(query, args=args, **frames)
 
 
 def table_shapes(frames: dict[str, DataFrame]) -> DataFrame:

@@ -44,3 +44,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, number of files and time of change of a file or folder; they differ once its data do."""
+    fs, p = _fs(spark, path)
+    held = fs.getContentSummary(p)
+    return held.getLength(), held.getFileCount(), fs.getFileStatus(p).getModificationTime()

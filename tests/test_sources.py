@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from aftershock.plans.epidemic import epidemic_daily_clean
 from aftershock.plans.public_safety import monthly_arrests
-from aftershock.sources.extracts import Extracts, sql_over_views
+from aftershock.sources.extracts import Extracts, sql_over_frames
 from aftershock.sources.sinks import read_csv, write_csv
 from tests.compare import same_rows
 
@@ -38,10 +38,13 @@ def test_csv_extracts_give_the_same_reports(spark, odd):
             spark.conf.set("spark.sql.ansi.enabled", before)
 
 
-def test_typed_csv_and_sql_over_views(spark):
+def test_typed_csv_and_sql_over_frames(spark):
     folder = tempfile.mkdtemp(prefix="csv-typed-")
     rows = [("J1", "1,234", 3), ("J1", "", 4), ("J2", "12.7", None)]
     write_csv(spark.createDataFrame(rows, "j string, n string, k int"), f"{folder}/t")
     typed = read_csv(spark, f"{folder}/t", "j string, n string, k int")
-    out = sql_over_views(spark, "SELECT j, count(*) AS c, sum(k) AS s FROM t GROUP BY j", t=typed)
+    out = sql_over_frames(spark, "SELECT j, count(*) AS c, sum(k) AS s FROM {t} WHERE j >= :first GROUP BY j", {"first": "J1"}, t=typed)
+    other = sql_over_frames(spark, "SELECT 'x' || j AS j FROM {t}", t=typed.limit(1))  # the same name, before the first one runs
     assert sorted(tuple(r) for r in out.collect()) == [("J1", 2, 7), ("J2", 1, None)]
+    assert [r.j for r in other.collect()] == ["xJ1"]
+    assert not spark.catalog.listTables()

@@ -30,10 +30,15 @@ def flagged_rows(df: DataFrame, table: str, issue: str, condition: Column) -> Da
 
 def repeated_rows(df: DataFrame, table: str, issue: str = "exact_repeat") -> DataFrame:
     """Rows occurring more than once, as (table, issue, record, occurrences),
-    occurrences counting the copies beyond the first. Grouping on every
-    column is combined map-side, so a group of copies holding a large share
-    of the table costs one partial count per task, never one task's memory."""
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+    occurrences counting the copies beyond the first.
+
+    Only hashes of all rows are counted and moved. Rows whose hash repeats are then
+    compared column by column, again with partial counts, so a group of copies holding
+    a large share of the table is no burden to any task."""
+    mark = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("__mark")
+    again = df.groupBy(mark).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("__mark")
+    rows = df.select("*", mark).join(again, "__mark", "left_semi")
+    counted = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
     rec = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
     return counted.select(F.lit(table).alias("table"), F.lit(issue).alias("issue"), rec.alias("record"),
                           (F.col("__n") - 1).alias("occurrences"))

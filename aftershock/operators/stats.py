@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType)
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType)
 
 from aftershock.functions.distributions import (f_upper_p, t_quantile, t_quantile_udf,
                                                 t_two_sided_p, t_two_sided_p_udf)
@@ -243,35 +243,39 @@ def bootstrap_band(df: DataFrame, keys: Sequence[str], x: str, y: str, order: st
                    level: float = 0.95) -> DataFrame:
     """Resampled band around the fitted line, the way regression plots draw it.
 
-    Each replicate draws n rows with replacement from the key's rows (the
-    draw is a hash of key, replicate, draw number and seed, so it repeats
-    exactly), fits the line, and evaluates it on the grid. The band is the
-    (1-level)/2 and (1+level)/2 percentiles of those fits per grid point.
-    All of it runs as Spark joins and aggregates per (key, replicate).
+    Each replicate draws n rows with replacement from the key's rows, fits the line,
+    and evaluates it on the grid. The band is the (1-level)/2 and (1+level)/2
+    percentiles of those fits per grid point. Draws depend on the key and ``seed``
+    alone, so they repeat exactly. A key's rows travel as one array, and all its
+    replicates are fitted in one step.
     """
-    rows = df.select(*keys, F.col(x).cast("double").alias("bx"), F.col(y).cast("double").alias("by"), order)
-    rows = rows.where(F.col("bx").isNotNull() & F.col("by").isNotNull())
-    rows = rows.withColumn("idx", F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1)
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"), F.min("bx").alias("xmin"),
-                                    F.max("bx").alias("xmax"))
-    draws = (sizes.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-             .withColumn("draw", F.explode(F.sequence(F.lit(0), F.col("size") - 1))))
-    pick = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.col("rep"), F.col("draw"), F.lit(seed)), F.col("size"))
-    draws = draws.withColumn("idx", pick)
-    sample = draws.join(rows.select(*keys, "idx", "bx", "by"), [*keys, "idx"])
-    fits = sample.groupBy(*keys, "rep").agg(F.regr_slope("by", "bx").alias("b"), F.regr_intercept("by", "bx").alias("a"))
-    grid = (sizes.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-            .withColumn("gx", F.when(F.col("point") == points - 1, F.col("xmax"))
-                        .otherwise(F.col("xmin") + (F.col("xmax") - F.col("xmin")) / (points - 1) * F.col("point"))))
-    curves = fits.join(grid.select(*keys, "point", "gx"), list(keys)).withColumn("v", F.col("a") + F.col("b") * F.col("gx"))
-    lo, hi = (1 - level) / 2, (1 + level) / 2
-    band = curves.groupBy(*keys, "point").agg(F.first("gx").alias("x"),
-                                              F.percentile("v", F.array(F.lit(lo), F.lit(hi))).alias("q"))
-    line = rows.groupBy(*keys).agg(F.regr_slope("by", "bx").alias("b0"), F.regr_intercept("by", "bx").alias("a0"))
-    out = band.join(line, list(keys), "left")
-    return out.select(*keys, F.col("point").cast("int"), F.col("x").cast("double"),
-                      (F.col("a0") + F.col("b0") * F.col("x")).alias("fit"),
-                      F.col("q")[0].alias("lower"), F.col("q")[1].alias("upper"))
+    complete = df.select(*keys, order, F.col(x).cast("double").alias("bx"), F.col(y).cast("double").alias("by")).dropna(subset=["bx", "by"])
+    series = complete.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(order, "bx", "by"))).alias("rows"))
+    series = series.select(*keys, F.crc32(F.to_json(F.struct(*keys))).alias("draw"),
+                           F.transform("rows", lambda r: r["bx"]).alias("bx"), F.transform("rows", lambda r: r["by"]).alias("by"))
+    schema = StructType([df.schema[c] for c in keys] + [StructField("point", IntegerType())] +
+                        [StructField(c, DoubleType()) for c in ("x", "fit", "lower", "upper")])
+
+    def lines(bx: np.ndarray, by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slope and intercept of each row of values; NaN where x is constant."""
+        from_mean = bx - bx.mean(axis=-1, keepdims=True)
+        varied = np.ptp(bx, axis=-1) > 0
+        slope = np.where(varied, (from_mean * by).sum(axis=-1), np.nan) / np.where(varied, (from_mean ** 2).sum(axis=-1), 1.0)
+        return slope, by.mean(axis=-1) - slope * bx.mean(axis=-1)
+
+    def resample(batches):
+        for frame in batches:
+            for i, (draw, bx, by) in enumerate(zip(frame["draw"], frame["bx"], frame["by"])):
+                grid = np.linspace(bx.min(), bx.max(), points)
+                picked = np.random.default_rng([seed, draw]).integers(len(bx), size=(replicates, len(bx)))
+                slope, intercept = lines(bx[picked], by[picked])
+                curves = (intercept[:, None] + slope[:, None] * grid)[np.isfinite(slope)]
+                band = np.quantile(curves, [(1 - level) / 2, (1 + level) / 2], axis=0) if len(curves) else np.full((2, points), np.nan)
+                slope, intercept = lines(bx, by)
+                yield _columns(frame.iloc[i:i + 1], keys, points, {
+                    "point": np.arange(points), "x": grid, "fit": intercept + slope * grid, "lower": band[0], "upper": band[1]})
+
+    return series.mapInPandas(resample, schema)
 
 
 # ---------------------------------------------------------------- several predictors

@@ -22,6 +22,7 @@ from aftershock.llm.words import text_blocks
 
 WINDOW = 2048
 GROUP_TOKENS = 4_000_000
+LONG_RUN = 100_000  # characters of white space in a row
 # How byte-level BPE splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = ("doc_id long, start long, length long, token_ids binary, doc_tokens long, "
@@ -33,7 +34,8 @@ class TextTokenizer:
 
     Most texts go through a faster encoder over the same vocabulary. Texts with
     letters beyond Latin-1, where the two libraries' Unicode tables could
-    differ, and texts that spell out a special token go to the tokenizer itself.
+    differ, texts that spell out a special token, and texts with very long runs of
+    white space, on which the faster encoder gives up, go to the tokenizer itself.
     """
 
     def __init__(self, model: str):
@@ -53,7 +55,8 @@ class TextTokenizer:
     def encode(self, text: str) -> np.ndarray:
         try:
             text.encode("latin-1")
-            plain = not self.special(text)
+            plain = not self.special(text) and (
+                len(text) < LONG_RUN or max(map(len, re.findall(r"\s+", text)), default=0) < LONG_RUN)
         except UnicodeEncodeError:
             plain = False
         ids = self.fast(text) if plain else self.tokenizer.encode(text, add_special_tokens=False).ids

@@ -61,7 +61,7 @@ def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
     model = read_tokenizer(spark)
-    texts = ["a b", None, "", "é  naïve\n \ttext   ", "日本語 and <|endoftext|>", "word " * 5000, *["same words again " * 200] * 30]
+    texts = ["a b", None, "", "é  naïve\n \ttext   ", "日本語 and <|endoftext|>", "word " * 5000, "a" + "\n" * 1_200_000 + "b", *["same words again " * 200] * 30]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = pack_documents(docs, model).toPandas().sort_values(["doc_id", "start"])
     for i, part in pieces.groupby("doc_id"):

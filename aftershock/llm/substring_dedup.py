@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftershock.llm.exact_dedup import single_spaced
@@ -89,6 +89,16 @@ def repeated_windows(passages: list[list[str]], window: int = WINDOW) -> list[np
     return np.split(start[offsets] - begins[owner[offsets]], np.searchsorted(owner[offsets], np.arange(1, len(passages))))
 
 
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``copy``: 0, and from 1 on for the different texts of ids that have several."""
+    several = persist_table(docs.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.xxhash64("text"))).alias("texts"))
+                            .where("size(texts) > 1"), "shared-ids")
+    if several.isEmpty():
+        return docs.withColumn("copy", F.lit(0).cast("long"))
+    place = F.array_position("texts", F.xxhash64("text"))
+    return docs.join(several, "doc_id", "left").select("doc_id", "text", F.coalesce(place, F.lit(0)).cast("long").alias("copy"))
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``doc_id, n_words, n_removed,
     kept_sha256``, and ``removed``, the (start, end) word ranges that go.
@@ -97,13 +107,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     one that starts earlier: in a document with a smaller id, or before it in
     the same document. Windows are judged on the input. Words are what white
     space separates; null and empty texts have none. The hash covers the kept
-    words joined by single spaces. Ids are expected to be unique.
+    words joined by single spaces. Different texts under one id count as documents
+    that follow one another in a fixed order; equal rows are treated alike.
 
     Equal passages are merged before they reach a shard. An anchor with over
     ``HOT_PASSAGES`` different passages (a text quoted everywhere, between ever
     other words) is cut into single windows that are spread by their own words.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = numbered_texts(docs.select(F.col("doc_id").cast("long"), "text"))
     plain = F.trim(single_spaced(F.col("text")))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,58 +122,70 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             for low, high, texts in text_blocks(batch.column("text")):
                 doc, start, number, anchor, inner, counts = window_anchors(texts, window)
                 ends = np.searchsorted(doc, np.arange(len(counts) + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int64))) for x in (start, number, anchor, inner)]
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int64))) for x in (start << 32 | number << 1 | inner, anchor)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(low, high - low) for c in ("doc_id", "sha")), pa.array(counts), *lists],
-                    names=["doc_id", "sha", "n_words", "start", "windows", "anchor", "inner"])
-
-    scanned = persist_table(docs.select("doc_id", F.unhex(F.sha2(plain, 256)).alias("sha"), "text").mapInArrow(
-        anchors, "doc_id long, sha binary, n_words long, start array<long>, windows array<long>, anchor array<long>, inner array<long>"), "anchors")
-    places = (scanned.select("doc_id", F.explode(F.arrays_zip("start", "windows", "anchor", "inner")).alias("p")).select("doc_id", "p.*"))
-    again = places.groupBy("anchor").agg(F.count("*").alias("_n"), F.max("inner").alias("_inner")).filter("_n > 1 or _inner = 1")
-    hits = places.join(again.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "inner")).alias("hits"))
-    affected = persist_table(docs.select("doc_id", plain.alias("text")).join(hits, "doc_id"), "texts-with-repeats")
-
-    passage = F.transform("hits", lambda h: F.struct(
-        h["start"].alias("start"), h["windows"].alias("windows"), h["anchor"].alias("anchor"), h["inner"].alias("inner"),
-        F.array_join(F.slice(F.col("words"), (h["start"] + 1).cast("int"), (h["windows"] + window - 1).cast("int")), " ").alias("passage")))
-    found = (affected.withColumn("words", F.split("text", " ")).select("doc_id", F.explode(passage).alias("p"))
-             .select("doc_id", "p.*").withColumn("key", F.unhex(F.md5("passage"))))
-    place = F.struct("doc_id", "start")
-    distinct = persist_table(found.groupBy("key").agg(F.min(F.struct("doc_id", "start", "windows", "anchor", "inner", "passage")).alias("first"))
-                             .select("key", "first.*"), "passages")
-    rivals = distinct.groupBy("anchor").agg(F.count("*").alias("_n"), F.max("inner").alias("_inner")).filter("_n > 1 or _inner = 1")
+                    [*(batch.column(c).slice(low, high - low) for c in ("doc_id", "copy", "sha")), pa.array(counts), *lists],
+                    names=["doc_id", "copy", "sha", "n_words", "run", "anchor"])
+
+    name = ["doc_id", "copy"]
+    scanned = persist_table(docs.select(*name, F.unhex(F.sha2(plain, 256)).alias("sha"), "text").mapInArrow(
+        anchors, "doc_id long, copy long, sha binary, n_words long, run array<long>, anchor array<long>"), "anchors")
+
+    def part(run: Column) -> tuple[Column, Column, Column]:
+        """A run of windows is one number: where it starts, how many there are, and whether they may repeat among themselves."""
+        return F.shiftright(run, 32), F.shiftright(run, 1).bitwiseAND(0x7FFFFFFF), run.bitwiseAND(1)
+
+    start, windows, inner = part(F.col("run"))
+    places = scanned.select(*name, F.explode(F.arrays_zip("run", "anchor")).alias("p")).select(*name, "p.*")
+    again = places.groupBy("anchor").agg(F.count("*").alias("_n"), F.max(inner).alias("_inner")).filter("_n > 1 or _inner = 1")
+    hits = (places.join(again.select("anchor"), "anchor").groupBy(*name).agg(F.collect_list(F.struct("run", "anchor")).alias("hits")))
+    affected = persist_table(docs.select(*name, plain.alias("text")).join(hits, name), "texts-with-repeats")
+
+    def passage(hit: Column) -> Column:
+        first, number, _ = part(hit["run"])
+        words = F.slice(F.col("words"), (first + 1).cast("int"), (number + window - 1).cast("int"))
+        return F.struct(hit["run"].alias("run"), hit["anchor"].alias("anchor"), F.array_join(words, " ").alias("passage"))
+
+    found = (affected.withColumn("words", F.split("text", " ")).select(*name, F.inline(F.transform("hits", passage)))
+             .select(*name, start.alias("start"), windows.alias("windows"), "anchor", inner.alias("inner"), "passage",
+                     F.unhex(F.md5("passage")).alias("key")))
+    place = F.struct(*name, "start")
+    distinct = persist_table(found.groupBy("key").agg(F.min(F.struct(*name, "start", "windows", "anchor", "inner", "passage")).alias("first"))
+                             .select("key", "first.*", F.length("first.passage").alias("size")), "passages")
+    rivals = distinct.groupBy("anchor").agg(F.count("*").alias("_n"), F.max("inner").alias("_inner"), F.sum("size").alias("_size"),
+                                            F.sum("windows").alias("_windows")).filter("_n > 1 or _inner = 1")
+    hot = F.col("_n") > HOT_PASSAGES
+    total = rivals.agg(F.sum(F.when(hot, F.col("_windows") * 6 * window).otherwise(F.col("_size")))).first()[0] or 0
+    shards = max(1, total // (6 * SHARD_WORDS) + 1)
     search = distinct.join(rivals.select("anchor", "_n"), "anchor")
-    calm = search.filter(F.col("_n") <= HOT_PASSAGES).select(
-        "key", "doc_id", "start", F.lit(0).alias("skip"), F.xxhash64("anchor").alias("route"), "passage")
+    calm = search.filter(~hot).select("key", *name, "start", F.lit(0).alias("skip"), F.xxhash64("anchor").alias("route"), "passage")
     single = F.transform(F.sequence(F.lit(1), F.col("windows").cast("int")),
                          lambda i: F.array_join(F.slice(F.split("passage", " "), i, F.lit(window)), " "))
-    hot = (search.filter(F.col("_n") > HOT_PASSAGES).select("key", "doc_id", "start", F.posexplode(single).alias("skip", "passage"))
-           .select("key", "doc_id", "start", "skip", F.xxhash64("passage").alias("route"), "passage"))
-    rows = persist_table(calm.unionByName(hot), "searched-passages")
-    total = rows.agg(F.sum(F.length("passage"))).first()[0] or 0
-    shards = max(1, total // (6 * SHARD_WORDS) + 1)
+    cut_up = (search.filter(hot).select("key", *name, "start", F.posexplode(single).alias("skip", "passage"))
+              .select("key", *name, "start", "skip", F.xxhash64("passage").alias("route"), "passage"))
+    rows = calm.unionByName(cut_up)
 
     def search_shard(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["doc_id", "start", "skip"], ignore_index=True)
+        frame = frame.sort_values([*name, "start", "skip"], ignore_index=True)
         repeated = repeated_windows([p.split(" ") for p in frame.passage], window)
         some = [len(r) > 0 for r in repeated]
-        return pd.DataFrame({"key": frame.key[some], "offsets": [(r + s).tolist() for r, s, k in zip(repeated, frame.skip, some) if k]})
+        offsets = [(r + s).tolist() for r, s, k in zip(repeated, frame.skip, some) if k]
+        return pd.DataFrame({"key": frame.key[some].to_numpy(), "offsets": pd.Series(offsets, dtype=object)})
 
     matched = (rows.withColumn("_shard", F.pmod("route", F.lit(shards))).groupBy("_shard")
                .applyInPandas(search_shard, "key binary, offsets array<long>")
                .groupBy("key").agg(F.flatten(F.collect_list("offsets")).alias("offsets")))
-    verdicts = distinct.select("key", F.struct("doc_id", "start").alias("first")).join(matched, "key", "left")
+    verdicts = distinct.select("key", place.alias("first")).join(matched, "key", "left")
     every = F.sequence(F.lit(0).cast("long"), F.col("windows") - 1)
-    gone = (found.select("doc_id", "start", "windows", "key").join(verdicts, "key")
-            .select("doc_id", "start", F.when(place == F.col("first"), F.col("offsets")).otherwise(every).alias("offsets"))
+    gone = (found.select(*name, "start", "windows", "key").join(verdicts, "key")
+            .select(*name, "start", F.when(place == F.col("first"), F.col("offsets")).otherwise(every).alias("offsets"))
             .filter("offsets is not null")
-            .groupBy("doc_id").agg(F.flatten(F.collect_list(F.transform("offsets", lambda o: o + F.col("start")))).alias("gone")))
+            .groupBy(*name).agg(F.flatten(F.collect_list(F.transform("offsets", lambda o: o + F.col("start")))).alias("gone")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, starts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "gone"))):
+            for doc_id, copy, text, starts in zip(*(batch.column(c).to_pylist() for c in (*name, "text", "gone"))):
                 words = np.array(text.split(" "), object)
                 edge = np.zeros(len(words) + 1, np.int64)
                 np.add.at(edge, starts, 1)
@@ -170,14 +193,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 out = np.cumsum(edge)[:-1] > 0
                 turns = np.flatnonzero(np.diff(np.concatenate([[False], out, [False]]).astype(np.int8)))
                 sha = hashlib.sha256(" ".join(words[~out]).encode()).hexdigest()
-                rows.append((doc_id, len(words), int(out.sum()), sha, turns.reshape(-1, 2).tolist()))
+                rows.append((doc_id, copy, len(words), int(out.sum()), sha, turns.reshape(-1, 2).tolist()))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (
-                pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.list_(pa.int64()))))] if rows else [[]] * 5,
-                names=["doc_id", "n_words", "n_removed", "kept_sha256", "removed"])
+                pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.list_(pa.int64()))))] if rows else [[]] * 6,
+                names=["doc_id", "copy", "n_words", "n_removed", "kept_sha256", "removed"])
 
-    schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, removed array<array<long>>"
-    changed = persist_table(affected.select("doc_id", "text").join(gone, "doc_id").mapInArrow(cut, schema), "cut-texts")
-    whole = scanned.join(changed.select("doc_id"), "doc_id", "left_anti").select(
+    schema = "doc_id long, copy long, n_words long, n_removed long, kept_sha256 string, removed array<array<long>>"
+    changed = persist_table(affected.select(*name, "text").join(gone, name).mapInArrow(cut, schema), "cut-texts")
+    whole = scanned.join(changed.select(*name), name, "left_anti").select(
         "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.lower(F.hex("sha")).alias("kept_sha256"),
         F.array().cast("array<array<long>>").alias("removed"))
-    return changed.unionByName(whole)
+    return changed.drop("copy").unionByName(whole)

@@ -141,6 +141,20 @@ def test_repeated_passages(spark, monkeypatch, hot):
     assert got == expected_repeats(texts)
 
 
+def test_shared_words_without_a_repeated_window(spark):
+    shared = words(5, 18)
+    texts = [" ".join([*words(6, 30), *shared, *words(7, 30)]), " ".join([*words(8, 30), *shared, *words(9, 30)])]
+    assert [r.n_removed for r in remove_repeats(table(spark, texts)).collect()] == [0, 0]
+
+
+def test_several_texts_under_one_id(spark):
+    passage = words(10, 40)
+    texts = [(1, " ".join(passage)), (1, " ".join([*words(11, 50), *passage])), (1, " ".join(words(12, 90))), (2, " ".join(passage)), (None, "a")]
+    got = remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words) for r in got) == [(0, 1), (1, 40), (1, 90), (1, 90), (2, 40)]
+    assert sum(r.n_removed for r in got if r.doc_id == 1) == 40 and [r.n_removed for r in got if r.doc_id == 2] == [40]
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(60, 16))

@@ -122,36 +122,30 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             for low, high, texts in text_blocks(batch.column("text")):
                 doc, start, number, anchor, inner, counts = window_anchors(texts, window)
                 ends = np.searchsorted(doc, np.arange(len(counts) + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int64))) for x in (start << 32 | number << 1 | inner, anchor)]
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int64))) for x in (start, number, anchor, inner)]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).slice(low, high - low) for c in ("doc_id", "copy", "sha")), pa.array(counts), *lists],
-                    names=["doc_id", "copy", "sha", "n_words", "run", "anchor"])
+                    names=["doc_id", "copy", "sha", "n_words", "start", "windows", "anchor", "inner"])
 
     name = ["doc_id", "copy"]
     scanned = persist_table(docs.select(*name, F.unhex(F.sha2(plain, 256)).alias("sha"), "text").mapInArrow(
-        anchors, "doc_id long, copy long, sha binary, n_words long, run array<long>, anchor array<long>"), "anchors")
-
-    def part(run: Column) -> tuple[Column, Column, Column]:
-        """A run of windows is one number: where it starts, how many there are, and whether they may repeat among themselves."""
-        return F.shiftright(run, 32), F.shiftright(run, 1).bitwiseAND(0x7FFFFFFF), run.bitwiseAND(1)
-
-    start, windows, inner = part(F.col("run"))
-    places = scanned.select(*name, F.explode(F.arrays_zip("run", "anchor")).alias("p")).select(*name, "p.*")
-    again = places.groupBy("anchor").agg(F.count("*").alias("_n"), F.max(inner).alias("_inner")).filter("_n > 1 or _inner = 1")
-    hits = (places.join(again.select("anchor"), "anchor").groupBy(*name).agg(F.collect_list(F.struct("run", "anchor")).alias("hits")))
-    affected = persist_table(docs.select(*name, plain.alias("text")).join(hits, name), "texts-with-repeats")
+        anchors, "doc_id long, copy long, sha binary, n_words long, start array<long>, windows array<long>, anchor array<long>, "
+                 "inner array<long>"), "anchors")
+    run = ["start", "windows", "anchor", "inner"]
+    places = scanned.select(*name, F.explode(F.arrays_zip(*run)).alias("p")).select(*name, "p.*")
+    again = places.groupBy("anchor").agg(F.count("*").alias("_n"), F.max("inner").alias("_inner")).filter("_n > 1 or _inner = 1")
+    hits = places.join(again.select("anchor"), "anchor").groupBy(*name).agg(F.collect_list(F.struct(*run)).alias("hits"))
+    affected = persist_table(docs.select(*name, plain.alias("text")).join(hits, name), "texts-with-repeats", "zstd")
 
     def passage(hit: Column) -> Column:
-        first, number, _ = part(hit["run"])
-        words = F.slice(F.col("words"), (first + 1).cast("int"), (number + window - 1).cast("int"))
-        return F.struct(hit["run"].alias("run"), hit["anchor"].alias("anchor"), F.array_join(words, " ").alias("passage"))
+        words = F.slice(F.col("words"), (hit["start"] + 1).cast("int"), (hit["windows"] + window - 1).cast("int"))
+        return F.struct(*[hit[part].alias(part) for part in run], F.array_join(words, " ").alias("passage"))
 
     found = (affected.withColumn("words", F.split("text", " ")).select(*name, F.inline(F.transform("hits", passage)))
-             .select(*name, start.alias("start"), windows.alias("windows"), "anchor", inner.alias("inner"), "passage",
-                     F.unhex(F.md5("passage")).alias("key")))
+             .withColumn("key", F.unhex(F.md5("passage"))))
     place = F.struct(*name, "start")
     distinct = persist_table(found.groupBy("key").agg(F.min(F.struct(*name, "start", "windows", "anchor", "inner", "passage")).alias("first"))
-                             .select("key", "first.*", F.length("first.passage").alias("size")), "passages")
+                             .select("key", "first.*", F.length("first.passage").alias("size")), "passages", "zstd")
     rivals = distinct.groupBy("anchor").agg(F.count("*").alias("_n"), F.max("inner").alias("_inner"), F.sum("size").alias("_size"),
                                             F.sum("windows").alias("_windows")).filter("_n > 1 or _inner = 1")
     hot = F.col("_n") > HOT_PASSAGES
@@ -163,7 +157,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                          lambda i: F.array_join(F.slice(F.split("passage", " "), i, F.lit(window)), " "))
     cut_up = (search.filter(hot).select("key", *name, "start", F.posexplode(single).alias("skip", "passage"))
               .select("key", *name, "start", "skip", F.xxhash64("passage").alias("route"), "passage"))
-    rows = calm.unionByName(cut_up)
+    rows = persist_table(calm.unionByName(cut_up), "searched-passages", "zstd")
 
     def search_shard(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values([*name, "start", "skip"], ignore_index=True)

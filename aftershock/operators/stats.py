@@ -314,7 +314,7 @@ _FIT_SCHEMA = [("n", LongType()), ("df_resid", LongType()), ("r2", DoubleType())
                ("bic", DoubleType())]
 
 
-def _series(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+def series_moments(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """`centred_moments` with the sums as one array (row by row of their matrix) and the means as another."""
     k = range(len(cols))
     sums = F.array(*[F.col(f"s{min(i, j)}_{max(i, j)}") for i in k for j in k])
@@ -384,8 +384,13 @@ def multiple_ols(df: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str)
     'const' then the predictors. All NULL when n - k - 1 <= 0, a column has
     no complete row, or the predictors are collinear.
     """
+    return coefficient_table(series_moments(df, keys, [y, *xs]), keys, xs)
+
+
+def coefficient_table(moments: DataFrame, keys: Sequence[str], xs: Sequence[str]) -> DataFrame:
+    """`multiple_ols` from the `series_moments` of the response and ``xs``, in that order."""
     k = len(xs)
-    schema = StructType([df.schema[c] for c in keys] + [StructField(n, t) for n, t in _COEF_SCHEMA])
+    schema = StructType([moments.schema[c] for c in keys] + [StructField(n, t) for n, t in _COEF_SCHEMA])
 
     def solve(batches):
         for frame in batches:
@@ -398,14 +403,19 @@ def multiple_ols(df: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str)
                 "term": np.tile(np.array(["const", *xs], object), len(frame)), "coef": fits.coef, "std_err": fits.error, "t": t,
                 "p_value": t_two_sided_p(t, freedom), "ci_low": fits.coef - reach, "ci_high": fits.coef + reach})
 
-    return _series(df, keys, [y, *xs]).mapInPandas(solve, schema)
+    return moments.mapInPandas(solve, schema)
 
 
 def fit_statistics(df: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str) -> DataFrame:
     """Goodness of fit of ``y`` on ``xs`` per key: n, residual degrees of
     freedom, R², adjusted R², F and its upper-tail p, log-likelihood, AIC, BIC."""
+    return fit_summary(series_moments(df, keys, [y, *xs]), keys, xs)
+
+
+def fit_summary(moments: DataFrame, keys: Sequence[str], xs: Sequence[str]) -> DataFrame:
+    """`fit_statistics` from the `series_moments` of the response and ``xs``, in that order."""
     k = len(xs)
-    schema = StructType([df.schema[c] for c in keys] + [StructField(n, t) for n, t in _FIT_SCHEMA])
+    schema = StructType([moments.schema[c] for c in keys] + [StructField(n, t) for n, t in _FIT_SCHEMA])
 
     def summarise(batches):
         for frame in batches:
@@ -421,7 +431,7 @@ def fit_statistics(df: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str
                     "f_p": f_upper_p(f, k, fits.freedom), "log_lik": likelihood, "aic": 2 * (k + 1) - 2 * likelihood,
                     "bic": (k + 1) * np.log(n) - 2 * likelihood})
 
-    return _series(df, keys, [y, *xs]).mapInPandas(summarise, schema)
+    return moments.mapInPandas(summarise, schema)
 
 
 def variance_inflation(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
@@ -443,7 +453,7 @@ def variance_inflation(df: DataFrame, keys: Sequence[str], cols: Sequence[str])
             yield _columns(frame, keys, k, {"column": np.tile(np.array(cols, object), len(frame)),
                                             "vif": np.where(good[:, None], vif, np.nan)})
 
-    return _series(df, keys, list(cols)).mapInPandas(invert, schema)
+    return series_moments(df, keys, list(cols)).mapInPandas(invert, schema)
 
 
 def model_residuals(df: DataFrame, coefficients: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str,

@@ -92,9 +92,10 @@ def anxiety_model(panel: DataFrame) -> dict[str, DataFrame]:
     """
     filled = persist_table(anxiety_inputs(panel, scaled=False).select("jurisdiction", "date", *VIF_COLUMNS), "anxiety-inputs")
     scaled = stats.minmax_scale(filled, KEYS, {c: c for c in [ANXIETY_RESPONSE, *ANXIETY_PREDICTORS]})
+    moments = persist_table(stats.series_moments(scaled, KEYS, [ANXIETY_RESPONSE, *ANXIETY_PREDICTORS]), "anxiety-moments")
     return {
-        "coefficients": stats.multiple_ols(scaled, KEYS, ANXIETY_PREDICTORS, ANXIETY_RESPONSE),
-        "fit": stats.fit_statistics(scaled, KEYS, ANXIETY_PREDICTORS, ANXIETY_RESPONSE),
+        "coefficients": stats.coefficient_table(moments, KEYS, ANXIETY_PREDICTORS),
+        "fit": stats.fit_summary(moments, KEYS, ANXIETY_PREDICTORS),
         "correlations": stats.correlation_matrix(filled, KEYS, VIF_COLUMNS),
         "vif": stats.variance_inflation(filled, KEYS, VIF_COLUMNS),
     }

@@ -36,7 +36,7 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/aftershock/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def persist_table(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
+def persist_table(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     This cuts the lineage: later jobs (and recomputation after a lost

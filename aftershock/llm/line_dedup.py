@@ -18,25 +18,55 @@ SHINGLE_CHARS = 12
 SIMILARITY = 0.8
 BANDS = 16
 ROWS = 5
+DARTS = 3
+UNIT_BITS = 50
 LEAST_CHARS = 20
+# White space within a line, unless it is a single space.
+SPACES = r"[\t\x0B\f\r][ \t\x0B\f\r]*| [ \t\x0B\f\r]+"
 # Letters or digits on both sides of a space, or five characters of a script without spaces.
 SEVERAL_WORDS = r"[\p{L}\p{N}].*\s.*[\p{L}\p{N}]|([\p{IsHan}\p{IsHiragana}]\P{L}*){5}"
 
 
-def _pieces(line: str, chars: int) -> Column:
-    """Pieces that overlap, so that ``chars`` characters from every character on
-    lie within one. Finding a character takes as long as its distance from the start."""
-    text = F.lower(line)
-    found = F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{chars},{chars + 63}}})).{{1,64}}"), F.lit(1))
-    return F.when(F.length(text) < chars, F.array(text)).otherwise(found)
+def _characters(line: str) -> Column:
+    """A line's characters in lower case, two bytes each, so that any of them is found at once."""
+    return F.encode(F.lower(line), "UTF-16LE")
 
 
-def _starts(piece: Column, chars: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(piece) - chars + 1))
+def _starts(characters: Column, chars: int) -> Column:
+    """How many shingles of ``chars`` characters a line has, one from every character on; a shorter line is one."""
+    return F.greatest(F.lit(1), F.shiftright(F.octet_length(characters), 1) - chars + 1)
 
 
-def _shingle(piece: Column, start: Column, chars: int) -> Column:
-    return F.xxhash64(F.substring(piece, start, F.lit(chars)))
+def _shingle(characters: Column, number: Column, chars: int) -> Column:
+    return F.xxhash64(F.substring(characters, 2 * number + 1, F.lit(2 * chars)))
+
+
+def line_bands(lines: DataFrame, bands: int = BANDS, rows: int = ROWS, chars: int = SHINGLE_CHARS) -> DataFrame:
+    """The MinHash bands of lines (key, text): ``id, bucket``, a row for each band.
+
+    Every shingle throws darts, one in each unit of time, and each dart hits one
+    of ``bands * rows`` slots. A slot keeps its earliest dart, so a dart changes one
+    minimum, not all. A line's time is up after about ``DARTS`` darts for each slot: a
+    fraction of a unit for a long line, several units for a short one. Similar
+    lines agree on a slot about as often as their sets of shingles do.
+    """
+    slots = bands * rows
+    text = lines.select("key", _characters("text").alias("chars")).withColumn("n", _starts(F.col("chars"), chars))
+    # Time in parts of a unit; the last dart of a line comes before ``ends``.
+    text = text.withColumn("ends", (F.lit(float(DARTS * slots)) / F.col("n") * (1 << UNIT_BITS)).cast("long"))
+    units = F.shiftright("ends", UNIT_BITS).cast("int")
+    # Outer, since an inner explode first filters by its array and so makes it more than once.
+    thrown = (text.select("key", "n", "ends", "chars", F.explode_outer(F.sequence(F.lit(0), units)).alias("unit"))
+              .select("key", "ends", "chars", "unit", F.explode_outer(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
+              .select("key", "ends", "unit", _shingle(F.col("chars"), F.col("i"), chars).alias("hash"))
+              .withColumn("hash", F.when(F.col("unit") == 0, F.col("hash")).otherwise(F.xxhash64("hash", "unit"))))
+    time = F.shiftleft(F.col("unit").cast("long"), UNIT_BITS).bitwiseOR(F.shiftrightunsigned("hash", 64 - UNIT_BITS))
+    darts = (thrown.select("key", "ends", "hash", time.alias("time")).filter("time < ends")
+             .select("key", "time", F.pmod("hash", F.lit(slots)).cast("int").alias("slot"))
+             .select("key", "time", F.pmod("slot", F.lit(bands)).alias("band"), F.floor(F.col("slot") / bands).cast("int").alias("row")))
+    earliest = [F.min(F.when(F.col("row") == r, F.col("time"))).alias(f"m{r}") for r in range(rows)]
+    return (darts.groupBy("key", "band").agg(*earliest)
+            .select(F.col("key").alias("id"), F.xxhash64("band", *[F.coalesce(f"m{r}", F.lit(-1).cast("long")) for r in range(rows)]).alias("bucket")))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS,
@@ -49,36 +79,29 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
     blank lines, brackets and single words carry a text's layout. Equal lines are merged before shingles
     are made, so a line in a third of all documents costs no more than another.
     """
-    lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = (lines.withColumn("text", F.trim(F.regexp_replace("text", r"\s+", " ")))
+    # Spaces are joined before the text is split, once for all its lines.
+    lines = docs.select(F.col("doc_id").cast("long"), F.posexplode_outer(F.split(F.regexp_replace("text", SPACES, " "), "\n")).alias("line", "text"))
+    lines = (lines.withColumn("text", F.trim("text"))
              .filter((F.length("text") >= least_chars) | F.col("text").rlike(SEVERAL_WORDS)).withColumn("key", F.unhex(F.md5("text"))))
     place = F.struct("doc_id", "line")
-    places = persist_table(lines.select("key", "doc_id", "line"), "line-places")
-    known = persist_table(lines.select("key", "text").dropDuplicates(["key"]), "distinct-lines")
-
-    # One hash for each row of a band; flipping its bits by band gives another order at little cost.
-    smallest = [F.min(F.col(f"h{r}").bitwiseXOR(F.xxhash64(F.lit(b), F.lit(r)))).alias(f"m{b}_{r}") for b in range(bands) for r in range(rows)]
-    # Outer, since an inner explode first filters by its array and so makes it more than once.
-    signed = (known.repartition("key").select("key", F.explode_outer(_pieces("text", chars)).alias("piece"))
-              .select("key", "piece", F.explode_outer(_starts(F.col("piece"), chars)).alias("start"))
-              .select("key", _shingle(F.col("piece"), F.col("start"), chars).alias("hash"))
-              .select("key", *[F.xxhash64("hash", F.lit(r)).alias(f"h{r}") for r in range(rows)]).groupBy("key").agg(*smallest))
+    lines = persist_table(lines.select("key", "doc_id", "line", "text"), "lines", "zstd")
+    places = lines.select("key", "doc_id", "line")
 
-    buckets = F.array(*[F.xxhash64(F.lit(b), *[f"m{b}_{r}" for r in range(rows)]) for b in range(bands)])
     # Without further minima no bucket is split, so lines that share one are not separated.
-    banded = signed.select(F.col("key").alias("id"), F.explode(buckets).alias("bucket"), F.lit(0).cast("long").alias("spare"))
-    members = persist_table(shared_buckets(banded), "line-buckets")
-    shingles = F.transform(_pieces("text", chars), lambda piece: F.transform(
-        _starts(piece, chars), lambda start: F.shiftright(_shingle(piece, start, chars), 32).cast("int")))
-    sets = persist_table(known.join(members.select(F.col("id").alias("key")).distinct(), "key", "left_semi")
-                         .select("key", F.array_distinct(F.flatten(shingles)).alias("set")), "line-sets")
+    members = persist_table(shared_buckets(persist_table(line_bands(lines.select("key", "text").dropDuplicates(["key"]), bands, rows, chars), "line-bands"))
+                            .withColumn("spare", F.lit(0).cast("long")), "line-buckets")
+    shingles = F.transform(F.sequence(F.lit(0), _starts(F.col("chars"), chars) - 1),
+                           lambda i: F.shiftright(_shingle(F.col("chars"), i, chars), 32).cast("int"))
+    sets = persist_table(lines.join(members.select(F.col("id").alias("key")).distinct(), "key", "left_semi")
+                         .select("key", "text").dropDuplicates(["key"]).select("key", _characters("text").alias("chars")).select("key", F.array_distinct(shingles).alias("set")), "line-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        both = F.size(F.array_intersect("_left", "_right"))
+        left, right, both = F.size("_left"), F.size("_right"), F.size(F.array_intersect("_left", "_right"))
+        # Sets of too different sizes are not compared. No filter here: it would compare the others twice.
+        near = F.least(left, right) >= worth_knowing(similarity) * F.greatest(left, right)
         return (pairs.join(sets.select(F.col("key").alias("centre"), F.col("set").alias("_left")), "centre")
                 .join(sets.select(F.col("key").alias("id"), F.col("set").alias("_right")), "id")
-                .select("id", "centre", (both / (F.size("_left") + F.size("_right") - both)).alias("similarity"))
-                .filter(F.col("similarity") >= worth_knowing(similarity)))
+                .select("id", "centre", F.when(near, both / (left + right - both)).otherwise(0.0).alias("similarity")))
 
     classes = link_buckets(members, verify, similarity).select(F.col("node").alias("key"), F.col("component").alias("class"))
     merged = (places.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies"))

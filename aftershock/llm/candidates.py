@@ -63,7 +63,8 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
         slot = F.pmod(F.xxhash64("id", "bucket"), F.lit(CENTRES << min(turn - 1, 20) if turn else 1))
         centres = open_rows.filter("not linked").groupBy("bucket", slot.alias("_slot")).agg(F.min("id").alias("centre"))
         pairs = persist_table(open_rows.join(centres.select("bucket", "centre"), "bucket").filter("id <> centre"), "pairs")
-        scored = persist_table(compare(pairs.select("id", "centre").distinct()).select("id", "centre", "similarity"), "links")
+        scored = (persist_table(compare(pairs.select("id", "centre").distinct()).select("id", "centre", "similarity"), "links")
+                  .filter(F.col("similarity") >= worth_knowing(similarity)))
         rounds.append((pairs, scored))
         part = F.shiftrightunsigned("spare", 16 * turn).bitwiseAND(F.lit(0xFFFF))
         split = F.xxhash64("bucket", part) if turn < 4 else F.col("bucket")
@@ -95,10 +96,11 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
         around = pairs.join(scored.filter(F.col("similarity") >= similarity), ["id", "centre"]).select("bucket", "centre", "id")
         return outside.join(around, ["bucket", "centre"]).select(F.least("id", "_row").alias("id"), F.greatest("id", "_row").alias("centre"))
 
-    rest = persist_table(reduce(DataFrame.unionByName, [missed(*r) for r in rounds]).distinct(), "pairs")
+    # A table for each round, since one plan over all rounds takes too much of the driver's memory.
+    rest = reduce(DataFrame.unionByName, [persist_table(missed(*r).distinct(), "pairs") for r in rounds]).distinct()
     if rest.isEmpty():
         return classes
-    bridges = compare(rest).filter(F.col("similarity") >= similarity).select(F.col("id").alias("a"), F.col("centre").alias("b"))
+    bridges = persist_table(compare(rest).select("id", "centre", "similarity"), "links").filter(F.col("similarity") >= similarity).select(F.col("id").alias("a"), F.col("centre").alias("b"))
     return connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(bridges))
 
 

@@ -76,7 +76,11 @@ def _responses(model: ConvModel, codes: np.ndarray) -> Iterator[np.ndarray]:
 def score_texts(model: ConvModel, texts: pa.Array, slots: np.ndarray) -> np.ndarray:
     """Probability of label 1 for each text. ``slots`` maps buckets to embeddings."""
     buckets, first = _buckets(texts)
-    codes, starts = _padded(slots[buckets], first)
+    return _scores(model, slots[buckets], first)
+
+
+def _scores(model: ConvModel, codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    codes, starts = _padded(codes, first)
     pooled = np.concatenate([np.maximum.reduceat(r, starts, axis=0) for r in _responses(model, codes)], axis=1)
     return 1 / (1 + np.exp(-np.clip(pooled @ model.weights + model.bias, -30, 30)))
 
@@ -100,8 +104,9 @@ def _best_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
     return float(np.clip(edges[best[np.argmin(abs(edges[best] - 0.5))]], 0.05, 0.95))
 
 
-def fit(texts: pa.Array, truth: np.ndarray, languages: list[str | None], seed: int = 5) -> ConvModel:
-    """Train the network with Adam on whole texts.
+def fit(buckets: np.ndarray, counts: np.ndarray, truth: np.ndarray, languages: list[str | None], seed: int = 5) -> ConvModel:
+    """Train the network with Adam on whole texts, given as the hash buckets of
+    all their words, one text after another, and the number of words of each.
 
     Embeddings start from each word's log-odds in the sample, in their first
     component, so filters soon respond to telling words. Gradients flow only
@@ -109,9 +114,6 @@ def fit(texts: pa.Array, truth: np.ndarray, languages: list[str | None], seed: i
     one class the model gives that class's share everywhere.
     """
     rng = np.random.default_rng(seed)
-    parts = [_buckets(part) for _, _, part in text_blocks(texts)]
-    buckets = np.concatenate([b for b, _ in parts]) if parts else np.zeros(0, np.int32)
-    counts = np.concatenate([np.diff(f) for _, f in parts]) if parts else np.zeros(0, np.int64)
     docs = np.repeat(np.arange(len(counts)), counts)
     pairs = np.unique(buckets.astype(np.int64) * max(1, len(counts)) + docs)
     known, slot = np.unique(pairs // max(1, len(counts)), return_inverse=True)
@@ -170,7 +172,7 @@ def fit(texts: pa.Array, truth: np.ndarray, languages: list[str | None], seed: i
                 square += 0.001 * (grad * grad - square)
                 value -= 0.01 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     model = model._replace(bias=float(values[-1][0]))
-    scores = np.concatenate([score_texts(model, part, slots) for _, _, part in text_blocks(texts)])
+    scores = np.concatenate([_scores(model, codes[ends[i] - counts[i]:ends[i]], np.array([0, counts[i]])) for i in range(len(counts))])
     names = np.array([x or "" for x in languages])
     checked = ~tuned if (~tuned).sum() >= 200 else np.ones(len(tuned), bool)
     return model._replace(thresholds={str(x): _best_threshold(scores[pick], truth[pick])
@@ -186,10 +188,20 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_
     it. Null and empty texts get the score of a text without known words.
     Without labels all scores are near 0.
     """
-    sample = labelled_sample(docs, labels, "toxic", per_class).toArrow().combine_chunks()
-    sample = sample.sort_by("doc_id")
-    texts = sample.column("text").combine_chunks()
-    model = fit(texts, np.array(sample.column("label").to_pylist(), np.float32), sample.column("lang").to_pylist())
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts as the buckets of their words, so that the driver never holds the texts."""
+        for batch in batches:
+            for low, high, texts in text_blocks(batch.column("text")):
+                buckets, first = _buckets(texts)
+                rest = batch.select(["doc_id", "label", "lang"]).slice(low, high - low)
+                yield pa.RecordBatch.from_arrays([*rest.columns, pa.ListArray.from_arrays(first.astype(np.int32), pa.array(buckets))],
+                                                 names=["doc_id", "label", "lang", "words"])
+
+    chosen = labelled_sample(docs, labels, "toxic", per_class).select(F.col("doc_id").cast("long"), F.col("label").cast("int"), "lang", "text")
+    sample = chosen.mapInArrow(number, "doc_id long, label int, lang string, words array<int>").toArrow().sort_by("doc_id").combine_chunks()
+    words = sample.column("words").combine_chunks()
+    model = fit(words.flatten().to_numpy(), np.diff(words.offsets.to_numpy()).astype(np.int64),
+                np.array(sample.column("label").to_pylist(), np.float32), sample.column("lang").to_pylist())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = slot_table(model)

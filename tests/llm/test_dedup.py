@@ -14,7 +14,7 @@ from aftershock.llm.candidates import link_buckets
 from aftershock.llm.components import connected_components
 from aftershock.llm.embedding_dedup import near_vectors
 from aftershock.llm.exact_dedup import exact_duplicates
-from aftershock.llm.line_dedup import drop_repeated_lines
+from aftershock.llm.line_dedup import drop_repeated_lines, repeated_lines
 from aftershock.llm.near_dedup import near_duplicates
 from aftershock.llm.substring_dedup import remove_repeats
 
@@ -99,6 +99,30 @@ def test_fuzzy_lines(spark):
     assert got == {0: (texts[0], 0), 1: ("\nsecond", 1), 2: (None, 0), 3: ("", 0), 4: ("first", 0), 5: ("", 1)}
 
 
+def test_line_classes_match_all_pairs(spark):
+    """Lines of 3 to 120 words with a few words changed, so that many pairs are near the least similarity."""
+    rng = random.Random(21)
+    texts = []
+    for i in range(120):
+        line = words(100 + i, rng.choice([3, 12, 25, 60, 120]))
+        for _ in range(4):
+            texts.append(" ".join(line))
+            line = [*line]
+            for _ in range(rng.randrange(1, 2 + len(line) // 12)):
+                line[rng.randrange(len(line))] = f"w{rng.randrange(5000)}"
+    rng.shuffle(texts)
+    sets = [{t[i:i + 12] for i in range(max(1, len(t) - 11))} for t in texts]
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    label = list(range(len(texts)))
+    for _ in range(8):
+        for i, j in pairs:
+            label[i] = label[j] = min(label[i], label[j])
+    got = {r.doc_id: r.first_doc_id for r in repeated_lines(table(spark, texts), least_chars=1).collect()}
+    want = {i: first for i, first in enumerate(label) if first != i}
+    assert len(want) > 50 and not set(got) - set(want)
+    assert sum(got.get(i) == first for i, first in want.items()) >= 0.98 * len(want)
+
+
 def test_lines_without_spaces(spark):
     """Made-up addresses and Chinese lines that differ after the same start, and near copies of two of them."""
     address = "https://example.com/harbour/lighthouses/{}"

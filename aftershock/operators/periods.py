@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +43,15 @@ def monthly_distinct(df: DataFrame, keys: Sequence[str], date: str, id_col: str,
 def approx_monthly_distinct(df: DataFrame, keys: Sequence[str], date: str, id_col: str,
                             out: str = "approx_count", rsd: float = 0.01,
                             month_col: str = "month") -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``id_col`` per key and month.
+    """HyperLogLog estimate of distinct ``id_col`` per key and month.
 
-    Each group keeps a fixed-size sketch (about 16 KB at ``rsd=0.01``), merged
-    map-side, so no id ever travels through the shuffle.
+    Each group keeps a sketch (at most about 16 KB at ``rsd=0.01``, less for few
+    ids), merged map-side, so no id ever travels through the shuffle. With many
+    groups a task sorts its rows and holds one sketch at a time.
     """
+    registers = ceil(2 * log2(1.04 / rsd))
     counts = df.groupBy(*keys, month_start(date).alias(month_col)).agg(
-        F.approx_count_distinct(id_col, rsd).alias(out))
+        F.hll_sketch_estimate(F.hll_sketch_agg(id_col, registers)).alias(out))
     return counts.where(F.col(month_col).isNotNull())
 
 

@@ -17,6 +17,11 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     assert worst <= 0.05
 
 
+def test_sketches_of_many_groups_are_not_held_at_once(spark, sf001):
+    plan = public_safety.run_approx_monthly_distinct(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan  # sorts its rows once there are many groups
+
+
 def test_quartiles_are_actual_scores_within_rank_error(spark, sf001):
     quart = {r.month: r for r in public_safety.run_approx_pscore_quantiles(spark, sf001).collect()}
     scores = public_safety.run_trailing_pscore(spark, sf001).where(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SHORT_MARKS = 1 << 23
+
 
 def missing_runs(df: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
     """Maximal runs of days with no row between each key's first and last
@@ -32,12 +34,15 @@ def repeated_rows(df: DataFrame, table: str, issue: str = "exact_repeat") -> Dat
     """Rows occurring more than once, as (table, issue, record, occurrences),
     occurrences counting the copies beyond the first.
 
-    Only hashes of all rows are counted and moved. Rows whose hash repeats are then
-    compared column by column, again with partial counts, so a group of copies holding
-    a large share of the table is no burden to any task."""
-    mark = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("__mark")
-    again = df.groupBy(mark).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("__mark")
-    rows = df.select("*", mark).join(again, "__mark", "left_semi")
+    Only hashes of all rows are counted and moved. What repeats among them is sent to
+    all tasks, shortened to one of ``SHORT_MARKS`` numbers, which bounds its size. Rows
+    with such a number are then compared column by column, again with partial counts, so
+    a group of copies holding a large share of the table is no burden to any task."""
+    mark = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    short = F.pmod("__mark", F.lit(SHORT_MARKS)).cast("int").alias("__short")
+    again = (df.groupBy(mark.alias("__mark")).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+             .select(short).distinct())
+    rows = df.withColumn("__mark", mark).select(*df.columns, short).join(F.broadcast(again), "__short", "left_semi")
     counted = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
     rec = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
     return counted.select(F.lit(table).alias("table"), F.lit(issue).alias("issue"), rec.alias("record"),

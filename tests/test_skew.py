@@ -51,3 +51,15 @@ def test_hot_key_and_hot_copies_stay_exact(spark):
     assert merged.count() == rows.select("ARREST_KEY").distinct().count()
     reps = repeated_rows(rows, "arrests").collect()
     assert len(reps) == 1 and reps[0].occurrences == 30000 // 3 - 1
+
+
+def test_rows_without_repeats_are_not_moved(spark):
+    """Only hashes and rows that may repeat are shuffled, however many repeats there are."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_rows(skewed_arrests(spark), "arrests")
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert partial_before_every_exchange(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

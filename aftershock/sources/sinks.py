@@ -17,8 +17,9 @@ from aftershock.session import persist_table, work_dir
 from aftershock.sources import files
 
 MARKER = "_COMPLETE"
-# Quotes inside text are doubled, and outer spaces belong to the text.
-WRITTEN = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes inside text are doubled, and outer spaces belong to the text. Files stay small,
+# since one task reads a whole file.
+WRITTEN = {"maxRecordsPerFile": 250_000, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Records may span lines. Nothing between two commas is null, and a quoted nothing is
 # empty text; Spark keeps them apart only if null has a token, so this is one no text holds.
 READ = {"escape": '"', "multiLine": True, "nullValue": "\x00null\x00"}

@@ -1,5 +1,6 @@
 """CSV sources and sinks: raw text extracts give the same reports as Parquet."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ def test_csv_extracts_give_the_same_reports(spark, odd):
             spark.conf.set("spark.sql.ansi.enabled", before)
 
 
+def test_large_tables_become_several_text_files(spark):
+    folder = tempfile.mkdtemp(prefix="csv-large-")
+    write_csv(spark.range(600_000).coalesce(1), f"{folder}/t")
+    assert len([name for name in os.listdir(f"{folder}/t") if name.endswith(".csv")]) == 3
+    assert read_csv(spark, f"{folder}/t").distinct().count() == 600_000
+
+
 def test_typed_csv_and_sql_over_frames(spark):
     folder = tempfile.mkdtemp(prefix="csv-typed-")
     rows = [("J1", "1,234", 3), ("J1", "", 4), ("J2", "12.7", None)]

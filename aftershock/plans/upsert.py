@@ -82,8 +82,9 @@ ARREST_ROWS = StructType([
 
 
 def merge_extract(extract_rows: DataFrame, root: str, batch_id: int) -> None:
-    """Add the distinct rows of an extract of arrests to the table under ``root``."""
-    append_batch(extract_rows.select(*[F.col(f.name).cast(f.dataType) for f in ARREST_ROWS]).distinct(), root, batch_id)
+    """Add the rows of an extract of arrests to the table under ``root``. Repeated rows are
+    stored as they come: `arrest_table` reduces them with the rest, so nothing is shuffled here."""
+    append_batch(extract_rows.select(*[F.col(f.name).cast(f.dataType) for f in ARREST_ROWS]), root, batch_id)
 
 
 def arrest_table(spark: SparkSession, root: str) -> DataFrame:

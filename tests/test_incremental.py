@@ -64,6 +64,16 @@ def test_extract_merge_is_idempotent(spark, sf0001):
     assert len(first) == raw.select("ARREST_KEY").distinct().count()
 
 
+def test_extract_merge_writes_without_a_shuffle(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/arrests.parquet")
+    context = spark.sparkContext
+    context.setJobGroup("merge", "one extract")
+    merge_extract(raw, f"{tempfile.mkdtemp(prefix='merge-')}/arrests", 1)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    assert sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("merge")) == 1
+
+
 def test_arrest_stream_resumes_without_double_counting(spark, sf001):
     folder = tempfile.mkdtemp(prefix="stream-src-")
     raw = split_into_files(spark, sf001, "arrests", 5, ["ARREST_KEY", "extract"], folder)

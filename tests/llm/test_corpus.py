@@ -30,6 +30,16 @@ def test_scores_hold_on_unseen_documents(spark, sf001, operator, label):
     assert (none.score < 0.01).all()
 
 
+def test_all_labelled_texts_teach(spark):
+    """Made-up texts, in the order of a hash of their id. One telling word occurs in the last 400 of 4,400 marked texts only."""
+    ids = [r.id for r in spark.range(11_000).filter(~held_out(F.col("id"))).orderBy(F.xxhash64("id")).limit(8800).collect()]
+    texts = [(i, ("a kind day" if n % 2 else "a vile day" if n < 8000 else "a grim day"), n % 2) for n, i in enumerate(ids)]
+    rows = spark.createDataFrame([(i, t, 1 - k) for i, t, k in texts], "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([(-1, "a grim day"), (-2, "a kind day"), (-3, "a vile day")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in toxicity_scores(rows.select("doc_id", "text").unionByName(asked), rows).filter("doc_id < 0").collect()}
+    assert got[-1] > 0.9 and got[-2] < 0.1 and got[-3] > 0.9
+
+
 def test_page_languages(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     docs = spark.read.parquet(f"{sf001}/documents.parquet")

@@ -14,7 +14,7 @@ from aftershock.llm.candidates import link_buckets
 from aftershock.llm.components import connected_components
 from aftershock.llm.embedding_dedup import near_vectors
 from aftershock.llm.exact_dedup import exact_duplicates
-from aftershock.llm.line_dedup import drop_repeated_lines, repeated_lines
+from aftershock.llm.line_dedup import drop_repeated_lines, paired_lines, repeated_lines
 from aftershock.llm.near_dedup import near_duplicates
 from aftershock.llm.substring_dedup import remove_repeats
 
@@ -123,6 +123,16 @@ def test_line_classes_match_all_pairs(spark):
     assert sum(got.get(i) == first for i, first in want.items()) >= 0.98 * len(want)
 
 
+def test_only_lines_with_a_similar_one_are_signed(spark):
+    """Of 300 lines, 40 have a near copy, and two that repeat themselves differ in length only."""
+    lines = [" ".join(words(300 + i, 8 + i % 90)) for i in range(300)]
+    similar = [f"{line} x" for line in lines[:40]]
+    dashes = ["-" * 400, "-" * 450]
+    table = spark.createDataFrame([(t.encode(), t) for t in lines + similar + dashes], "key binary, text string").withColumn("hash", F.xxhash64("key"))
+    found = {r.text for r in table.join(paired_lines(table), F.col("hash") == F.col("key_hash"), "left_semi").collect()}
+    assert found == {*lines[:40], *similar, *dashes}
+
+
 def test_lines_without_spaces(spark):
     """Made-up addresses and Chinese lines that differ after the same start, and near copies of two of them."""
     address = "https://example.com/harbour/lighthouses/{}"

@@ -202,6 +202,20 @@ def test_near_vectors(spark):
     assert got[20].component_id == 0 and got[44].component_id == 0 and got[60].kept
 
 
+def test_near_vectors_in_many_small_cells(spark, monkeypatch):
+    """Cells of about 8 vectors, several of them in each batch, against all pairs."""
+    monkeypatch.setattr("aftershock.llm.embedding_dedup.CELL_ROWS", 8)
+    monkeypatch.setattr("aftershock.llm.embedding_dedup.BATCH_ROWS", 64)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 16))
+    x[300:] = x[:300] + rng.normal(size=(300, 16)) * 0.3
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_vectors(table).collect()}
+    assert all(got[i] <= n for i, n in enumerate(links)) and sum(got.values()) >= 0.97 * links.sum() > 100
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, drop_repeated_lines, remove_repeats])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0

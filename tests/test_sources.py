@@ -47,6 +47,7 @@ def test_large_tables_become_several_text_files(spark):
 
 
 def test_typed_csv_and_sql_over_frames(spark):
+    spark = spark.newSession()  # without the views that other tests left
     folder = tempfile.mkdtemp(prefix="csv-typed-")
     rows = [("J1", "1,234", 3), ("J1", "", 4), ("J2", "12.7", None)]
     write_csv(spark.createDataFrame(rows, "j string, n string, k int"), f"{folder}/t")

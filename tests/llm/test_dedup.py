@@ -16,6 +16,7 @@ from aftershock.llm.embedding_dedup import near_vectors
 from aftershock.llm.exact_dedup import exact_duplicates
 from aftershock.llm.line_dedup import drop_repeated_lines, paired_lines, repeated_lines
 from aftershock.llm.near_dedup import near_duplicates
+from aftershock.llm.sketches import link_sketches
 from aftershock.llm.substring_dedup import remove_repeats
 
 SCHEMA = "doc_id long, text string, source string, bucket string, score string"
@@ -82,6 +83,24 @@ def test_split_row_without_link(spark):
     assert {r.node: r.component for r in link_buckets(rows, compare, 0.8).collect()} == {0: 0, 1: 0, 2: 0}
 
 
+def test_sketched_classes_match_all_pairs(spark, monkeypatch):
+    """One bucket of 150 rows, each its own interval of 100 numbers, dealt over several trees and cells."""
+    monkeypatch.setattr("aftershock.llm.sketches.TREE_ROWS", 16)
+    monkeypatch.setattr("aftershock.llm.sketches.CELL_ROWS", 40)
+    rng = random.Random(12)
+    at = [rng.randrange(2400) for _ in range(150)]
+    minima = np.random.default_rng(3).permuted(np.tile(np.arange(2500), (400, 1)), axis=1)
+    minima[:5] = 0  # the band that all rows share
+    rows = [(i, bytes((minima[:, p:p + 100].min(1) % 251).astype(np.uint8)), list(range(p, p + 100))) for i, p in enumerate(at)]
+    table = spark.createDataFrame(rows, "id long, sketch binary, set array<int>")
+    members = table.select(F.lit(1).cast("long").alias("bucket"), "id", F.lit(0).alias("band"), F.lit(150).cast("long").alias("size"))
+    got = {r.node: r.component for r in link_sketches(members, table.select("id", "sketch"), table.select("id", "set"), 0.8, 5).collect()}
+    label = list(range(150))
+    for _ in at:
+        label = [min(label[j] for j in range(150) if abs(at[i] - at[j]) <= 11) for i in range(150)]
+    assert [got.get(i, i) for i in range(150)] == label and 2 < len(set(label)) < 140
+
+
 def test_near_copies(spark):
     base, other = words(1, 300), words(2, 300)
     edited = base[:100] + ["new"] + base[101:]
